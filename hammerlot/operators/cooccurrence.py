@@ -1,0 +1,209 @@
+"""What goes together: items on the same wishlists, and categories that the same people bid in."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from hammerlot.functions.rules import named
+from hammerlot.operators.joins import lookup, spread, stack
+from hammerlot.operators.ordered import top_per_key
+from hammerlot.session import materialize, materialize_measured
+
+PARTNERS_SHOWN = 5
+
+# Only wishlists up to this length are expanded into pairs. Longer ones count just as fully, by a
+# route whose cost does not grow with the square of their length.
+SHORT_LIST_LENGTH = 256
+
+MIN_SUPPORT_PERCENT = 1
+MIN_CONFIDENCE = 0.5
+
+_PAIR = ["item_id", "other_item_id"]
+
+
+def _as_other(items: DataFrame) -> DataFrame:
+    return items.toDF(*(f"other_{name}" for name in items.columns))
+
+
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    swap = "stack(2, item_id, other_item_id, other_item_id, item_id) AS (item_id, other_item_id)"
+    return pairs.selectExpr(swap, "n_common")
+
+
+def _pairs_on_short_lists(entries: DataFrame) -> DataFrame:
+    """How many lists hold each pair of items, the smaller id first."""
+    return (
+        entries.groupBy("user_id")
+        .agg(*named(items="sort_array(collect_list(item_id))"))
+        .selectExpr("items", "posexplode(items) AS (place, other_item_id)")
+        .selectExpr("explode(slice(items, 1, place)) AS item_id", "other_item_id")
+        .groupBy(*_PAIR)
+        .agg(*named(n_common="count(*)"))
+    )
+
+
+def _count_shared(pairs: DataFrame, entries: DataFrame, profiles: DataFrame) -> DataFrame:
+    """How many lists in ``entries`` hold both items of each pair, going by the rarer item."""
+    sizes = profiles.select("item_id", "n_lists")
+    sized = lookup(lookup(pairs, sizes, "item_id"), _as_other(sizes), "other_item_id")
+    probes = sized.selectExpr(
+        *_PAIR,
+        "if(n_lists <= other_n_lists, item_id, other_item_id) AS rarer",
+        "if(n_lists <= other_n_lists, other_item_id, item_id) AS commoner",
+    )
+    return (
+        probes.join(entries.selectExpr("item_id AS rarer", "user_id"), "rarer")
+        .join(entries.selectExpr("item_id AS commoner", "user_id"), ["commoner", "user_id"])
+        .groupBy(*_PAIR)
+        .agg(*named(n_common="count(*)"))
+    )
+
+
+def _best_pairs_on_long_lists(entries: DataFrame, profiles: DataFrame, k: int) -> DataFrame:
+    """The pairs that could be among an item's best ``k`` on the strength of long lists alone.
+
+    Items on exactly the same long lists form a class and differ only in their ids, so classes are
+    compared in place of items, and only the ``k + 1`` smallest ids of a class can be anyone's
+    partner. Two classes that share two lists also share one that is the longest of neither, so
+    each class's longest list is left out when looking for classes to compare.
+    """
+    on_several = profiles.where("n_lists >= 2")
+    leading = materialize(top_per_key(on_several, ["class"], ["item_id"], k + 1))
+    delegates = leading.where("position = 1")
+    shorter_lists = (
+        entries.join(delegates, "item_id").where("user_id != longest").select("user_id", "item_id")
+    )
+    candidates = (
+        shorter_lists.join(shorter_lists.toDF("user_id", "other_item_id"), "user_id")
+        .select(*_PAIR)
+        .distinct()
+    )
+    overlaps = _count_shared(candidates, entries, profiles).where("n_common >= 2")
+
+    classes = delegates.select("item_id", "class")
+    class_overlaps = lookup(lookup(overlaps, classes, "item_id"), _as_other(classes), _PAIR[1])
+    partners = class_overlaps.select("class", "other_class", "n_common").join(
+        _as_other(leading.select("class", "item_id")), "other_class"
+    )
+    best = top_per_key(partners, ["class"], [F.desc("n_common"), "other_item_id"], k + 1)
+    return (
+        lookup(on_several, best, "class")
+        .where("item_id != other_item_id")
+        .select(*named(item_id=F.least(*_PAIR), other_item_id=F.greatest(*_PAIR)))
+    )
+
+
+def _add_long_lists(short_pairs: DataFrame, entries: DataFrame, k: int) -> DataFrame:
+    """The full count of every pair that can be among an item's best ``k``."""
+    profiles = materialize(
+        entries.groupBy("item_id").agg(
+            *named(n_lists="count(*)", longest="max_by(user_id, struct(list_length, user_id))"),
+            F.expr(
+                "struct(bit_xor(xxhash64(1, user_id)) AS high, bit_xor(xxhash64(2, user_id)) AS low)"
+            ).alias("class"),
+        )
+    )
+    short_pairs = materialize(short_pairs)
+    long_only = materialize(_best_pairs_on_long_lists(entries, profiles, k))
+    candidates = short_pairs.select(*_PAIR).union(long_only).distinct()
+    counts = stack([short_pairs, _count_shared(candidates, entries, profiles)])
+    return counts.groupBy(*_PAIR).agg(*named(n_common="sum(n_common)"))
+
+
+def also_watched(
+    wishlist: DataFrame,
+    listings: DataFrame,
+    k: int = PARTNERS_SHOWN,
+    short_list_length: int = SHORT_LIST_LENGTH,
+) -> DataFrame:
+    """For each item, the ``k`` others that most users, and at least two, watch as well.
+
+    ``similarity`` is the share of the two items' watchers who watch both. The result does not
+    depend on ``short_list_length``, which only divides the work.
+    """
+    watches = materialize(wishlist.distinct().join(listings, "item_id", "left_semi"))
+    watchers = watches.groupBy("item_id").agg(*named(n_watchers="count(*)")).where("n_watchers >= 2")
+    lengths = watches.groupBy("user_id").agg(*named(list_length="count(*)"))
+    entries, found = materialize_measured(
+        lookup(lookup(watches, watchers, "item_id", "left_semi"), lengths, "user_id"),
+        has_long_lists=F.expr(f"any(list_length > {short_list_length})"),
+    )
+    pairs = _pairs_on_short_lists(entries.where(f"list_length <= {short_list_length}"))
+    if found["has_long_lists"]:
+        pairs = _add_long_lists(pairs, entries.where(f"list_length > {short_list_length}"), k)
+
+    partners = _both_ways(pairs.where("n_common >= 2"))
+    best = top_per_key(partners, ["item_id"], [F.desc("n_common"), "other_item_id"], k)
+    return lookup(best.join(watchers, "item_id"), _as_other(watchers), "other_item_id").selectExpr(
+        "item_id",
+        "position",
+        "other_item_id",
+        "n_common",
+        "n_common / (n_watchers + other_n_watchers - n_common) AS similarity",
+    )
+
+
+def _category_sets(baskets: DataFrame) -> DataFrame:
+    """How many baskets hold each set of up to three categories, as ``low < middle < high``.
+
+    Smaller sets leave ``low``, or ``low`` and ``middle``, null.
+    """
+    return (
+        baskets.selectExpr("*", "posexplode(basket) AS (i, high)")
+        .selectExpr("*", "explode(sequence(-1, i - 1)) AS j")
+        .selectExpr("*", "explode(sequence(-1, greatest(j - 1, -1))) AS k")
+        .groupBy(*named(low="get(basket, k)", middle="get(basket, j)"), "high")
+        .agg(*named(n_bidders="sum(n_bidders)"))
+    )
+
+
+def category_affinity(
+    bids: DataFrame,
+    listings: DataFrame,
+    min_support_percent: float = MIN_SUPPORT_PERCENT,
+    min_confidence: float = MIN_CONFIDENCE,
+) -> DataFrame:
+    """Rules of the form: people who bid in these one or two categories also bid in that one.
+
+    Categories too rare to be in a rule are removed first, so a basket is bounded by the popular
+    part of the catalogue however much its bidder bids, and equal baskets are counted together.
+    """
+    interests = materialize(
+        bids.where("bidder_id IS NOT NULL")
+        .join(listings, "item_id")
+        .select("bidder_id", "category_id")
+        .distinct()
+    )
+    n_baskets = interests.select("bidder_id").distinct().count()
+    supported = f"100 * n_bidders >= {min_support_percent} * {n_baskets}L"
+    popular = interests.groupBy("category_id").agg(*named(n_bidders="count(*)")).where(supported)
+    baskets = (
+        lookup(interests, popular, "category_id", "left_semi")
+        .groupBy("bidder_id")
+        .agg(*named(basket="sort_array(collect_list(category_id))"))
+        .groupBy("basket")
+        .agg(*named(n_bidders="count(*)"))
+    )
+    sets = materialize(_category_sets(spread(baskets)).where(supported))
+    sets = sets.selectExpr("array_compact(array(low, middle, high)) AS members", "n_bidders")
+    rules = (
+        sets.where("size(members) > 1")
+        .selectExpr("*", "explode(members) AS then_category_id")
+        .selectExpr(
+            "array_remove(members, then_category_id) AS given",
+            "array(then_category_id) AS outcome",
+            "then_category_id",
+            "n_bidders",
+        )
+    )
+    return (
+        rules.join(sets.toDF("given", "n_given"), "given")
+        .join(sets.toDF("outcome", "n_outcome"), "outcome")
+        .where(f"n_bidders >= {min_confidence} * n_given")
+        .selectExpr(
+            "array_join(given, ',') AS given_ids",
+            "then_category_id",
+            "n_bidders",
+            "n_bidders / n_given AS confidence",
+            f"(n_bidders / n_given) / (n_outcome / {n_baskets}) AS lift",
+        )
+    )

@@ -1,0 +1,188 @@
+"""Taking in requests and login logs exactly once.
+
+Each job keeps the outcome of every request it has seen, refused ones included, and judges only
+requests that are new to it. A run publishes their outcomes together with the rows that the accepted
+ones add, so neither a replay nor a stop can add a row twice or leave one half stored. Version 0 of
+a store is a copy of the table that the site held before.
+"""
+
+from collections.abc import Callable
+from datetime import datetime, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from hammerlot.functions.times import instant
+from hammerlot.operators import intake, logins, ratings
+from hammerlot.operators.joins import upsert
+from hammerlot.plans.site import DEFAULT_AS_OF, Site
+from hammerlot.session import materialize, materialize_counted
+from hammerlot.sources.store import Store, number_label
+from hammerlot.sources.tables import empty_table
+from hammerlot.sources.uploads import read_upload
+
+SEED = number_label(0)
+
+
+def _seed(store: Store, **tables: DataFrame) -> None:
+    if not store.has(SEED):
+        store.publish(SEED, **tables)
+
+
+def _take_in(
+    store: Store,
+    outcome_table: str,
+    requests: DataFrame,
+    judge: Callable[[DataFrame], DataFrame],
+    **additions: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Judge the unseen ``requests``, append to each table in ``additions``, return all outcomes."""
+    run = store.next_run()
+    judged, n_judged = materialize_counted(judge(store.unseen(outcome_table, requests, "request_id")))
+    if n_judged:
+        added = {table: rows_from(judged) for table, rows_from in additions.items()}
+        store.publish(run, **{outcome_table: judged}, **added)
+    return store.read_appended(outcome_table)
+
+
+def create_users(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Create accounts and their registrations from sign-ups, giving a reason for each refusal."""
+    site, store = Site(spark, input_dir), Store(spark, output_dir, "accounts")
+    _seed(store, users=site["users"], registration_info=intake.registrations(site["users"]))
+    return _take_in(
+        store,
+        "user_request_outcomes",
+        site["user_requests"],
+        lambda requests: intake.judge_user_requests(requests, store.read_appended("users")),
+        users=intake.new_users,
+        registration_info=lambda judged: intake.registrations(intake.new_users(judged)),
+    )
+
+
+def add_items(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Validate sellers' requests for new auctions, and add the good ones to the listings."""
+    site, store = Site(spark, input_dir), Store(spark, output_dir, "auctions")
+    _seed(store, listings=site["listings"])
+    outcomes = _take_in(
+        store,
+        "item_request_outcomes",
+        site["item_requests"],
+        lambda requests: intake.judge_item_requests(
+            requests, store.read_appended("listings"), site["users"], site["categories"]
+        ),
+        listings=intake.new_listings,
+    )
+    return outcomes.select("request_id", "seller_id", "status", "item_id", "listed_at")
+
+
+def _take_in_feedback(store: Store, site: Site) -> DataFrame:
+    _seed(store, feedback=site["feedback"])
+    return _take_in(
+        store,
+        "feedback_request_outcomes",
+        site["feedback_requests"].where(F.col("requested_at") <= instant(site.as_of)),
+        lambda requests: intake.judge_feedback_requests(
+            requests, site.fulfilled_orders, store.read_appended("feedback")
+        ),
+        feedback=intake.new_feedback,
+    )
+
+
+def submit_feedback(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+) -> DataFrame:
+    """Take in ratings, accepting one from the buyer and one from the seller of a finalized order."""
+    store = Store(spark, output_dir, "feedback")
+    return _take_in_feedback(store, Site(spark, input_dir, as_of)).drop("requested_at")
+
+
+def refresh_ratings(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+) -> DataFrame:
+    """Merge newly accepted feedback into the stored ratings, and show whose rating moved last.
+
+    Every version of the feedback becomes the version of the ratings with the same label, which is
+    how a rating is counted exactly once.
+    """
+    feedback, store = Store(spark, output_dir, "feedback"), Store(spark, output_dir, "ratings")
+    _take_in_feedback(feedback, Site(spark, input_dir, as_of))
+    _seed(
+        store,
+        ratings=ratings.rating_totals(feedback.read("feedback", SEED)),
+        rating_changes=empty_table(spark, "rating_changes"),
+    )
+    for version in sorted(set(feedback.versions()) - set(store.versions())):
+        stored = store.read("ratings")
+        merged = materialize(ratings.merge_ratings(stored, feedback.read("feedback", version)))
+        changes = merged.withColumnsRenamed({"n_ratings": "n_after", "avg_rating": "avg_after"})
+        store.publish(version, ratings=upsert(stored, merged, ratings.RATED), rating_changes=changes)
+    return store.read("rating_changes")
+
+
+def create_reports(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Validate users' reports and store the good ones."""
+    site = Site(spark, input_dir)
+    return _take_in(
+        Store(spark, output_dir, "reports"),
+        "report_request_outcomes",
+        site["report_requests"],
+        lambda requests: intake.judge_report_requests(requests, site["users"]),
+        reports=intake.new_reports,
+    )
+
+
+def audit_logins(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Check a log of login attempts against the stored credentials, and keep the verdicts."""
+    site, store = Site(spark, input_dir), Store(spark, output_dir, "logins")
+    run, unseen = store.next_run(), store.unseen("login_audit", site["login_attempts"], "attempt_id")
+    store.publish(run, login_audit=logins.audit_logins(unseen, site["users"]))
+    return store.read_appended("login_audit")
+
+
+def register_accounts(store: Store, users: DataFrame, run: str) -> None:
+    """Add a registration for each of ``users`` that has none, as the version ``run``."""
+    store.append_new(run, "registration_info", intake.registrations(users), "user_id")
+
+
+def record_registrations(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    backlog_before: datetime = DEFAULT_AS_OF - timedelta(days=30),
+) -> DataFrame:
+    """Give every account exactly one registration date, and tell which run recorded it.
+
+    An empty table first takes in the accounts created before ``backlog_before``, as run 1.
+    """
+    users, store = Site(spark, input_dir)["users"], Store(spark, output_dir, "registrations")
+    if store.latest_version() is None:
+        backlog = users.where(F.col("created_at") < instant(backlog_before))
+        register_accounts(store, backlog, store.next_run())
+    register_accounts(store, users, store.next_run())
+    return store.read_history("registration_info").selectExpr(
+        "user_id", "registered_at", "int(version) AS run_number"
+    )
+
+
+def load_uploads(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, table: str = "item_requests"
+) -> DataFrame:
+    """Load the CSV files in a folder into a typed request table, quarantining unreadable records.
+
+    Every record is returned with its ``status`` and ``bad_field``. No business rule is checked, and
+    repeats stay: both are for the job that takes the requests in.
+    """
+    store = Store(spark, output_dir, f"uploaded_{table}")
+    records = materialize(read_upload(spark, input_dir, table))
+    store.publish(
+        store.next_run(),
+        **{table: records.where("status = 'loaded'")},
+        upload_quarantine=records.where("status = 'quarantined'"),
+    )
+    return records.drop("bad_text", "record", "source_file")
