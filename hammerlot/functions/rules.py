@@ -1,5 +1,6 @@
 """Business rules and aggregates written as tables of names and SQL expressions."""
 
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -19,3 +20,8 @@ def named(**expressions: str | Column) -> list[Column]:
         F.expr(f"{value} AS `{name}`") if isinstance(value, str) else value.alias(name)
         for name, value in expressions.items()
     ]
+
+
+def constant(values: list | dict, data_type: str) -> Column:
+    """An array or map literal, sent to Spark in one piece instead of element by element."""
+    return F.from_json(F.lit(json.dumps(values)), data_type)

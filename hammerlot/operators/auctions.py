@@ -12,6 +12,9 @@ from hammerlot.sources.schemas import SCHEMAS
 
 SOLD = "state IN ('sold_buy_now', 'sold_at_deadline')"
 
+# Nobody pays more than the buy-now price, whatever they offered.
+SALE_PRICE = f"if({SOLD}, least(max_bid, buy_now_price), NULL)"
+
 # An auction that closes exactly now is still open. One that matches no rule is unsold.
 STATE_RULES = {
     "sold_buy_now": "max_bid >= buy_now_price",
@@ -85,13 +88,13 @@ def advance_auctions(
 
 
 def create_orders(items: DataFrame) -> DataFrame:
-    """One new order per sold item, under the item's id. Nobody pays more than the buy-now price."""
+    """One new order per sold item, under the item's id."""
     return items.where(SOLD).selectExpr(
         "item_id AS order_id",
         "item_id",
         "leader_id AS buyer_id",
         "seller_id",
-        "least(max_bid, buy_now_price) AS price",
+        f"{SALE_PRICE} AS price",
         "ended_at AS created_at",
         "'created' AS status",
         "CAST(NULL AS timestamp) AS confirmed_at",

@@ -49,11 +49,10 @@ def _flag_bidders(bids: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def screen_bids(bids: DataFrame, listings: DataFrame, users: DataFrame) -> DataFrame:
-    """Add ``screening`` to each bid: why it is invalid, or ``eligible``."""
+    """Add to each bid the terms of its listing, and ``screening``: its fault or ``eligible``."""
     terms = listings.selectExpr("item_id", *TERMS)
     joined = _flag_bidders(bids, users).join(terms, "item_id", "left")
-    screening = first_match(INVALID_BID_RULES, "eligible")
-    return joined.select(*bids.columns, screening.alias("screening"))
+    return joined.withColumn("screening", first_match(INVALID_BID_RULES, "eligible"))
 
 
 def eligible_bids(

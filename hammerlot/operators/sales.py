@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hammerlot.functions.money import MONEY_TOTAL, total, total_or_zero
 from hammerlot.functions.rules import named
 from hammerlot.functions.times import utc_month
-from hammerlot.operators.auctions import SOLD
+from hammerlot.operators.auctions import SALE_PRICE, SOLD
 from hammerlot.operators.bidding import eligible_bids
 from hammerlot.operators.fulfillment import order_parties
 from hammerlot.operators.joins import flag_known, lookup, stack
@@ -93,9 +93,7 @@ def revenue_by_category_month(items: DataFrame) -> DataFrame:
             struct('total' AS level, NULL AS category_id, NULL AS month_start)
         )) AS cell
     """
-    cells = sales.selectExpr(
-        levels, "state", "leader_id", "seller_id", "least(max_bid, buy_now_price) AS price"
-    )
+    cells = sales.selectExpr(levels, "state", "leader_id", "seller_id", f"{SALE_PRICE} AS price")
     medians = (
         rank_spans(cells, ["cell"], "price")
         .where("(n_values + 1) DIV 2 BETWEEN first_rank AND last_rank")

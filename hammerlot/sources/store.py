@@ -61,6 +61,7 @@ class Draft:
         self._spark = spark
         self._root = root
         self.name = new_draft_name()
+        self.path = f"{root.path}/{self.name}"
 
     def write(self, table: str, rows: DataFrame) -> DataFrame:
         """Write the declared columns of ``table`` and return them as read back.
@@ -68,7 +69,7 @@ class Draft:
         The result spares later steps from computing ``rows`` again. It is valid until the draft
         is published.
         """
-        schema, path = SCHEMAS[table], f"{self._root.path}/{self.name}/{table}"
+        schema, path = SCHEMAS[table], f"{self.path}/{table}"
         rows = rows.selectExpr(*schema.names)
         check_schema(table, rows.schema)
         if column := PARTITION_COLUMNS.get(table):

@@ -61,7 +61,7 @@ def _ending_events(items: DataFrame) -> DataFrame:
         "n_leads + 1 AS seq",
         "state AS kind",
         "leader_id AS user_id",
-        f"if({auctions.SOLD}, least(max_bid, buy_now_price), NULL) AS price",
+        f"{auctions.SALE_PRICE} AS price",
         "ended_at AS event_at",
     )
 
