@@ -14,9 +14,8 @@ TOLERANCE = 0.005
 
 def best_k_means(points: DataFrame, k: int, starts: int = STARTS) -> KMeansModel:
     """Of several clusterings of the ``features`` of ``points``, the tightest."""
-    fits = [
-        partial(KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE).fit, points)
-        for seed in range(starts)
-    ]
+    # Unlike the default solver, this one copes with fewer than k distinct points.
+    k_means = partial(KMeans, k=k, maxIter=MAX_ITERATIONS, tol=TOLERANCE, solver="row")
+    fits = [partial(k_means(seed=seed).fit, points) for seed in range(starts)]
     models = run_concurrently(points.sparkSession, fits)
     return min(models, key=lambda model: model.summary.trainingCost)

@@ -58,14 +58,18 @@ def _pipeline(learner: Estimator) -> Pipeline:
     return Pipeline(stages=[terms, features, learner])
 
 
+def _examples(items: DataFrame, label: str) -> DataFrame:
+    return with_features(items).selectExpr("terms", *NUMERIC_FEATURES, f"{label} AS label")
+
+
 def price_pipeline() -> Pipeline:
     """Ridge regression of the logarithm of the price."""
     return _pipeline(LinearRegression(regParam=1e-4, standardization=False))
 
 
 def price_examples(ended_items: DataFrame) -> DataFrame:
-    sales = ended_items.where(f"{SALE_PRICE} > 0")
-    return with_features(sales).withColumn("label", F.expr(f"ln({SALE_PRICE})"))
+    """What `price_pipeline` learns from: the sales among ``ended_items``."""
+    return _examples(ended_items.where(f"{SALE_PRICE} > 0"), f"ln({SALE_PRICE})")
 
 
 def predict_prices(model: PipelineModel | None, items: DataFrame) -> DataFrame:
@@ -86,7 +90,8 @@ def sale_pipeline() -> Pipeline:
 
 
 def sale_examples(ended_items: DataFrame) -> DataFrame:
-    return with_features(ended_items).withColumn("label", F.expr(f"double({SOLD})"))
+    """What `sale_pipeline` learns from."""
+    return _examples(ended_items, f"double({SOLD})")
 
 
 def predict_sales(model: PipelineModel | None, items: DataFrame, as_of: datetime) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hammerlot.session import materialize_counted
 from hammerlot.sources.store import Store
 
 
@@ -16,7 +17,8 @@ def trained_model(
     A site without any examples yet has no model, and its callers fall back on a plain guess.
     """
     if not store.has(version):
-        if examples.isEmpty():
+        examples, n_examples = materialize_counted(examples)
+        if n_examples == 0:
             return None
         with store.publishing(version) as draft:
             pipeline.fit(examples).save(f"{draft.path}/model")

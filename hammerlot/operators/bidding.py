@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hammerlot.functions.rules import first_match, named
 from hammerlot.functions.times import instant
 from hammerlot.operators.joins import flag_known, lookup
-from hammerlot.operators.ordered import Slicing, largest, nearest, slice_derived
+from hammerlot.operators.ordered import IS_REPEAT, Slicing, largest, slice_derived
 
 BID_COLUMNS = ["bid_id", "item_id", "bidder_id", "amount", "placed_at"]
 BID_ORDER = ["placed_at", "bid_id"]
@@ -100,10 +100,9 @@ def classify_bids(
     scanned = slicing.scan(
         screened.withColumn("fault", first_match(INVALID_BID_RULES)),
         prior_max=largest(F.expr("if(fault IS NULL AND amount > starting_price, amount, NULL)")),
-        previous_bid_id=nearest("bid_id"),
     )
     return (
-        scanned.where("previous_bid_id IS DISTINCT FROM bid_id")
+        scanned.where(f"NOT {IS_REPEAT}")
         .withColumn("outcome", F.coalesce("fault", first_match(CONTEST_RULES, "lead")))
         .selectExpr(
             *BID_COLUMNS, f"if({TOOK_PART}, prior_max, NULL) AS prior_max", "outcome", *TERMS

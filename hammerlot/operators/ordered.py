@@ -10,6 +10,8 @@ import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,8 +30,10 @@ MAX_SLICES = 20_000
 SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 50
 
-SLICE = "_slice"
-_UNCUT = -1
+# Working columns: a row's slice within its key, and whether that key has more than one.
+_SLICE = "_slice"
+_IS_CUT = "_is_cut"
+IS_REPEAT = "_is_repeat"
 
 
 @dataclass(frozen=True)
@@ -88,7 +92,7 @@ class Slicing:
         self._keys, self._order = list(keys), list(order)
         self._cuts = None
         self.has_hot_ties = False
-        self.rows = table.withColumn(SLICE, F.lit(_UNCUT))
+        self.rows = table.selectExpr("*", f"0 AS {_SLICE}")
 
         n_rows = table.count() if n_rows is None else n_rows
         slice_rows = self._rows_per_slice(table, n_rows)
@@ -126,27 +130,35 @@ class Slicing:
 
     def _assign(self, table: DataFrame, most_cuts: int) -> DataFrame:
         """Number each row's slice by a binary search among the cut points of its key."""
-        rows = _left_join_bounded(table, self._cuts, self._keys)
-        rows = rows.withColumn(SLICE, F.expr(f"if(_cuts IS NULL, {_UNCUT}, 0)"))
-        position = f"struct({', '.join(self._order)})"
+        rows = _left_join_bounded(table, self._cuts, self._keys).selectExpr(
+            "*",
+            f"0 AS {_SLICE}",
+            f"_cuts IS NOT NULL AS {_IS_CUT}",
+            f"if(_cuts IS NULL, NULL, struct({', '.join(self._order)})) AS _position",
+        )
         for power in reversed(range(most_cuts.bit_length())):
-            passed = f"get(_cuts, {SLICE} + {2**power - 1}) <= {position}"
-            rows = rows.withColumn(SLICE, F.expr(f"{SLICE} + if({passed}, {2**power}, 0)"))
-        return rows.drop("_cuts")
+            passed = f"get(_cuts, {_SLICE} + {2**power - 1}) <= _position"
+            rows = rows.withColumn(_SLICE, F.expr(f"{_SLICE} | if({passed}, {2**power}, 0)"))
+        return rows.drop("_cuts", "_position")
 
     def join(self, rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
         """Join sliced ``rows`` to a ``table`` of their keys, in the shuffle that `scan` needs."""
         if self._cuts is None:
             return rows.join(table, self._keys, how)
-        slices = F.expr(f"explode(if(_cuts IS NULL, array({_UNCUT}), sequence(0, size(_cuts))))")
-        copies = _left_join_bounded(table, self._cuts, self._keys).withColumn(SLICE, slices)
-        return rows.join(copies.drop("_cuts"), [*self._keys, SLICE], how)
+        slices = F.expr("explode(sequence(0, coalesce(array_size(_cuts), 0)))")
+        copies = _left_join_bounded(table, self._cuts, self._keys).withColumn(_SLICE, slices)
+        return rows.join(copies.drop("_cuts"), [*self._keys, _SLICE], how)
 
     def scan(self, rows: DataFrame, *, backwards: bool = False, **folds: Fold) -> DataFrame:
-        """Add each fold over the earlier rows of the same key, or the later ones if backwards."""
-        slice_key = [*self._keys, SLICE]
+        """Add each fold over the earlier rows of the same key, or the later ones if backwards.
+
+        The column `IS_REPEAT` marks rows equal in key and order to the one passed before them.
+        """
+        slice_key = [*self._keys, _SLICE]
         frame = _preceding(slice_key, self._order, backwards)
         within = {name: fold.aggregate(fold.value).over(frame) for name, fold in folds.items()}
+        same = (F.last(name).over(frame).eqNullSafe(F.col(name)) for name in self._order)
+        within[IS_REPEAT] = reduce(and_, same)
         if self._cuts is None:
             return rows.withColumns(within)
         scanned = rows.repartition(*slice_key).withColumns(within)
@@ -166,13 +178,13 @@ class Slicing:
             else fold.aggregate(fold.value)
             for name, fold in folds.items()
         }
-        frame = _preceding(self._keys, [SLICE], backwards)
+        frame = _preceding(self._keys, [_SLICE], backwards)
         carried = {f"_carried_{name}": f.aggregate(name).over(frame) for name, f in folds.items()}
         return (
-            rows.where(f"{SLICE} != {_UNCUT}")
-            .groupBy(*self._keys, SLICE)
+            rows.where(_IS_CUT)
+            .groupBy(*self._keys, _SLICE)
             .agg(*named(**totals))
-            .select(*self._keys, SLICE, *named(**carried))
+            .select(*self._keys, _SLICE, *named(**carried))
         )
 
 
@@ -191,7 +203,7 @@ def slice_derived(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **folds: Fold) -> DataFrame:
     """Add one column per fold, taken over the earlier rows of the same key."""
     slicing = slice_derived(rows, keys, order)
-    return slicing.scan(slicing.rows, **folds).drop(SLICE)
+    return slicing.scan(slicing.rows, **folds).drop(_SLICE, _IS_CUT, IS_REPEAT)
 
 
 def scan_table(rows: DataFrame, order: Sequence[str], **folds: Fold) -> DataFrame:

@@ -1,30 +1,43 @@
 """Keeping stored tables up to date as batches of bids and confirmations are delivered.
 
-Each delivery becomes one version, labelled with its date. A delivery that is published already is
-skipped, so after a stop a job carries on with the first unfinished one.
+Each delivery becomes one version, labelled with its last arrival. One that is published already is
+skipped, so after a stop a job carries on with the first unfinished one, and a month that has grown
+since is applied again. Rows after ``as_of`` are ignored, so each such time has a store of its own.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from datetime import date, datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hammerlot.functions.money import total
 from hammerlot.functions.rules import named
-from hammerlot.functions.times import in_month, utc_date, utc_month
+from hammerlot.functions.times import from_micros, in_month, utc_date, utc_month
 from hammerlot.operators import auctions, bidding, fulfillment
 from hammerlot.plans.site import DEFAULT_AS_OF, Site
-from hammerlot.sources.store import Store
+from hammerlot.sources.store import Store, time_label
 from hammerlot.sources.tables import empty_table
 
-BEFORE_ANY_DELIVERY = date.min.isoformat()
+BEFORE_ANY_DELIVERY = "0000-start"
 
 
-def monthly_deliveries(log: DataFrame) -> Iterator[tuple[date, DataFrame]]:
+class Delivery(NamedTuple):
+    """A batch of log rows, the month that it is booked under, and the label of its version."""
+
+    rows: DataFrame
+    month: date
+    version: str
+
+
+def monthly_deliveries(log: DataFrame) -> list[Delivery]:
     """A log as one batch per UTC month of ``received_at``, oldest first."""
-    for month in sorted(log.agg(F.collect_set(utc_month("received_at"))).first()[0]):
-        yield month, log.where(in_month("received_at", month))
+    months = log.groupBy(utc_month("received_at")).agg(F.max(F.unix_micros("received_at")))
+    return [
+        Delivery(log.where(in_month("received_at", month)), month, time_label(from_micros(last)))
+        for month, last in sorted(months.collect())
+    ]
 
 
 def append_bids(
@@ -60,22 +73,21 @@ def append_bid_delivery(
     return append_bids(spark, [Site(spark, input_dir)["bids"]], output_dir)
 
 
-def apply_bid_batch(store: Store, site: Site, batch_date: date, bids: DataFrame) -> None:
+def apply_bid_batch(store: Store, site: Site, delivery: Delivery) -> None:
     """Merge one batch into the stored highest bids, and log the changes.
 
     Only the batch and the stored winners compete. That holds for late bids too, which can take the
     lead with an equal amount or lower the highest bid by having reached buy-now first.
     """
-    version = batch_date.isoformat()
-    if store.has(version):
+    if store.has(delivery.version):
         return
-    store.require_newest(version)
+    store.require_newest(delivery.version)
     before = store.read("highest_bids")
-    challengers = bidding.highest_bids(bids, site["listings"], site["users"], site.as_of)
-    with store.publishing(version) as draft:
+    challengers = bidding.highest_bids(delivery.rows, site["listings"], site["users"], site.as_of)
+    with store.publishing(delivery.version) as draft:
         after = draft.write("highest_bids", bidding.best_offers(before.unionByName(challengers)))
         changes = bidding.highest_bid_changes(before, after)
-        draft.write("highest_bid_changes", changes.withColumn("batch_month", F.lit(batch_date)))
+        draft.write("highest_bid_changes", changes.withColumn("batch_month", F.lit(delivery.month)))
 
 
 def merge_highest_bids(
@@ -85,29 +97,30 @@ def merge_highest_bids(
     as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
     """Update each item's stored highest bid month by month, and return the log of changes."""
-    site, store = Site(spark, input_dir, as_of), Store(spark, output_dir, "highest_bids")
-    for month, bids in monthly_deliveries(site["bids"]):
-        apply_bid_batch(store, site, month, bids)
+    site = Site(spark, input_dir, as_of)
+    store = Store(spark, output_dir, f"highest_bids_{time_label(as_of)}")
+    for delivery in monthly_deliveries(site["bids"]):
+        apply_bid_batch(store, site, delivery)
     return store.read_appended("highest_bid_changes")
 
 
-def apply_event_batch(store: Store, batch_date: date, events: DataFrame, as_of: datetime) -> None:
+def apply_event_batch(store: Store, delivery: Delivery, as_of: datetime) -> None:
     """Apply one batch of confirmations to the stored orders and shipments, and log the changes.
 
     Shipping confirmations that lack an earlier order confirmation are kept for later batches.
     """
-    version = batch_date.isoformat()
-    if store.has(version):
+    if store.has(delivery.version):
         return
-    store.require_newest(version)
-    before, events = store.read("auction_orders"), store.read("waiting_events").unionByName(events)
-    with store.publishing(version) as draft:
+    store.require_newest(delivery.version)
+    before = store.read("auction_orders")
+    events = store.read("waiting_events").unionByName(delivery.rows)
+    with store.publishing(delivery.version) as draft:
         after = draft.write("auction_orders", fulfillment.fulfill_orders(before, events, as_of))
         changes = fulfillment.status_changes(before, after)
         draft.write_all(
             shipping_details=fulfillment.shipping_details(after),
             waiting_events=fulfillment.premature_shipping(after, events, as_of),
-            order_status_changes=changes.withColumn("batch_month", F.lit(batch_date)),
+            order_status_changes=changes.withColumn("batch_month", F.lit(delivery.month)),
         )
 
 
@@ -118,7 +131,8 @@ def merge_order_status(
     as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
     """Apply confirmations to the stored orders month by month, and return the log of changes."""
-    site, store = Site(spark, input_dir, as_of), Store(spark, output_dir, "order_status")
+    site = Site(spark, input_dir, as_of)
+    store = Store(spark, output_dir, f"order_status_{time_label(as_of)}")
     if not store.has(BEFORE_ANY_DELIVERY):
         store.publish(
             BEFORE_ANY_DELIVERY,
@@ -126,6 +140,6 @@ def merge_order_status(
             shipping_details=empty_table(spark, "shipping_details"),
             waiting_events=empty_table(spark, "waiting_events"),
         )
-    for month, events in monthly_deliveries(site["order_events"]):
-        apply_event_batch(store, month, events, as_of)
+    for delivery in monthly_deliveries(site["order_events"]):
+        apply_event_batch(store, delivery, as_of)
     return store.read_appended("order_status_changes")

@@ -2,15 +2,17 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from hammerlot.sources.files import Folder
+from hammerlot.sources.files import TemporaryFolder
 
 # One item, bidder or name can hold a large share of a table, so skewed joins are always split,
 # even at the price of another shuffle. Microsecond timestamps, unlike Parquet's legacy encoding,
@@ -18,12 +20,15 @@ from hammerlot.sources.files import Folder
 RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
 MAX_CONCURRENT_ACTIONS = 8
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def build_session(app_name: str = "hammerlot") -> SparkSession:
     """Start or reuse a session; master, memory and parallelism come from ``spark-submit``."""
@@ -71,9 +76,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     and plan their joins by its true size. It is removed when the application ends.
     """
     spark = rows.sparkSession
-    path = Folder(spark, shared_folder(spark)).new_temporary_folder()
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    if cleanup := _cleanup.get():
+        cleanup.callback(folder.discard)
+    rows.write.mode("append").parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+@contextmanager
+def short_lived_tables() -> Iterator[None]:
+    """Remove what this block materializes at its end, as an application that never ends must."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:

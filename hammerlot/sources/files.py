@@ -26,16 +26,13 @@ class Folder:
 
     def find(self, pattern: str) -> list[str]:
         """The full paths that match a glob pattern, sorted."""
-        matches = self._file_system.globStatus(self._resolve(pattern)) or []
-        return sorted(match.getPath().toString() for match in matches)
-
-    def new_temporary_folder(self) -> str:
-        """Create a uniquely named subfolder that is removed when the application ends."""
-        name = f"temporary-{uuid.uuid4().hex}"
-        created = self._resolve(name)
-        self._file_system.mkdirs(created)
-        self._file_system.deleteOnExit(created)
-        return f"{self.path}/{name}"
+        matches = self._file_system.globStatus(self._resolve(pattern))
+        if not matches:
+            return []
+        # Joined in the JVM, because fetching thousands of paths one by one takes seconds.
+        paths = self._java_class("org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        joined = self._java_class("org.apache.commons.lang3.StringUtils").join(paths, "\n\n")
+        return sorted(joined.split("\n\n"))
 
     def rename(self, source: str, target: str) -> None:
         """Rename in one step; fails rather than replace or enter an existing ``target``."""
@@ -62,3 +59,20 @@ class Folder:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
+
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder inside ``parent``: the only kind that this library removes.
+
+    Unless it is discarded earlier, it goes when the application ends.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/temporary-{uuid.uuid4().hex}")
+        self._created = self._path_class(self.path)
+        self._file_system.mkdirs(self._created)
+        self._file_system.deleteOnExit(self._created)
+
+    def discard(self) -> None:
+        self._file_system.delete(self._created, True)
+        self._file_system.cancelDeleteOnExit(self._created)

@@ -1,0 +1,29 @@
+import random
+
+import pytest
+
+from hammerlot.operators.cooccurrence import also_watched
+from hammerlot.plain_sql import plain_sql
+from hammerlot.plans.site import Site
+from tests.support import assert_matches_sql, day, rows_of, write_site
+
+
+@pytest.mark.parametrize("short_list_length", [0, 6, 60])
+def test_long_wishlists_count_in_full(spark, tmp_path, short_list_length):
+    rng, items = random.Random(short_list_length), range(200)
+    lengths = [190, 150, 120, 40, 30, 20, *(rng.randint(1, 8) for _ in range(60))]
+    wishlist = [(user, item) for user, n in enumerate(lengths) for item in rng.sample(items, n)]
+    wishlist += [(user, 7) for user in range(0, len(lengths), 2)]
+    listings = [(item, 1, 1, "Lamp", 1, None, day(1), day(2)) for item in items[3:]]
+    input_dir = write_site(tmp_path, wishlist=wishlist, listings=listings)
+    site = Site(spark, input_dir)
+
+    result = also_watched(site["wishlist"], site["listings"], short_list_length=short_list_length)
+    assert_matches_sql(result.toArrow(), input_dir, plain_sql("also_watched"))
+
+
+def test_giant_wishlists_are_not_expanded_into_their_billions_of_pairs(spark):
+    items = spark.range(60_000).toDF("item_id")
+    wishlist = items.selectExpr("explode(array(1L, 2L, 3L)) AS user_id", "item_id")
+    partners = also_watched(wishlist, items).groupBy("other_item_id", "n_common").count()
+    assert rows_of(partners) == [*((item, 3, 59_999) for item in range(5)), (5, 3, 5)]
