@@ -44,8 +44,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="hammerlot", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in sorted(all_jobs().items()):
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        about = inspect.getdoc(job)
+        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_argument(command, parameter)
         command.add_argument("--save", help="write the result to this new folder as Parquet")

@@ -1,8 +1,8 @@
 """Accounts that behave unlike the rest.
 
 The score is the Mahalanobis distance of an account's signals from those of the average account. It
-is high for extremes, and also for values that are each ordinary but rarely go together, such as many
-ratings with few sales.
+is high for extremes, and also for values that are each ordinary but rarely go together, such as
+many ratings with few sales.
 """
 
 import numpy as np

@@ -29,8 +29,8 @@ FEATURES = ["log_price", *(f"{role}_{name}" for role in ROLES for name in RECORD
 def order_features(orders: DataFrame, feedback: DataFrame) -> DataFrame:
     """Each order with `FEATURES` known strictly before it, and whether it ``lapsed``.
 
-    An order lapses unless it is confirmed by ``due_at``. It enters its parties' records as kept when
-    it is confirmed and as lapsed only when it falls due, so no feature can see the future.
+    An order lapses unless it is confirmed by ``due_at``. It enters its parties' records as kept
+    when it is confirmed and as lapsed only when it falls due, so no feature can see the future.
     """
     judged = orders.withColumn("due_at", shifted("created_at", OVERDUE_AFTER)).withColumn(
         "lapsed", F.expr("(confirmed_at <= due_at) IS NOT TRUE")

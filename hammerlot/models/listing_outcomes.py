@@ -74,8 +74,10 @@ def price_examples(ended_items: DataFrame) -> DataFrame:
 
 def predict_prices(model: PipelineModel | None, items: DataFrame) -> DataFrame:
     """Each item's predicted price, kept within what its terms allow, beside the actual one."""
-    features = with_features(items)
-    scored = model.transform(features) if model else features.selectExpr("*", "log_start prediction")
+    if model is None:
+        scored = with_features(items).withColumn("prediction", F.col("log_start"))
+    else:
+        scored = model.transform(with_features(items))
     allowed = f"least(greatest(exp(prediction), starting_price), buy_now_price, {LARGEST_PRICE})"
     return scored.selectExpr(
         "item_id",

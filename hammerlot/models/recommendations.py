@@ -1,8 +1,9 @@
 """Which open auctions to show each bidder.
 
 Auctions are gone within weeks, so tastes are learned for what lasts. Every item stands on three
-*shelves*: its category, its seller and the whole site. A user's score for an item is, on the best of
-these, the chance that their next bid goes to that shelf times the item's share of the shelf's demand.
+*shelves*: its category, its seller and the whole site. A user's score for an item is, on the best
+of these, the chance that their next bid goes to that shelf times the item's share of the shelf's
+demand.
 
 A user's best items are then among the first few of each shelf they know, counting past those they
 may not be shown. Looking up just these gives the exact top of the list without scoring every user
@@ -48,7 +49,7 @@ def tastes(history: DataFrame) -> DataFrame:
     totals = history.groupBy("user_id").agg(*named(n_items="count(*)"))
     visits = _on_shelves(history, "user_id").groupBy("user_id", *_SHELF).count()
     affinity = f"if(shelf_kind = 'site', {EXPLORATION}D, (count - {DISCOUNT}D) / n_items)"
-    return lookup(visits, totals, "user_id").selectExpr("user_id", *_SHELF, f"{affinity} AS affinity")
+    return lookup(visits, totals, "user_id").select("user_id", *_SHELF, *named(affinity=affinity))
 
 
 def recommend_items(bids: DataFrame, open_items: DataFrame, k: int = RECOMMENDATIONS) -> DataFrame:
@@ -66,7 +67,9 @@ def recommend_items(bids: DataFrame, open_items: DataFrame, k: int = RECOMMENDAT
             open_items.selectExpr("seller_id AS user_id", "item_id", "category_id", "seller_id")
         )
     )
-    skips = _on_shelves(barred, "user_id").groupBy("user_id", *_SHELF).agg(*named(n_barred="count(*)"))
+    skips = (
+        _on_shelves(barred, "user_id").groupBy("user_id", *_SHELF).agg(*named(n_barred="count(*)"))
+    )
 
     depth = f"least({k} + coalesce(n_barred, 0), n_stocked)"
     wanted = (

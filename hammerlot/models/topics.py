@@ -48,19 +48,17 @@ def _meetings(uses: DataFrame, n_words: int) -> np.ndarray:
         totals = np.zeros((n_words, n_words))
         for batch in batches:
             for clauses, word_ids in zip(batch["clauses"], batch["word_ids"], strict=True):
-                present, columns = np.unique(word_ids, return_inverse=True)
-                _, rows = np.unique(clauses, return_inverse=True)
-                in_clause = np.zeros((rows.max() + 1, len(present)))
-                in_clause[rows, columns] = 1
-                in_report = in_clause.sum(axis=0)
-                apart = np.outer(in_report, in_report) - in_clause.T @ in_clause
+                present, places, n = np.unique(word_ids, return_inverse=True, return_counts=True)
+                apart = np.outer(n, n)
+                for in_clause in np.split(places, np.flatnonzero(np.diff(clauses)) + 1):
+                    apart[in_clause[:, None], in_clause] -= 1
                 totals[np.ix_(present, present)] += apart / apart.sum()
         cells = np.flatnonzero(totals)
         yield pd.DataFrame({"cell": cells, "weight": totals.flat[cells]})
 
     cells = (
         uses.groupBy("report_id")
-        .agg(*named(uses="collect_list(struct(clause, word_id))"))
+        .agg(*named(uses="sort_array(collect_list(struct(clause, word_id)))"))
         .selectExpr("uses.clause AS clauses", "uses.word_id AS word_ids")
         .where("array_min(clauses) < array_max(clauses)")
         .mapInPandas(count, "cell long, weight double")
@@ -79,7 +77,8 @@ def _word_positions(meetings: np.ndarray, dimensions: int) -> np.ndarray:
     shares = joint.sum(axis=1)
     # The added mean keeps a few rare words that always meet from claiming a direction.
     scale = 1 / np.sqrt(shares + shares.mean() + np.finfo(float).eps)
-    strengths, directions = np.linalg.eigh((joint - np.outer(shares, shares)) * np.outer(scale, scale))
+    beyond_chance = joint - np.outer(shares, shares)
+    strengths, directions = np.linalg.eigh(beyond_chance * np.outer(scale, scale))
     return directions[:, -dimensions:] * strengths[-dimensions:].clip(min=0) * scale[:, None]
 
 
@@ -93,7 +92,8 @@ def _report_points(uses: DataFrame, positions: np.ndarray) -> DataFrame:
         .agg(*named(point=f"array({sums})"))
         .withColumn("length", F.expr("sqrt(aggregate(point, 0D, (total, x) -> total + x * x))"))
         .where("length > 0")
-        .select("report_id", array_to_vector(F.expr("transform(point, x -> x / length)")).alias("features"))
+        .withColumn("features", array_to_vector(F.expr("transform(point, x -> x / length)")))
+        .select("report_id", "features")
     )
 
 

@@ -87,8 +87,9 @@ def classify_bids(
 
     ``prior_max`` is the amount the bid had to beat. Bidding looks sequential, but one running
     maximum decides it: a bid that is too low never raises the maximum, and a maximum that has
-    reached the buy-now price stays there. Copies of a bid are adjacent in that order and are dropped
-    on the way, unless one bid has so many that they must be removed before they meet in one task.
+    reached the buy-now price stays there. Copies of a bid are adjacent in that order and are
+    dropped on the way, unless one bid has so many that they must be removed before they meet in one
+    task.
     """
     placed = _placed_by(bids, as_of)
     slicing = Slicing(placed, ["item_id"], BID_ORDER)
@@ -112,12 +113,9 @@ def classify_bids(
 
 def leading_bids(outcomes: DataFrame) -> DataFrame:
     """Each item's leading bid, read off classified bids; the amounts that lead rise strictly."""
-    return (
-        outcomes.where(TOOK_LEAD)
-        .groupBy("item_id")
-        .agg(*named(top="max(struct(amount AS max_bid, bidder_id AS leader_id, bid_id, placed_at))"))
-        .select("item_id", "top.*")
-    )
+    top = "max(struct(amount AS max_bid, bidder_id AS leader_id, bid_id, placed_at))"
+    leads = outcomes.where(TOOK_LEAD)
+    return leads.groupBy("item_id").agg(*named(top=top)).select("item_id", "top.*")
 
 
 def best_offers(offers: DataFrame) -> DataFrame:

@@ -65,11 +65,7 @@ def category_front_pages(
         .groupBy("item_id")
         .agg(*named(n_bidders="count(DISTINCT bidder_id)"))
     )
-    watchers = (
-        lookup(wishlist, shown, "item_id", "left_semi")
-        .groupBy("item_id")
-        .agg(*named(n_watchers="count(DISTINCT user_id)"))
-    )
+    watchers = wishlist.groupBy("item_id").agg(*named(n_watchers="count(DISTINCT user_id)"))
     demand = (
         shown.join(bidders, "item_id", "left")
         .join(watchers, "item_id", "left")

@@ -1,8 +1,9 @@
-"""Community detection by modularity, after Blondel et al., "Fast unfolding of communities in large
-networks" (2008), with the nodes moving in parallel.
+"""Community detection by modularity, with all nodes moving in parallel.
 
 Modularity rewards a community only for ties beyond what its members' degrees would give by chance.
 That keeps a large seller from pulling the whole site into one group, as label propagation would.
+Nodes move into communities, communities become the nodes of the next level, and so on (Blondel et
+al., "Fast unfolding of communities in large networks", 2008).
 """
 
 from pyspark.sql import DataFrame
@@ -13,19 +14,21 @@ from hammerlot.operators.graphs import compose_labels, relabel
 from hammerlot.operators.joins import lookup
 from hammerlot.session import materialize, materialize_measured
 
-MAX_LEVELS = 8
-MAX_SWEEPS_PER_LEVEL = 4
+MAX_LEVELS = 20
 
-# A level ends once fewer than this share of its nodes would gain by moving.
+# The search ends once at most this share of a level's nodes would gain by merging.
 SETTLED_SHARE = 0.05
 
+# Two nodes that join each other at once only swap places. So a level first lets nodes join heavier
+# ones, and then lets a random four in five reconsider.
+TOWARDS_HEAVIER = (
+    "best.volume > volume OR (best.volume = volume AND best.draw > xxhash64(level, label))"
+)
+FOUR_IN_FIVE = "pmod(xxhash64(node, level), 5) > 0"
 
-def _sweep(arcs: DataFrame, members: DataFrame, total_weight: float, seed: int) -> DataFrame:
-    """Move nodes to the neighbouring community in which they add the most modularity.
 
-    Two nodes that join each other's community at once would only swap places. Moves are therefore
-    allowed in one direction only, along an order of the communities that is drawn anew each sweep.
-    """
+def _move(arcs: DataFrame, members: DataFrame, total_weight: float, allowed: str) -> DataFrame:
+    """Move the ``allowed`` nodes to the neighbouring community where they add most modularity."""
     volumes = members.groupBy("label").agg(*named(volume="sum(degree)"))
     placed = lookup(members, volumes, "label")
     ties = (
@@ -33,21 +36,21 @@ def _sweep(arcs: DataFrame, members: DataFrame, total_weight: float, seed: int)
         .groupBy("node", *named(option="label", option_volume="volume"))
         .agg(*named(tie="sum(weight)"))
     )
-    choices = (
+    moving = f"tie - degree * (option_volume / {total_weight})"
+    staying = f"own_tie - degree * ((volume - degree) / {total_weight})"
+    offer = f"{moving} AS gain, xxhash64(level, option) AS draw, option, option_volume AS volume"
+    return (
         lookup(ties, placed, "node")
-        .groupBy("node", "degree", "label", "volume")
+        .groupBy("node", "degree", "level", "label", "volume")
         .agg(
             *named(
                 own_tie="coalesce(sum(tie) FILTER (WHERE option = label), 0)",
-                best=f"max(struct(tie - degree * (option_volume / {total_weight}) AS gain, option))"
-                " FILTER (WHERE option != label)",
+                best=f"max(struct({offer})) FILTER (WHERE option != label)",
             )
         )
-    )
-    staying = f"own_tie - degree * ((volume - degree) / {total_weight})"
-    allowed = f"xxhash64({seed}, best.option) < xxhash64({seed}, label)"
-    return choices.selectExpr("*", f"(best.gain > {staying}) IS TRUE AS would_gain").selectExpr(
-        "node", "degree", f"if(would_gain AND {allowed}, best.option, label) AS label", "would_gain"
+        .withColumn("would_gain", F.expr(f"(best.gain > {staying}) IS TRUE"))
+        .withColumn("label", F.expr(f"if(would_gain AND ({allowed}), best.option, label)"))
+        .select("node", "degree", "level", "label", "would_gain")
     )
 
 
@@ -55,21 +58,19 @@ def modularity_communities(arcs: DataFrame, max_levels: int = MAX_LEVELS) -> Dat
     """Give each ``node`` of an undirected graph with ``weight`` the ``label`` of its community."""
     nodes, graph = materialize_measured(
         arcs.groupBy("node").agg(*named(degree="sum(weight)")),
-        total_weight=F.expr("coalesce(sum(degree), 1)"),
+        weight=F.expr("coalesce(sum(degree), 1)"),
     )
     levels = []
     for level in range(max_levels):
-        members = nodes.withColumn("label", F.col("node"))
-        for sweep in range(MAX_SWEEPS_PER_LEVEL):
-            members, swept = materialize_measured(
-                _sweep(arcs, members, graph["total_weight"], level * MAX_SWEEPS_PER_LEVEL + sweep),
-                is_settled=F.expr(f"count_if(would_gain) <= {SETTLED_SHARE} * count(*)"),
-            )
-            if swept["is_settled"]:
-                break
+        alone = nodes.selectExpr("*", f"{level} AS level", "node AS label")
+        members, progress = materialize_measured(
+            _move(arcs, alone, graph["weight"], TOWARDS_HEAVIER),
+            is_settled=F.expr(f"count_if(would_gain) <= {SETTLED_SHARE} * count(*)"),
+        )
+        if progress["is_settled"]:
+            return compose_labels([*levels, members])
+        members = materialize(_move(arcs, members, graph["weight"], FOUR_IN_FIVE))
         levels.append(members)
-        if sweep == 0:
-            break
         nodes = members.groupBy(*named(node="label")).agg(*named(degree="sum(degree)"))
         between = relabel(arcs, members).where("node != neighbour")
         arcs = materialize(between.groupBy("node", "neighbour").agg(*named(weight="sum(weight)")))

@@ -41,6 +41,15 @@ def _pairs_on_short_lists(entries: DataFrame) -> DataFrame:
     )
 
 
+def _list_profiles(entries: DataFrame) -> DataFrame:
+    """Per item, how many lists hold it, the ``longest`` of them, and a 128-bit hash of the set."""
+    which_lists = "struct(bit_xor(xxhash64(1, user_id)), bit_xor(xxhash64(2, user_id)))"
+    return entries.groupBy("item_id").agg(
+        *named(n_lists="count(*)", longest="max_by(user_id, struct(list_length, user_id))"),
+        F.expr(which_lists).alias("class"),
+    )
+
+
 def _count_shared(pairs: DataFrame, entries: DataFrame, profiles: DataFrame) -> DataFrame:
     """How many lists in ``entries`` hold both items of each pair, going by the rarer item."""
     sizes = profiles.select("item_id", "n_lists")
@@ -94,14 +103,7 @@ def _best_pairs_on_long_lists(entries: DataFrame, profiles: DataFrame, k: int) -
 
 def _add_long_lists(short_pairs: DataFrame, entries: DataFrame, k: int) -> DataFrame:
     """The full count of every pair that can be among an item's best ``k``."""
-    profiles = materialize(
-        entries.groupBy("item_id").agg(
-            *named(n_lists="count(*)", longest="max_by(user_id, struct(list_length, user_id))"),
-            F.expr(
-                "struct(bit_xor(xxhash64(1, user_id)) AS high, bit_xor(xxhash64(2, user_id)) AS low)"
-            ).alias("class"),
-        )
-    )
+    profiles = materialize(_list_profiles(entries))
     short_pairs = materialize(short_pairs)
     long_only = materialize(_best_pairs_on_long_lists(entries, profiles, k))
     candidates = short_pairs.select(*_PAIR).union(long_only).distinct()
@@ -121,7 +123,7 @@ def also_watched(
     depend on ``short_list_length``, which only divides the work.
     """
     watches = materialize(wishlist.distinct().join(listings, "item_id", "left_semi"))
-    watchers = watches.groupBy("item_id").agg(*named(n_watchers="count(*)")).where("n_watchers >= 2")
+    watchers = watches.groupBy("item_id").agg(*named(n_watchers="count(*)")).where("n_watchers > 1")
     lengths = watches.groupBy("user_id").agg(*named(list_length="count(*)"))
     entries, found = materialize_measured(
         lookup(lookup(watches, watchers, "item_id", "left_semi"), lengths, "user_id"),

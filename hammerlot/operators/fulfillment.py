@@ -12,13 +12,22 @@ from pyspark.sql import functions as F
 from hammerlot.functions.rules import first_match, named
 from hammerlot.functions.times import instant, micros, micros_between
 from hammerlot.operators.bidding import contending_bids
-from hammerlot.operators.joins import for_keys, lookup, stack
+from hammerlot.operators.joins import flag_first_faultless, for_keys, lookup, stack
 from hammerlot.operators.ordered import rank_spans
 
 ORDER_CONFIRMED = "order_confirmed"
 SHIPPING_CONFIRMED = "shipping_confirmed"
 
 STATUS_RULES = {"finalized": "finalized_at IS NOT NULL", "confirmed": "confirmed_at IS NOT NULL"}
+
+# Why a confirmation has no effect, apart from repeating one that has.
+IGNORED_EVENT_RULES = {
+    "unknown_kind": f"(kind IN ('{ORDER_CONFIRMED}', '{SHIPPING_CONFIRMED}')) IS NOT TRUE",
+    "no_order": "created_at IS NULL",
+    "before_sale": "event_at < created_at",
+    "before_confirmation": "(event_at >= confirmed_at) IS NOT TRUE",
+}
+
 OPPOSITE_ROLE = {"buyer": "seller", "seller": "buyer"}
 
 OVERDUE_AFTER = timedelta(hours=168)
@@ -62,6 +71,22 @@ def fulfill_orders(orders: DataFrame, events: DataFrame, as_of: datetime) -> Dat
     return finalize_orders(confirm_orders(orders, events, as_of), events, as_of)
 
 
+def classify_events(orders: DataFrame, events: DataFrame, as_of: datetime) -> DataFrame:
+    """Give each event up to ``as_of`` its ``outcome`` for the fulfilled ``orders``.
+
+    ``events`` holds each event once. Exactly one is ``applied`` for every step an order has
+    reached.
+    """
+    happened = events.where(F.col("event_at") <= instant(as_of))
+    steps = orders.select("order_id", "created_at", "confirmed_at")
+    screened = lookup(happened, steps, "order_id", "left").select(
+        "event_id", "order_id", "kind", "event_at", first_match(IGNORED_EVENT_RULES).alias("fault")
+    )
+    flagged = flag_first_faultless(screened, ["order_id", "kind"], "event_at", "event_id")
+    outcome = "coalesce(fault, if(is_first, 'applied', 'repeat')) AS outcome"
+    return flagged.selectExpr("event_id", "order_id", "kind", "event_at", outcome)
+
+
 def premature_shipping(orders: DataFrame, events: DataFrame, as_of: datetime) -> DataFrame:
     """The shipping confirmations that would count if an earlier order confirmation still came."""
     shipping = _events_of_kind(events, SHIPPING_CONFIRMED, as_of)
@@ -196,7 +221,7 @@ def overdue_orders(
 def with_runners_up(
     orders: DataFrame, items: DataFrame, bids: DataFrame, users: DataFrame, as_of: datetime
 ) -> DataFrame:
-    """Add to each unconfirmed order the best other bidder, who could be offered the item instead."""
+    """Add to each unconfirmed order the best other bidder, who could be offered the item."""
     unconfirmed = orders.where("status = 'created'").selectExpr("order_id AS item_id")
     runners_up = (
         contending_bids(bids, items.join(unconfirmed, "item_id", "left_semi"), users, as_of)

@@ -120,7 +120,7 @@ def pagerank(
             flowed=F.expr("coalesce(sum(inflow), 0)"),
         )
         flowed = total["flowed"]
-    return nodes.join(inflows, "node", "left").selectExpr("node", f"{score()} AS score", "in_degree")
+    return nodes.join(inflows, "node", "left").select("node", *named(score=score()), "in_degree")
 
 
 def directed_triangles(arcs: DataFrame) -> DataFrame:

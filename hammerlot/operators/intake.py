@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from hammerlot.functions.rules import first_match, named
 from hammerlot.functions.text import blank
-from hammerlot.operators.joins import flag_known, lookup
-from hammerlot.session import materialize
+from hammerlot.operators.joins import flag_first_faultless, flag_known, lookup
 
 ACCEPTED = "status = 'accepted'"
 MAX_USERNAME_LENGTH = 64
@@ -60,14 +59,9 @@ def _accept_first(requests: DataFrame, rules: Mapping[str, str], claim: Sequence
 
     Refused requests do not compete, so none can block its own corrected retry.
     """
-    checked = materialize(requests.withColumn("fault", first_match(rules)))
-    earliest = (
-        checked.where("fault IS NULL")
-        .groupBy(*claim)
-        .agg(*named(first_id="min_by(request_id, struct(requested_at, request_id))"))
-    )
+    checked = requests.withColumn("fault", first_match(rules))
     status = F.expr("coalesce(fault, if(is_first, 'accepted', 'duplicate'))")
-    flagged = flag_known(checked, "request_id", earliest, "first_id", "is_first")
+    flagged = flag_first_faultless(checked, claim, "requested_at", "request_id")
     return flagged.withColumn("status", status)
 
 
@@ -132,7 +126,7 @@ def new_feedback(judged: DataFrame) -> DataFrame:
 
 
 def judge_report_requests(requests: DataFrame, users: DataFrame) -> DataFrame:
-    """Judge reports. One about nobody or about oneself is acceptable, as is a repeated complaint."""
+    """Judge reports. One about nobody or oneself is acceptable, as is a repeated complaint."""
     flagged = flag_known(requests, "reporter_id", users, "user_id", "reporter_known")
     flagged = flag_known(flagged, "reported_user_id", users, "user_id", "target_known")
     status = first_match(REPORT_RULES, "accepted").alias("status")

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hammerlot.session import materialize
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -29,6 +31,21 @@ def flag_known(
     return lookup(rows, known, column, "left").withColumn(flag, F.expr(f"{flag} IS NOT NULL"))
 
 
+def flag_first_faultless(rows: DataFrame, group: Sequence[str], time: str, key: str) -> DataFrame:
+    """Add ``is_first``: whether a row is the earliest of its group whose ``fault`` is null.
+
+    Ties go to the smaller ``key``, which is unique. Unlike a window, this reduces a hot group
+    before the shuffle.
+    """
+    rows = materialize(rows)
+    earliest = (
+        rows.where("fault IS NULL")
+        .groupBy(*group)
+        .agg(F.min_by(key, F.struct(time, key)).alias("first_key"))
+    )
+    return flag_known(rows, key, earliest, "first_key", "is_first")
+
+
 def for_keys(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
     """The rows whose ``column`` is in the one-column table ``keys``, where keys may repeat."""
     return lookup(rows, keys.toDF(column).distinct(), column, "left_semi")

@@ -111,13 +111,12 @@ def shill_bidding_suspects(outcomes: DataFrame, items: DataFrame) -> DataFrame:
 
 def lookalike_usernames(users: DataFrame) -> DataFrame:
     """Accounts whose name reads like an older account's, each with the oldest such account."""
-    names = materialize(
-        users.select("user_id", "username", "created_at", plain_name(F.col("username")).alias("plain"))
-    ).where("plain != ''")
+    plain = plain_name(F.col("username")).alias("plain")
+    names = materialize(users.select("user_id", "username", "created_at", plain))
     groups = (
         names.groupBy("plain")
         .agg(*named(original="min(struct(created_at, user_id, username))", group_size="count(*)"))
-        .where("group_size > 1")
+        .where("group_size > 1 AND plain != ''")
     )
     return (
         lookup(names, groups, "plain")

@@ -75,9 +75,8 @@ def circular_trades(orders: DataFrame) -> DataFrame:
     """
     legs = _sales(orders).groupBy("node", "neighbour")
     legs = legs.agg(*named(leg="struct(count(*) AS n_orders, sum(price) AS paid)"))
-    circles = graphs.directed_triangles(materialize(legs)).selectExpr(
-        "slice(concat(nodes, nodes), int(array_position(nodes, array_min(nodes))), 3) AS ids", "legs"
-    )
+    from_smallest = "slice(concat(nodes, nodes), int(array_position(nodes, array_min(nodes))), 3)"
+    circles = graphs.directed_triangles(materialize(legs)).select(*named(ids=from_smallest), "legs")
     return circles.selectExpr(
         "ids[0] AS first_id",
         "ids[1] AS second_id",
@@ -96,7 +95,8 @@ def trading_communities(orders: DataFrame) -> DataFrame:
     """
     partners = _trading_partners(orders)
     labels = materialize(modularity_communities(partners))
-    with_labels = lookup(lookup(partners, labels.toDF("neighbour", "other"), "neighbour"), labels, "node")
+    with_labels = lookup(partners, labels.toDF("neighbour", "other"), "neighbour")
+    with_labels = lookup(with_labels, labels, "node")
     members = materialize(
         with_labels.groupBy("node", "label").agg(
             *named(n_orders="sum(weight)", n_orders_inside="sum(if(label = other, weight, 0))")

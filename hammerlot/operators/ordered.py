@@ -50,14 +50,17 @@ class Fold:
 
 
 def largest(value: Column | str) -> Fold:
+    """The greatest ``value`` that is not null."""
     return Fold(value, F.max, F.greatest)
 
 
 def summed(value: Column | str) -> Fold:
+    """The sum of ``value``."""
     return Fold(value, F.sum, lambda near, far: F.coalesce(near + far, near, far))
 
 
 def counted() -> Fold:
+    """The number of rows."""
     return summed(F.lit(1))
 
 
@@ -74,6 +77,21 @@ def _left_join_bounded(rows: DataFrame, bounded: DataFrame, keys: Sequence[str])
     return joined.drop(*aliases.values())
 
 
+def with_cuts_passed(
+    rows: DataFrame, name: str, cuts: str, value: str, most_cuts: int
+) -> DataFrame:
+    """Add how many elements of the sorted array ``cuts`` are at most ``value``.
+
+    This is a binary search, unrolled into one projection per step so that it runs as generated
+    code.
+    """
+    rows = rows.withColumn(name, F.lit(0))
+    for power in reversed(range(most_cuts.bit_length())):
+        passed = f"get({cuts}, {name} + {2**power - 1}) <= {value}"
+        rows = rows.withColumn(name, F.expr(f"{name} + if({passed}, {2**power}, 0)"))
+    return rows
+
+
 class Slicing:
     """Where to cut the hot keys of a table that is ordered, within each key, by ``order``.
 
@@ -129,17 +147,14 @@ class Slicing:
         )
 
     def _assign(self, table: DataFrame, most_cuts: int) -> DataFrame:
-        """Number each row's slice by a binary search among the cut points of its key."""
+        """Number each row's slice by the cut points of its key."""
         rows = _left_join_bounded(table, self._cuts, self._keys).selectExpr(
             "*",
-            f"0 AS {_SLICE}",
             f"_cuts IS NOT NULL AS {_IS_CUT}",
             f"if(_cuts IS NULL, NULL, struct({', '.join(self._order)})) AS _position",
         )
-        for power in reversed(range(most_cuts.bit_length())):
-            passed = f"get(_cuts, {_SLICE} + {2**power - 1}) <= _position"
-            rows = rows.withColumn(_SLICE, F.expr(f"{_SLICE} | if({passed}, {2**power}, 0)"))
-        return rows.drop("_cuts", "_position")
+        numbered = with_cuts_passed(rows, _SLICE, "_cuts", "_position", most_cuts)
+        return numbered.drop("_cuts", "_position")
 
     def join(self, rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
         """Join sliced ``rows`` to a ``table`` of their keys, in the shuffle that `scan` needs."""

@@ -131,7 +131,8 @@ def retaliatory_feedback(feedback: DataFrame, span: timedelta = RETALIATION_SPAN
         ["order_id", "author_id", "target_id"],
         provocation=largest(F.struct("at", "feedback_id")),
     )
-    retaliations = materialize(answers.where(micros_between("provocation.at", "at") <= micros(span)))
+    is_prompt = micros_between("provocation.at", "at") <= micros(span)
+    retaliations = materialize(answers.where(is_prompt))
 
     target = ["target_id", "target_role"]
     unfair = retaliations.groupBy(*target).agg(*named(n_unfair="count(*)", unfair="sum(rating)"))

@@ -1,4 +1,4 @@
-"""Business reports on sellers, sales and user activity. Months are UTC and named by their first day."""
+"""Reports on sellers, sales and user activity. Months are UTC and named by their first day."""
 
 from datetime import datetime
 

@@ -35,10 +35,8 @@ def daily_bidder_sketches(bids: DataFrame) -> DataFrame:
 
 def active_bidders(sketches: DataFrame, spans: Sequence[int] = ACTIVITY_SPANS_IN_DAYS) -> DataFrame:
     """For each sketched day, the estimated distinct bidders in each span of days ending with it."""
-    estimates = {
-        f"bidders_{days}d": f"hll_sketch_estimate(hll_union_agg(if(age < {days}, sketch, NULL), true))"
-        for days in spans
-    }
+    estimate = "hll_sketch_estimate(hll_union_agg(if(age < {days}, sketch, NULL), true))"
+    estimates = {f"bidders_{days}d": estimate.format(days=days) for days in spans}
     return (
         sketches.selectExpr("*", f"explode(sequence(0, {max(spans) - 1})) AS age")
         .groupBy(*named(bid_date="date_add(bid_date, age)"))

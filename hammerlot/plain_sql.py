@@ -1,8 +1,8 @@
 """Each job's result stated in plain DuckDB SQL, with no concern for scale.
 
 The statements lie in the ``sql`` folders beside the jobs. They are the shortest precise description
-of what a job returns, and the tests compare the jobs with them. In a file, ``:as_of`` stands for the
-reporting time, and ``{{name}}`` or ``{{name 7 days earlier}}`` for the result of another file.
+of what a job returns, and the tests compare the jobs with them. In a file, ``:as_of`` stands for
+the reporting time, and ``{{name}}`` or ``{{name 7 days earlier}}`` for the result of another file.
 """
 
 import re

@@ -46,7 +46,7 @@ def daily_open_auctions(
     as_of: datetime = DEFAULT_AS_OF,
     first_date: date | None = None,
 ) -> DataFrame:
-    """Backfill the open auctions and standing bids per category and day, by default for the year."""
+    """Backfill open auctions and standing bids per category and day, by default for the year."""
     site, last_date = Site(spark, input_dir, as_of), as_utc(as_of).date()
     return bid_history.daily_open_auctions(
         bidding.eligible_bids(*site.bidding_inputs),
@@ -82,7 +82,8 @@ def rating_at_sale(
 
 def registration_cohorts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Track how many users from each registration month go on bidding or listing."""
-    return sales.registration_cohorts(**Site(spark, input_dir).tables(["users", "bids", "listings"]))
+    site = Site(spark, input_dir)
+    return sales.registration_cohorts(**site.tables(["users", "bids", "listings"]))
 
 
 def wishlist_conversion(

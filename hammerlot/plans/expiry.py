@@ -69,7 +69,7 @@ def expire_auctions(
     as_of: datetime = DEFAULT_AS_OF,
     days: int = 4,
 ) -> DataFrame:
-    """Catch up on the last daily runs of the expiry task, and return the items that they expired."""
+    """Catch up on the last daily runs of the expiry task, and return the items they expired."""
     store, site = Store(spark, output_dir, STORE), Site(spark, input_dir)
     _run(store, site, as_of - timedelta(days=days))
     return stack(_run(store, site, as_of - timedelta(days=ago)) for ago in reversed(range(days)))
@@ -80,7 +80,8 @@ def stored_items(spark: SparkSession, output_dir: str) -> DataFrame:
     store = Store(spark, output_dir, STORE)
     latest = F.lit(store.latest_version())
     history = store.read_history("items").where(F.col("version") <= latest)
-    return history.where((F.col("availability") == 0) | (F.col("version") == latest)).drop("version")
+    is_current = (F.col("availability") == 0) | (F.col("version") == latest)
+    return history.where(is_current).drop("version")
 
 
 def stored_orders(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -45,6 +45,14 @@ def finalize_orders(
     return finalized.select("order_id", "buyer_id", "seller_id", "price", "finalized_at")
 
 
+def classify_order_events(
+    spark: SparkSession, input_dir: str, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Tell for every confirmation whether it moved its order on, and if not, why."""
+    site = Site(spark, input_dir, as_of)
+    return fulfillment.classify_events(site.fulfilled_orders, site.once("order_events"), as_of)
+
+
 def orders_with_shipping(
     spark: SparkSession, input_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:

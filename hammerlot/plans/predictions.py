@@ -81,7 +81,7 @@ def predict_unconfirmed_orders(
     as_of: datetime = DEFAULT_AS_OF,
     cutoff: datetime | None = None,
 ) -> DataFrame:
-    """Learn which winners are likely never to confirm, so that sellers can be warned at the sale."""
+    """Learn which winners are likely never to confirm, so that sellers can be warned at once."""
     cutoff, site = cutoff or as_of - HOLDOUT, Site(spark, input_dir, as_of)
     orders = materialize(site.fulfilled_orders)
     features = materialize(lapses.order_features(orders, site["feedback"]))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hammerlot.functions.times import is_late
 from hammerlot.operators import auctions, bidding
 from hammerlot.operators.joins import for_keys, upsert
-from hammerlot.plans.site import DEFAULT_AS_OF, Site
+from hammerlot.plans.site import DEFAULT_AS_OF, SETTLEMENT_STORE, Site
 from hammerlot.session import materialize
 from hammerlot.sources.schemas import SCHEMAS
 from hammerlot.sources.store import Store, time_label
@@ -70,7 +70,7 @@ def settle_auctions(
     ``bid_outcomes``, ``items`` and ``auction_orders`` are published together under ``as_of``, and
     the orders are returned as read back. A rerun for the same time changes nothing.
     """
-    store, version = Store(spark, output_dir, "settlement"), time_label(as_of)
+    store, version = Store(spark, output_dir, SETTLEMENT_STORE), time_label(as_of)
     if not store.has(version):
         site = Site(spark, input_dir, as_of)
         with store.publishing(version) as draft:

@@ -10,11 +10,17 @@ from pyspark.sql import functions as F
 from hammerlot.functions.times import instant
 from hammerlot.operators import auctions, bidding, catalog, fulfillment, intake
 from hammerlot.session import apply_runtime_defaults, materialize, run_concurrently
+from hammerlot.sources.store import Store, time_label
 from hammerlot.sources.tables import read_table
 
 # The time that a job reports on unless it is given another.
 DEFAULT_AS_OF = datetime(2024, 7, 1, tzinfo=UTC)
 
+# Names the output folder of `settle_auctions`. A job whose time has been settled there reads that
+# result, so that a night's reports need not each go through the bid log again.
+SETTLED_DIR_SETTING = "spark.hammerlot.settledDir"
+SETTLEMENT_STORE = "settlement"
+
 
 class Site:
     """The tables in ``input_dir`` at the time ``as_of``.
@@ -38,13 +44,22 @@ class Site:
     def tables(self, names: Iterable[str]) -> dict[str, DataFrame]:
         """Several input tables by name, opened side by side."""
         names = list(names)
-        opened = run_concurrently(self._spark, [partial(self.__getitem__, name) for name in names])
-        return dict(zip(names, opened, strict=True))
+        unopened = [name for name in names if name not in self._tables]
+        run_concurrently(self._spark, [partial(self.__getitem__, name) for name in unopened])
+        return {name: self[name] for name in names}
 
     def once(self, table: str) -> DataFrame:
         """A log or request table without the copies that repeated delivery leaves in it."""
         return self[table].distinct()
 
+    def _settled(self, table: str) -> DataFrame | None:
+        """``table`` as settlement has published it for this time, if it has."""
+        if folder := self._spark.conf.get(SETTLED_DIR_SETTING, None):
+            store, version = Store(self._spark, folder, SETTLEMENT_STORE), time_label(self.as_of)
+            if store.has(version):
+                return store.read(table, version)
+        return None
+
     @property
     def bidding_inputs(self) -> tuple[DataFrame, DataFrame, DataFrame, datetime]:
         """What the bidding rules take: bids, listings, users and the time."""
@@ -52,16 +67,23 @@ class Site:
 
     @cached_property
     def bid_outcomes(self) -> DataFrame:
+        """Every bid with its outcome and the terms of its listing."""
+        if (settled := self._settled("bid_outcomes")) is not None:
+            return settled.join(self.items.select("item_id", *bidding.TERMS), "item_id", "left")
         return bidding.classify_bids(*self.bidding_inputs)
 
     @cached_property
     def items(self) -> DataFrame:
-        """All items. Each use settles the bid log again; see `stored_items`."""
+        """All items. Each use may settle the bid log again; see `stored_items`."""
+        if (settled := self._settled("items")) is not None:
+            return settled
         return auctions.derive_items(*self.bidding_inputs)
 
     @cached_property
     def available_items(self) -> DataFrame:
         """The open items, for which only auctions that are within their time are settled."""
+        if (settled := self._settled("items")) is not None:
+            return catalog.available_items(settled)
         bids, listings, users, as_of = self.bidding_inputs
         running = listings.where(F.col("closed_at") >= instant(as_of))
         return catalog.available_items(auctions.derive_items(bids, running, users, as_of))
@@ -69,6 +91,8 @@ class Site:
     @cached_property
     def stored_items(self) -> DataFrame:
         """`items` without their titles, computed once for jobs that use them more than once."""
+        if (settled := self._settled("items")) is not None:
+            return settled.drop("title")
         return materialize(self.items.drop("title"))
 
     @cached_property

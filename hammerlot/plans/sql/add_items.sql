@@ -2,10 +2,12 @@ WITH judged AS (
     SELECT *, CASE WHEN request_id IN (SELECT item_id FROM listings) THEN 'already_stored'
                    WHEN seller_id IS NULL OR seller_id NOT IN (SELECT user_id FROM users)
                        THEN 'unknown_seller'
-                   WHEN category_id IS NULL OR category_id NOT IN (SELECT category_id FROM categories)
+                   WHEN category_id IS NULL
+                     OR category_id NOT IN (SELECT category_id FROM categories)
                        THEN 'unknown_category'
                    WHEN NOT regexp_matches(coalesce(title, ''), '[^ \t\r\n]') THEN 'missing_field'
-                   WHEN starting_price IS NULL OR starting_price <= 0 OR buy_now_price <= starting_price
+                   WHEN starting_price IS NULL OR starting_price <= 0
+                     OR buy_now_price <= starting_price
                        THEN 'bad_price'
                    WHEN closed_at IS NULL OR closed_at <= requested_at THEN 'bad_deadline'
                    ELSE 'accepted'

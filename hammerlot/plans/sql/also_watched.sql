@@ -8,7 +8,8 @@ WITH watches AS (
     GROUP BY ALL
 )
 SELECT item_id,
-       row_number() OVER (PARTITION BY item_id ORDER BY n_common DESC, other_item_id)::INT AS position,
+       row_number() OVER (PARTITION BY item_id ORDER BY n_common DESC, other_item_id)::INT
+           AS position,
        other_item_id, n_common, n_common / (n_both - n_common) AS similarity
 FROM pairs
 WHERE n_common >= 2

@@ -1,5 +1,7 @@
 WITH legs AS (
-    SELECT seller_id, buyer_id, count(*) AS n, sum(price) AS paid FROM {{settle_auctions}} GROUP BY ALL
+    SELECT seller_id, buyer_id, count(*) AS n, sum(price) AS paid
+    FROM {{settle_auctions}}
+    GROUP BY ALL
 )
 SELECT a.seller_id AS first_id, b.seller_id AS second_id, c.seller_id AS third_id,
        a.n + b.n + c.n AS n_orders, (a.paid + b.paid + c.paid)::DECIMAL(28, 2) AS total_price,

@@ -1,5 +1,6 @@
 WITH screened AS (
-    SELECT b.bid_id, b.item_id, b.bidder_id, b.amount, b.placed_at, l.starting_price, l.buy_now_price,
+    SELECT b.bid_id, b.item_id, b.bidder_id, b.amount, b.placed_at,
+           l.starting_price, l.buy_now_price,
            CASE WHEN l.item_id IS NULL THEN 'unknown_item'
                 WHEN u.user_id IS NULL THEN 'unknown_bidder'
                 WHEN b.amount IS NULL OR b.amount <= 0 THEN 'bad_amount'

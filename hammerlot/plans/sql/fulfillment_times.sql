@@ -5,7 +5,8 @@ WITH spans AS (
     WHERE status = 'finalized'
 )
 SELECT seller_id, count(*) AS n_orders, quantile_cont(to_confirm, 0.5) AS median_confirm_hours,
-       quantile_cont(to_ship, 0.5) AS median_ship_hours, quantile_cont(to_ship, 0.9) AS p90_ship_hours,
+       quantile_cont(to_ship, 0.5) AS median_ship_hours,
+       quantile_cont(to_ship, 0.9) AS p90_ship_hours,
        count(*) FILTER (WHERE to_ship > 72) AS n_slow
 FROM spans
 GROUP BY ALL

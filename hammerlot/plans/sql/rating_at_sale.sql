@@ -8,5 +8,6 @@ WITH with_seller AS (
 )
 SELECT o.* EXCLUDE (created_at), count(rating) AS buyer_n_ratings, avg(rating) AS buyer_avg_rating
 FROM with_seller o
-LEFT JOIN feedback f ON target_id = buyer_id AND target_role = 'buyer' AND f.created_at < o.created_at
+LEFT JOIN feedback f
+    ON target_id = buyer_id AND target_role = 'buyer' AND f.created_at < o.created_at
 GROUP BY ALL

@@ -4,8 +4,8 @@ WITH linked AS (
                AS goods,
            lag(item_id) OVER same AS previous_item_id,
            starting_price - lag(starting_price) OVER same AS price_change,
-           coalesce(lag(state) OVER same = 'unsold' AND lag(l.closed_at) OVER same <= l.listed_at, false)
-               AS is_relisting
+           coalesce(lag(state) OVER same = 'unsold'
+                    AND lag(l.closed_at) OVER same <= l.listed_at, false) AS is_relisting
     FROM listings l JOIN {{close_auctions}} USING (item_id)
     WINDOW same AS (PARTITION BY l.seller_id, goods ORDER BY l.listed_at, item_id)
 ), chained AS (

@@ -14,13 +14,16 @@ WITH checked AS (
 ), judged AS (
     SELECT *, CASE WHEN fault IS NOT NULL THEN fault
                    WHEN row_number() OVER (
-                       PARTITION BY order_id, author_id, fault ORDER BY requested_at, request_id) > 1
+                       PARTITION BY order_id, author_id, fault
+                       ORDER BY requested_at, request_id) > 1
                        THEN 'duplicate'
                    ELSE 'accepted'
               END AS status
     FROM checked
 )
 SELECT request_id, order_id, author_id, rating, status,
-       CASE WHEN status = 'accepted' THEN if(author_id = buyer_id, seller_id, buyer_id) END AS target_id,
-       CASE WHEN status = 'accepted' THEN if(author_id = buyer_id, 'seller', 'buyer') END AS target_role
+       CASE WHEN status = 'accepted' THEN if(author_id = buyer_id, seller_id, buyer_id) END
+           AS target_id,
+       CASE WHEN status = 'accepted' THEN if(author_id = buyer_id, 'seller', 'buyer') END
+           AS target_role
 FROM judged

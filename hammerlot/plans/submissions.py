@@ -38,7 +38,8 @@ def _take_in(
 ) -> DataFrame:
     """Judge the unseen ``requests``, append to each table in ``additions``, return all outcomes."""
     run = store.next_run()
-    judged, n_judged = materialize_counted(judge(store.unseen(outcome_table, requests, "request_id")))
+    unseen = store.unseen(outcome_table, requests, "request_id")
+    judged, n_judged = materialize_counted(judge(unseen))
     if n_judged:
         added = {table: rows_from(judged) for table, rows_from in additions.items()}
         store.publish(run, **{outcome_table: judged}, **added)
@@ -94,7 +95,7 @@ def submit_feedback(
     output_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
-    """Take in ratings, accepting one from the buyer and one from the seller of a finalized order."""
+    """Take in ratings, accepting one each from the buyer and the seller of a finalized order."""
     store = Store(spark, output_dir, "feedback")
     return _take_in_feedback(store, Site(spark, input_dir, as_of)).drop("requested_at")
 
@@ -121,7 +122,8 @@ def refresh_ratings(
         stored = store.read("ratings")
         merged = materialize(ratings.merge_ratings(stored, feedback.read("feedback", version)))
         changes = merged.withColumnsRenamed({"n_ratings": "n_after", "avg_rating": "avg_after"})
-        store.publish(version, ratings=upsert(stored, merged, ratings.RATED), rating_changes=changes)
+        updated = upsert(stored, merged, ratings.RATED)
+        store.publish(version, ratings=updated, rating_changes=changes)
     return store.read("rating_changes")
 
 
@@ -140,7 +142,8 @@ def create_reports(spark: SparkSession, input_dir: str, output_dir: str | None =
 def audit_logins(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check a log of login attempts against the stored credentials, and keep the verdicts."""
     site, store = Site(spark, input_dir), Store(spark, output_dir, "logins")
-    run, unseen = store.next_run(), store.unseen("login_audit", site["login_attempts"], "attempt_id")
+    run = store.next_run()
+    unseen = store.unseen("login_audit", site["login_attempts"], "attempt_id")
     store.publish(run, login_audit=logins.audit_logins(unseen, site["users"]))
     return store.read_appended("login_audit")
 

@@ -14,15 +14,26 @@ from pyspark.sql import functions as F
 
 from hammerlot.sources.files import TemporaryFolder
 
-# One item, bidder or name can hold a large share of a table, so skewed joins are always split,
-# even at the price of another shuffle. Microsecond timestamps, unlike Parquet's legacy encoding,
-# carry the statistics that let a time filter skip row groups.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Jobs that loop over deliveries or iterations generate the same code again and again.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    # Recording the Python call site of every column makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 RUNTIME_DEFAULTS = {
+    # One item, bidder or name can hold a large share of a table, so skewed joins are always split,
+    # even at the price of another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
+    # Unlike Parquet's legacy encoding, this one has statistics that let a time filter skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Closed windows would otherwise stay in memory for one more micro-batch.
+    "spark.sql.streaming.maxBatchesToRetainInMemory": "1",
 }
 
 MAX_CONCURRENT_ACTIONS = 8
@@ -32,13 +43,7 @@ _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 def build_session(app_name: str = "hammerlot") -> SparkSession:
     """Start or reuse a session; master, memory and parallelism come from ``spark-submit``."""
-    spark = (
-        SparkSession.builder.appName(app_name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .getOrCreate()
-    )
+    spark = SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS).getOrCreate()
     apply_runtime_defaults(spark)
     return spark
 

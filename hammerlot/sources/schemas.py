@@ -245,9 +245,12 @@ class SchemaMismatchError(ValueError):
 
 
 def check_schema(table: str, found: StructType) -> None:
-    """Stop unless ``found`` has exactly the declared columns and types, in any order."""
+    """Stop unless ``found`` has exactly the declared columns and types, in any order.
+
+    A timestamp stored without a zone passes, and is read as UTC.
+    """
     declared = {field.name: field.dataType.simpleString() for field in SCHEMAS[table]}
-    actual = {field.name: field.dataType.simpleString() for field in found}
+    actual = {field.name: field.dataType.simpleString().removesuffix("_ntz") for field in found}
     problems = [
         f"{name} is {actual.get(name, 'absent')} but should be {declared.get(name, 'absent')}"
         for name in declared | actual

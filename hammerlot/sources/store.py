@@ -57,9 +57,10 @@ def new_draft_name() -> str:
 class Draft:
     """A version that is being written and that no reader can see yet."""
 
-    def __init__(self, spark: SparkSession, root: Folder):
+    def __init__(self, spark: SparkSession, root: Folder, version: str):
         self._spark = spark
         self._root = root
+        self.version = version
         self.name = new_draft_name()
         self.path = f"{root.path}/{self.name}"
 
@@ -128,7 +129,7 @@ class Store:
 
         Of two runs that publish the same label, the second fails and changes nothing.
         """
-        draft = Draft(self.spark, self.root)
+        draft = Draft(self.spark, self.root, version)
         yield draft
         self.root.rename(draft.name, f"version={version}")
 
@@ -166,10 +167,9 @@ class Store:
         newest = F.max_by(F.struct(*SCHEMAS[table].names), "version").alias("newest")
         return self.read_history(table).groupBy(*key).agg(newest).select("newest.*")
 
-    def read_note(self) -> dict:
-        """What the latest version noted with `Draft.write_note`; empty before the first."""
-        version = self.latest_version()
-        return json.loads(self.root.read_text(f"version={version}/{_NOTE_FILE}")) if version else {}
+    def read_note(self, version: str) -> dict:
+        """What a version noted with `Draft.write_note`."""
+        return json.loads(self.root.read_text(f"version={version}/{_NOTE_FILE}"))
 
     def unseen(self, table: str, rows: DataFrame, key: str) -> DataFrame:
         """One row for each ``key`` in ``rows`` that the appended ``table`` does not hold yet.

@@ -20,6 +20,6 @@ def read_table(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
 
 
 def empty_table(spark: SparkSession, table: str) -> DataFrame:
-    """No rows, with the declared schema of ``table``; joins and unions with it are optimized away."""
+    """No rows, with the declared schema of ``table``. Joins with it are optimized away."""
     columns = (f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in SCHEMAS[table])
     return spark.sql(f"SELECT {', '.join(columns)} LIMIT 0")

@@ -69,7 +69,7 @@ def read_upload(spark: SparkSession, path: str, table: str) -> DataFrame:
         columnNameOfCorruptRecord="_misshapen",
     ).csv(path, schema=", ".join(f"{name} string" for name in [*schema.names, "_misshapen"]))
     parsed = records.select(
-        F.struct(*schema.names).alias("raw"), "_misshapen", *named(source_file="_metadata.file_path")
+        "_misshapen", *named(raw=F.struct(*schema.names), source_file="_metadata.file_path")
     ).withColumns({field.name: _typed(field) for field in schema})
 
     faults = [f"WHEN _misshapen IS NOT NULL THEN array('{WHOLE_RECORD}', _misshapen)"] + [

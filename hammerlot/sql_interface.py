@@ -41,7 +41,7 @@ FUNCTIONS = [
 
 
 def register_site(spark: SparkSession, tables: Mapping[str, DataFrame]) -> None:
-    """Register the views and functions over `REQUIRED_TABLES`, themselves named ``site_<table>``."""
+    """Register the views and functions over `REQUIRED_TABLES`, and those as ``site_<table>``."""
     users, categories, items, wishlist, orders, feedback = (tables[t] for t in REQUIRED_TABLES)
     all_users, all_names = users.select("user_id"), categories.select("category_name")
     views = {f"site_{table}": tables[table] for table in REQUIRED_TABLES} | {

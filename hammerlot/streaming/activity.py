@@ -86,7 +86,7 @@ def bidder_sessions_writer(
     """
 
     def step(batch: MicroBatch, draft: Draft) -> None:
-        due, waiting, _ = batch.release("bids", store.read("waiting_bids"))
+        due, waiting, _ = batch.release("bids", batch.carried("waiting_bids"))
         new = (
             due.where("bidder_id IS NOT NULL")
             .distinct()
@@ -97,7 +97,7 @@ def bidder_sessions_writer(
             )
         )
         pieces = materialize(
-            _join_into_sessions(store.read("open_session_items").unionByName(new), gap)
+            _join_into_sessions(batch.carried("open_session_items").unionByName(new), gap)
         )
         is_over = F.col("ended_at") <= instant(batch.horizon - gap)
         draft.write_all(

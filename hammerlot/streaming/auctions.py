@@ -69,12 +69,12 @@ def _ending_events(items: DataFrame) -> DataFrame:
 def auctions_writer(
     listings: DataFrame, bids: DataFrame, users: DataFrame, store: Store
 ) -> DataStreamWriter:
-    """Append every lead change and ending to ``auction_events``, and sales to ``auction_orders``."""
+    """Append lead changes and endings to ``auction_events``, and sales to ``auction_orders``."""
 
     def step(batch: MicroBatch, draft: Draft) -> None:
         now = batch.horizon
-        due, waiting, late = batch.release("bids", store.read("waiting_bids"))
-        running = batch.admit("listings", store.read("running_auctions"))
+        due, waiting, late = batch.release("bids", batch.carried("waiting_bids"))
+        running = batch.admit("listings", batch.carried("running_auctions"))
         running = materialize(running.fillna({"n_leads": 0}))
         leads, n_leads = materialize_counted(_new_leads(running, due, users, now))
         items = materialize(_advance(running, leads, now))

@@ -28,8 +28,8 @@ def fulfillment_writer(orders: DataFrame, events: DataFrame, store: Store) -> Da
     """
 
     def step(batch: MicroBatch, draft: Draft) -> None:
-        due, waiting, late = batch.release("order_events", store.read("waiting_events"))
-        unfinished = batch.admit("auction_orders", store.read("unfinished_orders"))
+        due, waiting, late = batch.release("order_events", batch.carried("waiting_events"))
+        unfinished = batch.admit("auction_orders", batch.carried("unfinished_orders"))
         before = materialize(unfinished.withColumn("had_shipment", F.isnotnull("confirmed_at")))
         after = materialize(fulfill_orders(before, due, batch.horizon))
         draft.write_all(

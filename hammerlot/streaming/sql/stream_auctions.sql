@@ -1,5 +1,6 @@
 WITH bids AS {{on_time_bids}}, happenings AS (
-    SELECT item_id, 'lead' AS kind, bidder_id AS user_id, amount AS price, placed_at AS event_at, bid_id
+    SELECT item_id, 'lead' AS kind, bidder_id AS user_id, amount AS price,
+           placed_at AS event_at, bid_id
     FROM {{classify_bids}}
     WHERE outcome = 'lead'
     UNION ALL

@@ -53,14 +53,17 @@ class AwkwardSite:
 
     def listing(self, item):
         if item == HOT_ITEM:
-            return item, 25, 1, "Hot", 1, None, DEFAULT_AS_OF - 999 * HOUR, DEFAULT_AS_OF - 200 * HOUR
+            opens = DEFAULT_AS_OF - 999 * HOUR
+            return item, 25, 1, "Hot", 1, None, opens, opens + 799 * HOUR
         opens = self.midnight()
         closes = self.nudged(opens + self.pick([*LONG_SPANS, 168 * HOUR, 720 * HOUR, -HOUR]))
         prices = self.pick([0, 2, 5, 5, 30]), self.pick([None, None, None, 2, 11, 12])
-        return item, self.user(), self.pick([1, 1, 2, 3, 10, 99]), self.pick(TITLES), *prices, opens, closes
+        seller, category = self.user(), self.pick([1, 1, 2, 3, 10, 99])
+        return item, seller, category, self.pick(TITLES), *prices, opens, closes
 
     def bid(self, bid_id):
-        item, *_, opens, closes = self.pick([self.listings[1], *self.random.sample(self.listings, 2)])
+        hot = self.listings[ITEM_IDS.index(HOT_ITEM)]
+        item, *_, opens, closes = self.pick([hot, *self.random.sample(self.listings, 2)])
         span = self.pick(SPANS + LONG_SPANS[:2])
         placed = self.nudged(self.pick([opens + span, closes - span]))
         amount = self.random.randint(-1, 12)
@@ -80,10 +83,12 @@ class AwkwardSite:
         parties = self.random.sample([seller, self.user()], 2)
         role = self.pick(["seller", "buyer"] * 4 + ["Seller", ""])
         rating = self.pick([5, 5, 5, 5, 4, 3, 2, 1, 0, 7])
-        return feedback_id, item, *parties, role, rating, self.nudged(closes + self.pick(LONG_SPANS))
+        created = self.nudged(closes + self.pick(LONG_SPANS))
+        return feedback_id, item, *parties, role, rating, created
 
     def login_attempt(self, attempt_id):
-        _, name, digest, _ = self.pick([self.users[2], self.pick(self.users), (0, "nobody", "x", 0)])
+        hot, stranger = self.users[USER_IDS.index(HOT_USER)], (None, "nobody", "x", None)
+        _, name, digest, _ = self.pick([hot, self.pick(self.users), stranger])
         typed = map(self.sometimes_null, (name, self.pick([digest, *DIGESTS])))
         start = DEFAULT_AS_OF - self.pick([168, 336, 720]) * HOUR
         return attempt_id, *typed, self.nudged(start + self.pick([1, -1]) * self.pick(SPANS))

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from hammerlot.plans.site import Site
+from hammerlot.session import STARTUP_SETTINGS
 from tests import small_site
 from tests.awkward_site import AwkwardSite
 from tests.support import write_site
@@ -14,14 +15,12 @@ from tests.support import write_site
 def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=STARTUP_SETTINGS)
         .config("spark.driver.memory", "6g")
-        .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

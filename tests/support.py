@@ -97,3 +97,8 @@ def assert_matches_sql(result: pa.Table, input_dir: str, sql: str) -> None:
 def published_files(folder: Path) -> dict[Path, int]:
     """Every data file of every published version, with the time it was last written."""
     return {path: path.stat().st_mtime_ns for path in folder.glob("*/version=*/**/*.parquet")}
+
+
+def selected_cases(request: pytest.FixtureRequest) -> list[dict]:
+    """The parameters of the tests in the requesting module that are going to run."""
+    return [test.callspec.params for test in request.session.items if test.module is request.module]

@@ -88,7 +88,8 @@ def test_set_based_rules_equal_judging_bids_one_by_one(slicing_spark, seed, copi
 
 def test_late_bids_can_win_a_tie_or_lower_the_highest_bid(spark, site):
     late = [(90, 2, 3, 15, day(9), day(15)), (91, 5, 3, 55, day(2) - TICK, day(15))]
-    items = auctions.advance_auctions(site.items, frame(spark, "bids", late), site["users"], day(20))
+    late_bids = frame(spark, "bids", late)
+    items = auctions.advance_auctions(site.items, late_bids, site["users"], day(20))
     changes = auctions.item_changes(site.items, items)
     assert rows_of(changes, "item_id", "max_bid", "leader_id") == [(2, 15, 3), (5, 55, 3)]
 
@@ -103,12 +104,13 @@ def test_expiry_runs_keep_the_stored_tables_equal_to_a_full_settlement(
         assert rows_of(expiry.stored_items(spark, tmp_path), *columns) == rows_of(settled, *columns)
 
     assert list(expired.values()) == [[], [], [], [(2,), (3,), (6,)], [(4,)]]
-    assert rows_of(expiry.stored_orders(spark, tmp_path)) == rows_of(auctions.create_orders(settled))
+    orders = expiry.stored_orders(spark, tmp_path)
+    assert rows_of(orders) == rows_of(auctions.create_orders(settled))
     with pytest.raises(ValueError, match="Cannot add"):
         expiry.run_expiry(spark, small_dir, tmp_path, day(5))
 
 
-def test_expiry_takes_in_a_bid_that_arrived_after_the_run_it_belonged_to(spark, small_dir, tmp_path):
+def test_expiry_takes_in_a_bid_that_arrived_after_its_own_run(spark, small_dir, tmp_path):
     delayed = (90, 6, 2, 11, day(4), day(4) + timedelta(days=3))
     later_dir = write_site(tmp_path / "in", **small_site.TABLES | {"bids": [delayed]})
     expiry.run_expiry(spark, small_dir, tmp_path, day(5))

@@ -13,7 +13,8 @@ def test_a_job_takes_its_arguments_as_options(spark, small_dir, tmp_path):
 
     assert rows_of(spark.read.parquet(result), "order_id", "price") == [(5, 50)]
     published = tmp_path / "settlement" / "version=2024-01-02T000000.000000Z"
-    assert {table.name for table in published.iterdir()} == {"bid_outcomes", "items", "auction_orders"}
+    tables = {table.name for table in published.iterdir()}
+    assert tables == {"bid_outcomes", "items", "auction_orders"}
 
 
 def test_help_lists_the_jobs(capsys):

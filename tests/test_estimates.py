@@ -13,7 +13,8 @@ from tests.support import query, rows_of
 
 @pytest.fixture(params=["large", "awkward", "empty"])
 def input_dir(request, data_dir, awkward_dir, empty_dir):
-    return {"large": str(data_dir / "sf0.1"), "awkward": awkward_dir, "empty": empty_dir}[request.param]
+    folders = {"large": str(data_dir / "sf0.1"), "awkward": awkward_dir, "empty": empty_dir}
+    return folders[request.param]
 
 
 def exact(input_dir, sql):
@@ -54,8 +55,8 @@ def test_bid_quantiles(spark, input_dir):
         amounts = offers[category]
         assert (n, lowest, highest) == (len(amounts), amounts[0], amounts[-1])
         for share, estimate in zip((0.1, 0.5, 0.9, 0.99), quantiles, strict=True):
-            near = (a for rank, a in enumerate(amounts, 1) if abs(rank - share * n) <= 0.005 * n + 1)
-            assert estimate in near
+            ranks = (rank for rank, amount in enumerate(amounts, start=1) if amount == estimate)
+            assert min(abs(rank - share * n) for rank in ranks) <= 0.005 * n + 1
 
 
 def test_heavy_hitters(spark, input_dir):
@@ -80,7 +81,8 @@ def test_heavy_hitters_among_far_more_ids_than_the_sketch_can_hold(spark):
 def test_audience_overlap(spark, input_dir):
     audiences = exact(
         input_dir,
-        "SELECT category_id, list(user_id) FROM wishlist JOIN listings USING (item_id) GROUP BY ALL",
+        "SELECT category_id, list(user_id) FROM wishlist"
+        " JOIN listings USING (item_id) GROUP BY ALL",
     )
     expected = []
     for first, second in combinations(sorted(audiences), 2):

@@ -95,8 +95,8 @@ def test_reports(spark, site):
 def test_logins_match_exactly_and_null_matches_nothing(spark):
     users = frame(spark, "users", [*small_site.USERS, (0, "bo", "digest-2", day(9))])
     tries = [("bo", "digest-2"), ("Bo", "digest-2"), ("bo", "digest-1"), ("cy", None), (None, None)]
-    attempts = frame(spark, "login_attempts", [(i, *typed, day(2)) for i, typed in enumerate(tries)])
-    audit = logins.audit_logins(attempts, users)
+    attempts = [(attempt_id, *typed, day(2)) for attempt_id, typed in enumerate(tries)]
+    audit = logins.audit_logins(frame(spark, "login_attempts", attempts), users)
 
     assert "credential_digest" not in audit.columns
     assert rows_of(audit, "attempt_id", "message", "user_id") == [
@@ -108,8 +108,8 @@ def test_logins_match_exactly_and_null_matches_nothing(spark):
 def test_a_later_delivery_is_judged_against_the_accounts_created_since(spark, tmp_path):
     first = [(10, "dee", "d", day(2))]
     second = [*first, (11, "dee", "d", day(1)), (12, "eve", "d", day(3))]
-    for number, requests in enumerate([first, second]):
-        folder = write_site(tmp_path / f"in{number}", users=small_site.USERS, user_requests=requests)
+    for name, requests in [("first", first), ("second", second)]:
+        folder = write_site(tmp_path / name, users=small_site.USERS, user_requests=requests)
         outcomes = submissions.create_users(spark, folder, tmp_path)
 
     store = Store(spark, tmp_path, "accounts")

@@ -24,7 +24,8 @@ def test_wishlists_of_chosen_users(site, keys):
 
 def test_category_names_match_exactly(site, keys):
     def found(*names):
-        return rows_of(catalog.items_by_category(site.items, site["categories"], keys(*names)), "title")
+        items = catalog.items_by_category(site.items, site["categories"], keys(*names))
+        return rows_of(items, "title")
 
     assert found("Books", "Books") == [("Diary",)]
     assert found("books", "Books ", "Toys") == []

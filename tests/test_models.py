@@ -46,7 +46,8 @@ def test_sales_are_ranked_well_and_the_saved_model_is_reused(spark, sample_dir,
 
 def test_bids_after_the_cutoff_do_not_move_a_predicted_price(spark, awkward_dir, tmp_path):
     tables, cutoff = AwkwardSite(seed=1).tables(), DEFAULT_AS_OF - predictions.HOLDOUT
-    early_dir = write_site(tmp_path, **tables | {"bids": [b for b in tables["bids"] if b[4] < cutoff]})
+    tables["bids"] = [bid for bid in tables["bids"] if bid[4] < cutoff]
+    early_dir = write_site(tmp_path, **tables)
     with_all, with_early = (
         dict(rows_of(predictions.predict_final_price(spark, folder), "item_id", "predicted_price"))
         for folder in (awkward_dir, early_dir)
@@ -65,7 +66,8 @@ def test_an_order_enters_the_record_only_once_its_fate_is_known(spark):
         times = [(day(1), first_confirmed_at), (day(4), day(4)), (day(9), day(9))]
         rows = [(i, i, 2, 1, 5, sold, "any", kept, None) for i, (sold, kept) in enumerate(times)]
         orders, feedback = frame(spark, "auction_orders", rows), frame(spark, "feedback", [])
-        return dict(rows_of(lapses.order_features(orders, feedback), "order_id", "buyer_lapse_odds"))
+        features = lapses.order_features(orders, feedback)
+        return dict(rows_of(features, "order_id", "buyer_lapse_odds"))
 
     kept, lapsed = odds_by_order(day(4)), odds_by_order(None)
     assert (kept[0], kept[1]) == (lapsed[0], lapsed[1])
@@ -84,7 +86,8 @@ def test_a_suggestion_depends_on_the_words_of_the_title_alone(spark, tmp_path):
     titles = ["old kite", "  OLD   Kite ", "?!", "zzz", " \n", None]
     requests = [(i, 1, i, title, 1, None, day(2), day(1)) for i, title in enumerate(titles)]
     input_dir = write_site(tmp_path, **small_site.TABLES, item_requests=requests * 2)
-    plain, shouted, *unknown = (row[2:] for row in rows_of(predictions.suggest_category(spark, input_dir)))
+    suggestions = rows_of(predictions.suggest_category(spark, input_dir))
+    plain, shouted, *unknown = (row[2:] for row in suggestions)
 
     assert plain == shouted and plain[0] == 2
     assert len(unknown) == 2
@@ -112,7 +115,8 @@ def test_recommendations_equal_scoring_every_user_against_every_item(slicing_spa
     items = {item: (rng.randint(1, 4), rng.randint(1, 9)) for item in range(100)}
     history = {(user, item) for user in range(1, 30) for item in rng.sample(range(100), 3 * user)}
     columns = "item_id category_id seller_id"
-    bids = plain_frame(slicing_spark, f"bidder_id {columns}", [(u, i, *items[i]) for u, i in history])
+    bid_rows = [(user, item, *items[item]) for user, item in history]
+    bids = plain_frame(slicing_spark, f"bidder_id {columns}", bid_rows)
     open_items = plain_frame(slicing_spark, columns, [(i, *items[i]) for i in range(n_open)])
 
     def shelves(item):
@@ -159,10 +163,10 @@ def test_topics_follow_the_complaint_and_not_the_greeting(spark):
         ["screen came cracked", "photos were misleading", "obviously a fake"],
         ["sends rude messages", "threatened my family", "keeps insulting people"],
     ]
-    reports = [
-        (i, 1, ", ".join([rng.choice(greetings), *rng.sample(complaints[i % 3], rng.randint(1, 3))]))
-        for i in range(300)
-    ]
+    reports = []
+    for i in range(300):
+        clauses = [rng.choice(greetings), *rng.sample(complaints[i % 3], rng.randint(1, 3))]
+        reports.append((i, 1, ", ".join(clauses)))
     table = plain_frame(spark, "report_id reported_user_id reason", [*reports, (-1, None, "???")])
     unsorted, *routes = rows_of(topics.route_reports(table, k=3), "report_id", "topic_id")
 
@@ -172,7 +176,9 @@ def test_topics_follow_the_complaint_and_not_the_greeting(spark):
 
 def test_an_odd_combination_outranks_a_consistent_extreme(spark, site):
     inputs = site.tables(["users", "bids", "listings", "feedback"])
-    activity = anomalies.account_activity(**inputs, attempts=site["login_attempts"], reports=site.reports)
+    activity = anomalies.account_activity(
+        **inputs, attempts=site["login_attempts"], reports=site.reports
+    )
     sizes = {
         "user_id": "id",
         "n_listings": "if(id = 0, 20, id)",

@@ -11,10 +11,12 @@ from tests.support import TICK, day, plain_frame, rows_of
 def random_rows(n):
     """Rows of key, place and value, most of them under the keys 1 and null."""
     rng = random.Random(0)
-    return [
-        (rng.choice([1, 1, None, rng.randint(2, 40)]), place, rng.choice([None, rng.randint(-9, 999)]))
-        for place in rng.sample(range(-n, n), n)
-    ]
+
+    def row(place):
+        key = rng.choice([1, 1, None, rng.randint(2, 40)])
+        return key, place, rng.choice([None, rng.randint(-9, 999)])
+
+    return [row(place) for place in rng.sample(range(-n, n), n)]
 
 
 def folded(values):
@@ -28,7 +30,8 @@ def folded(values):
 def test_scans_across_slices_equal_a_plain_loop(slicing_spark, backwards, shuffle_partitions):
     rows = random_rows(600)
     slicing_spark.conf.set("spark.sql.shuffle.partitions", shuffle_partitions)
-    slicing = ordered.Slicing(plain_frame(slicing_spark, "key place value", rows), ["key"], ["place"])
+    table = plain_frame(slicing_spark, "key place value", rows)
+    slicing = ordered.Slicing(table, ["key"], ["place"])
     slicing_spark.conf.set("spark.sql.shuffle.partitions", 2)
     scanned = slicing.scan(
         slicing.rows,
@@ -75,7 +78,7 @@ def test_rank_spans_place_every_copy_of_a_value(slicing_spark):
 
 @pytest.mark.parametrize("span", [None, timedelta(days=3)])
 def test_time_joins_equal_comparing_every_probe_with_every_fact(slicing_spark, span):
-    timed = [(key, day(place % 20) + place % 3 * TICK, value) for key, place, value in random_rows(400)]
+    timed = [(key, day(n % 20) + n % 3 * TICK, value) for key, n, value in random_rows(400)]
     facts, probes = timed[:300], [(key, at, i) for i, (key, at, _) in enumerate(timed[250:])]
     tables = (
         plain_frame(slicing_spark, "key at probe_id", probes),

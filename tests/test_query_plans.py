@@ -5,11 +5,14 @@ import re
 import pytest
 
 from hammerlot.operators.joins import lookup
-from hammerlot.plans import settlement, shoppers
+from hammerlot.plain_sql import plain_sql
+from hammerlot.plans import lookups, settlement, shoppers
 from hammerlot.plans.deliveries import append_bids
+from hammerlot.plans.site import SETTLED_DIR_SETTING
 from hammerlot.session import apply_runtime_defaults
 from hammerlot.sources.store import Store
-from tests.support import day, frame
+from tests.awkward_site import AwkwardSite
+from tests.support import assert_matches_sql, day, frame, write_site
 
 
 @pytest.fixture
@@ -22,6 +25,15 @@ def large(spark):
     return session
 
 
+@pytest.fixture(scope="module")
+def settled_site(spark, awkward_dir, tmp_path_factory):
+    """An input folder, the same without its bids, and the folder in which it has been settled."""
+    folder = tmp_path_factory.mktemp("settled")
+    settlement.settle_auctions(spark, awkward_dir, folder)
+    without_bids = write_site(folder / "in", **AwkwardSite(seed=1).tables() | {"bids": []})
+    return awkward_dir, without_bids, str(folder)
+
+
 @pytest.fixture
 def plan_of(capsys):
     def explain(rows):
@@ -32,7 +44,7 @@ def plan_of(capsys):
 
 
 @pytest.mark.parametrize("job", [settlement.classify_bids, settlement.highest_bids])
-def test_settlement_reads_no_more_than_it_needs_and_stays_in_the_jvm(large, plan_of, small_dir, job):
+def test_settlement_reads_only_what_it_needs_and_stays_in_the_jvm(large, plan_of, small_dir, job):
     plan = plan_of(job(large, small_dir))
     assert plan.count("bids.parquet") == 1
     assert "LessThanOrEqual(placed_at" in plan
@@ -53,7 +65,8 @@ def test_a_top_list_is_cut_before_the_shuffle(large, plan_of, small_dir):
 def test_a_lookup_in_an_aggregate_splits_the_hot_key(large, plan_of):
     large.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     large.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
-    rows = large.range(0, 90_000, 1, 8).selectExpr("if(id % 2 = 0, 0, id) AS key", "hash(id) AS value")
+    ids = large.range(90_000, numPartitions=8)
+    rows = ids.selectExpr("if(id % 2 = 0, 0, id) AS key", "hash(id) AS value")
     totals = large.range(90_000).selectExpr("id DIV 2 AS key").groupBy("key").count()
     per_key = lookup(rows, totals, "key").groupBy("key").sum("value", "count")
     per_key.collect()
@@ -68,6 +81,15 @@ def test_a_delivery_is_compared_only_with_the_days_it_touches(large, plan_of, tm
     assert re.search(r"PartitionFilters: \[[^]]*placed_date#\d+ = 2024-01-03", plan)
 
 
+@pytest.mark.parametrize(
+    "job", [shoppers.item_price_history, shoppers.feedback_due, lookups.available_items]
+)
+def test_reports_can_read_a_published_settlement_instead_of_the_bids(large, settled_site, job):
+    input_dir, without_bids, settled_dir = settled_site
+    large.conf.set(SETTLED_DIR_SETTING, settled_dir)
+    assert_matches_sql(job(large, without_bids).toArrow(), input_dir, plain_sql(job.__name__))
+
+
 def test_settings_that_the_caller_chose_are_kept(spark):
     session, setting = spark.newSession(), "spark.sql.adaptive.advisoryPartitionSizeInBytes"
     session.conf.set(setting, "256m")

@@ -1,12 +1,13 @@
 import random
 
 from hammerlot.plans.submissions import load_uploads
+from hammerlot.sources.schemas import SCHEMAS
 from hammerlot.sources.store import Store
 from hammerlot.sources.uploads import WHOLE_RECORD, read_upload, write_upload
 from tests.support import HOUR, TICK, day, frame, rows_of
 
-HEADER = "request_id,seller_id,category_id,title,starting_price,buy_now_price,closed_at,requested_at"
-PIECES = ['"', '""', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "\0", "﻿", "é😀", "null", "a"]
+HEADER = ",".join(SCHEMAS["item_requests"].names)
+PIECES = [*'",\\\n\r \t#\0\ufeffa', '""', "\r\n", "é😀", "null"]
 
 
 def test_awkward_text_survives_a_trip_through_csv(spark, tmp_path):
