@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hammerlot.functions.rules import named
-from hammerlot.operators.joins import lookup
+from hammerlot.operators.joins import lookup, spread
 from hammerlot.operators.ordered import counted, scan, top_per_key
 from hammerlot.session import materialize
 
@@ -25,6 +25,8 @@ DISCOUNT = 0.75
 # The chance that a bid has nothing to do with its bidder's history.
 EXPLORATION = 0.1
 
+PLACES_PER_BLOCK = 1000
+
 _SHELF = ["shelf_kind", "shelf_id"]
 
 
@@ -52,6 +54,13 @@ def tastes(history: DataFrame) -> DataFrame:
     return lookup(visits, totals, "user_id").select("user_id", *_SHELF, *named(affinity=affinity))
 
 
+def _each_place(wanted: DataFrame) -> DataFrame:
+    """One row per ``place`` below ``depth``, in blocks, since a huge seller must look very deep."""
+    blocks = wanted.selectExpr("*", f"explode(sequence(0L, depth - 1, {PLACES_PER_BLOCK})) AS top")
+    places = f"explode(sequence(top, least(top + {PLACES_PER_BLOCK}, depth) - 1)) AS place"
+    return spread(blocks).selectExpr("*", places)
+
+
 def recommend_items(bids: DataFrame, open_items: DataFrame, k: int = RECOMMENDATIONS) -> DataFrame:
     """The ``k`` best open items for each bidder, other than their own and those they have bid on.
 
@@ -71,14 +80,14 @@ def recommend_items(bids: DataFrame, open_items: DataFrame, k: int = RECOMMENDAT
         _on_shelves(barred, "user_id").groupBy("user_id", *_SHELF).agg(*named(n_barred="count(*)"))
     )
 
-    depth = f"least({k} + coalesce(n_barred, 0), n_stocked)"
     wanted = (
         lookup(tastes(history), stock, _SHELF)
         .join(skips, ["user_id", *_SHELF], "left")
-        .withColumn("place", F.expr(f"explode(sequence(0L, {depth} - 1))"))
+        .withColumn("depth", F.expr(f"least({k} + coalesce(n_barred, 0), n_stocked)"))
     )
     scores = (
-        wanted.join(shelves, [*_SHELF, "place"])
+        _each_place(wanted)
+        .join(shelves, [*_SHELF, "place"])
         .groupBy("user_id", "item_id")
         .agg(*named(score="max(affinity * appeal / shelf_appeal)"))
         .join(barred, ["user_id", "item_id"], "left_anti")

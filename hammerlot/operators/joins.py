@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hammerlot.session import materialize
+from hammerlot.session import materialize, shuffle_partitions
 
 
 def lookup(
@@ -63,4 +63,4 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
 
 def spread(rows: DataFrame) -> DataFrame:
     """Deal out rows that are about to multiply, which Spark would give few tasks for their size."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(shuffle_partitions(rows.sparkSession))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from hammerlot.functions.rules import named
 from hammerlot.functions.times import period_number, shifted
 from hammerlot.operators.joins import stack
-from hammerlot.session import materialize_counted, materialize_measured
+from hammerlot.session import materialize_counted, materialize_measured, shuffle_partitions
 
 # A key with fewer rows than this is not worth cutting. The session setting overrides it.
 MIN_SLICE_ROWS = 50_000
@@ -127,10 +127,9 @@ class Slicing:
 
     @staticmethod
     def _rows_per_slice(table: DataFrame, n_rows: int) -> int:
-        settings = table.sparkSession.conf
-        n_partitions = int(settings.get("spark.sql.shuffle.partitions"))
-        n_slices = min(SLICES_PER_PARTITION * n_partitions, MAX_SLICES)
-        smallest = int(settings.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
+        spark = table.sparkSession
+        n_slices = min(SLICES_PER_PARTITION * shuffle_partitions(spark), MAX_SLICES)
+        smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
         return max(smallest, math.ceil(n_rows / n_slices))
 
     def _sample_cuts(self, table: DataFrame, slice_rows: int) -> DataFrame:

@@ -36,6 +36,8 @@ RUNTIME_DEFAULTS = {
     "spark.sql.streaming.maxBatchesToRetainInMemory": "1",
 }
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+MIN_CLUSTER_PARTITIONS = 200
 MAX_CONCURRENT_ACTIONS = 8
 
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
@@ -48,13 +50,24 @@ def build_session(app_name: str = "hammerlot") -> SparkSession:
     return spark
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def apply_runtime_defaults(spark: SparkSession) -> None:
     """Set the options the jobs are designed for, except those the caller has chosen already."""
-    for key, value in RUNTIME_DEFAULTS.items():
+    cores = spark.sparkContext.defaultParallelism
+    n_partitions = cores if _is_local(spark) else max(MIN_CLUSTER_PARTITIONS, 3 * cores)
+    for key, value in (RUNTIME_DEFAULTS | {SHUFFLE_PARTITIONS: n_partitions}).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks share the work after a shuffle."""
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -63,7 +76,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        if not configured and not context.master.startswith("local"):
+        if not configured and not _is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="hammerlot-"))
     return (configured or context.getCheckpointDir()).rstrip("/")

@@ -9,17 +9,13 @@ class Folder:
     """A folder on a Hadoop-compatible file system. Method arguments are paths inside it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = str(path).rstrip("/")
-        self._gateway = spark.sparkContext._gateway
-        self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
-        self._path_class = self._java_class("org.apache.hadoop.fs.Path")
-        self._file_system = self._path_class(self.path).getFileSystem(self._configuration)
-
-    def _java_class(self, name: str):
-        return getattr(self._gateway.jvm, name)
+        self.path = path.rstrip("/")
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        configuration = spark._jsparkSession.sessionState().newHadoopConf()
+        self._file_system = self._hadoop_path(self.path).getFileSystem(configuration)
 
     def _resolve(self, name: str):
-        return self._path_class(f"{self.path}/{name}")
+        return self._hadoop_path(f"{self.path}/{name}")
 
     def exists(self, name: str) -> bool:
         return self._file_system.exists(self._resolve(name))
@@ -30,15 +26,14 @@ class Folder:
         return sorted(match.getPath().toString() for match in matches)
 
     def rename(self, source: str, target: str) -> None:
-        """Rename in one step; fails rather than replace or enter an existing ``target``."""
-        context = self._java_class("org.apache.hadoop.fs.FileContext").getFileContext(
-            self._file_system.getUri(), self._configuration
-        )
-        no_options = self._gateway.new_array(
-            self._java_class("org.apache.hadoop.fs.Options$Rename"), 0
-        )
+        """Rename a folder in one step, and fail if ``target`` is taken."""
         self._file_system.mkdirs(self._resolve(target).getParent())
-        context.rename(self._resolve(source), self._resolve(target), no_options)
+        if self.exists(target):
+            raise FileExistsError(f"{self.path}/{target} already exists.")
+        renamed = self._file_system.rename(self._resolve(source), self._resolve(target))
+        # If a rival has just taken the target, Hadoop moves the source into it and reports success.
+        if not renamed or self.exists(f"{target}/{source.rpartition('/')[2]}"):
+            raise OSError(f"Could not rename {self.path}/{source} to {target}.")
 
     def write_text(self, name: str, text: str) -> None:
         """Create a small text file; fails rather than replace an existing one."""
@@ -64,7 +59,7 @@ class TemporaryFolder(Folder):
 
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, f"{parent}/temporary-{uuid.uuid4().hex}")
-        self._created = self._path_class(self.path)
+        self._created = self._hadoop_path(self.path)
         self._file_system.mkdirs(self._created)
         self._file_system.deleteOnExit(self._created)
 

@@ -147,7 +147,10 @@ class Store:
 
     def read_appended(self, table: str) -> DataFrame:
         """The rows that all versions together have added to ``table``."""
-        paths = self.root.find(f"version=*/{table}")
+        return self._read_matching(table, f"version=*/{table}")
+
+    def _read_matching(self, table: str, pattern: str) -> DataFrame:
+        paths = self.root.find(pattern)
         if not paths:
             return empty_table(self.spark, table)
         # Lets the day folders of a divided table lie under more than one version.
@@ -177,10 +180,11 @@ class Store:
         Copies of a row fall on the same day, so a table that is divided by day is searched only
         on the days that ``rows`` touch.
         """
-        stored = self.read_appended(table)
-        if (column := PARTITION_COLUMNS.get(table)) and self.latest_version():
-            days = rows.agg(F.collect_set(column)).first()[0]
-            stored = stored.where(F.col(column).isin(days))
+        if column := PARTITION_COLUMNS.get(table):
+            days = ",".join(map(str, rows.agg(F.collect_set(column)).first()[0]))
+            stored = self._read_matching(table, f"version=*/{table}/{column}={{{days}}}")
+        else:
+            stored = self.read_appended(table)
         return rows.dropDuplicates([key]).join(stored, key, "left_anti")
 
     def append_new(self, version: str, table: str, rows: DataFrame, key: str) -> None:

@@ -73,12 +73,12 @@ def test_a_lookup_in_an_aggregate_splits_the_hot_key(large, plan_of):
     assert "skew=true" in plan_of(per_key)
 
 
-def test_a_delivery_is_compared_only_with_the_days_it_touches(large, plan_of, tmp_path):
+def test_a_delivery_is_compared_only_with_the_days_it_touches(large, tmp_path):
     bids = frame(large, "bids", [(n, 1, 2, 5, day(n), day(n)) for n in range(1, 6)])
     append_bids(large, [bids], tmp_path)
     delivery = bids.where("bid_id = 3").selectExpr("*", "date(placed_at) AS placed_date")
-    plan = plan_of(Store(large, tmp_path, "bids").unseen("bid_log", delivery, "bid_id"))
-    assert re.search(r"PartitionFilters: \[[^]]*placed_date#\d+ = 2024-01-03", plan)
+    [searched] = Store(large, tmp_path, "bids").unseen("bid_log", delivery, "bid_id").inputFiles()
+    assert "placed_date=2024-01-03" in searched
 
 
 @pytest.mark.parametrize(

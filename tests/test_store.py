@@ -5,14 +5,13 @@ from types import SimpleNamespace
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from py4j.protocol import Py4JJavaError
 
 from hammerlot.plans.deliveries import append_bids
 from hammerlot.session import materialize, shared_folder, short_lived_tables
 from hammerlot.sources.schemas import SchemaMismatchError
 from hammerlot.sources.store import Store, label_time, time_label
 from hammerlot.sources.tables import read_table
-from tests.support import TICK, day, frame, published_files, rows_of
+from tests.support import TICK, arrow_table, day, frame, published_files, rows_of
 
 
 @pytest.fixture
@@ -34,6 +33,15 @@ def test_an_input_with_another_schema_is_refused(spark, tmp_path, columns):
         read_table(spark, tmp_path, "categories")
 
 
+def test_times_stored_without_a_zone_are_read_as_utc(spark, tmp_path):
+    users = arrow_table("users", [(1, "ada", None, day(1))])
+    plain_times = users["created_at"].cast(pa.timestamp("us"))
+    pq.write_table(users.set_column(3, "created_at", plain_times), tmp_path / "users.parquet")
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    assert rows_of(read_table(session, tmp_path, "users"), "created_at") == [(day(1),)]
+
+
 def test_versions_can_be_read_whole_appended_or_upserted(spark, store):
     assert rows_of(store.read("categories")) == rows_of(store.read_appended("categories")) == []
     store.publish(store.next_run(), categories=frame(spark, "categories", [(1, "a"), (2, "b")]))
@@ -53,7 +61,7 @@ def test_nothing_is_visible_until_the_whole_version_is_written(spark, store):
 
 
 def test_the_second_of_two_rival_runs_fails_and_changes_nothing(spark, store):
-    with pytest.raises(Py4JJavaError, match="already exists"), store.publishing("1") as slower:
+    with pytest.raises(FileExistsError), store.publishing("1") as slower:
         slower.write("categories", frame(spark, "categories", [(1, "slower")]))
         store.publish("1", categories=frame(spark, "categories", [(1, "faster")]))
     assert rows_of(store.read_appended("categories")) == [(1, "faster")]
