@@ -16,7 +16,7 @@ def category_front_pages(
     site = Site(spark, input_dir, as_of)
     items = materialize(site.available_items.drop("title"))
     return catalog.category_front_pages(
-        items, site["categories"], site["wishlist"], site["bids"], site["users"], as_of
+        items, site["categories"], site["wishlist"], site.recent_bids, site["users"], as_of
     )
 
 
@@ -46,7 +46,9 @@ def wishlist_ending_soon(
     """Remind users of wishlist items that close within two days and that they are not winning."""
     site = Site(spark, input_dir, as_of)
     items = materialize(site.available_items.drop("title"))
-    return catalog.wishlist_ending_soon(site["wishlist"], items, site["bids"], site["users"], as_of)
+    return catalog.wishlist_ending_soon(
+        site["wishlist"], items, site.recent_bids, site["users"], as_of
+    )
 
 
 def feedback_due(spark: SparkSession, input_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:

@@ -79,14 +79,24 @@ class Site:
             return settled
         return auctions.derive_items(*self.bidding_inputs)
 
+    @cached_property
+    def _unexpired_listings(self) -> DataFrame:
+        return self["listings"].where(F.col("closed_at") >= instant(self.as_of))
+
+    @cached_property
+    def recent_bids(self) -> DataFrame:
+        """The bids since the oldest auction that may still be open; the scan skips all others."""
+        oldest = self._unexpired_listings.select(F.min("listed_at")).scalar()
+        return self["bids"].where(F.col("placed_at") >= oldest)
+
     @cached_property
     def available_items(self) -> DataFrame:
         """The open items, for which only auctions that are within their time are settled."""
         if (settled := self._settled("items")) is not None:
             return catalog.available_items(settled)
-        bids, listings, users, as_of = self.bidding_inputs
-        running = listings.where(F.col("closed_at") >= instant(as_of))
-        return catalog.available_items(auctions.derive_items(bids, running, users, as_of))
+        _, _, users, as_of = self.bidding_inputs
+        items = auctions.derive_items(self.recent_bids, self._unexpired_listings, users, as_of)
+        return catalog.available_items(items)
 
     @cached_property
     def stored_items(self) -> DataFrame:

@@ -8,10 +8,15 @@ from hammerlot.sources.schemas import SCHEMAS, check_schema
 def read_checked(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read ``path`` with the declared schema of ``table``, stopping if the files hold another.
 
-    Spark alone would fill a missing column with nulls, which for bids would void every auction.
+    Spark alone would fill a missing column with nulls, which for bids would void every auction. The
+    table may be divided into folders by further columns, such as a date.
     """
-    check_schema(table, spark.read.parquet(path).schema)
-    return spark.read.schema(SCHEMAS[table]).parquet(path)
+    declared, found = SCHEMAS[table], spark.read.parquet(path)
+    if extra := set(found.columns) - set(declared.names):
+        in_files = spark.read.parquet(path, recursiveFileLookup=True).columns
+        found = found.drop(*extra.difference(in_files))
+    check_schema(table, found.schema)
+    return spark.read.schema(declared).parquet(path).drop(*extra)
 
 
 def read_table(spark: SparkSession, input_dir: str, table: str) -> DataFrame:

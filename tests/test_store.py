@@ -42,6 +42,12 @@ def test_times_stored_without_a_zone_are_read_as_utc(spark, tmp_path):
     assert rows_of(read_table(session, tmp_path, "users"), "created_at") == [(day(1),)]
 
 
+def test_an_input_may_be_divided_into_folders(spark, tmp_path):
+    rows = frame(spark, "categories", [(1, "a"), (2, "b")]).selectExpr("*", "7 AS batch")
+    rows.write.partitionBy("batch", "category_name").parquet(str(tmp_path / "categories.parquet"))
+    assert rows_of(read_table(spark, tmp_path, "categories")) == [(1, "a"), (2, "b")]
+
+
 def test_versions_can_be_read_whole_appended_or_upserted(spark, store):
     assert rows_of(store.read("categories")) == rows_of(store.read_appended("categories")) == []
     store.publish(store.next_run(), categories=frame(spark, "categories", [(1, "a"), (2, "b")]))
