@@ -182,7 +182,7 @@ def load_uploads(
     repeats stay: both are for the job that takes the requests in.
     """
     store = Store(spark, output_dir, f"uploaded_{table}")
-    records = materialize(read_upload(spark, input_dir, table))
+    records = read_upload(spark, input_dir, table)
     store.publish(
         store.next_run(),
         **{table: records.where("status = 'loaded'")},

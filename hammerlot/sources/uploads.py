@@ -13,10 +13,11 @@ from pyspark.sql.types import StructField
 
 from hammerlot.functions.rules import named
 from hammerlot.functions.text import ISO_MICROSECONDS, WHITE_SPACE, exact_json
+from hammerlot.operators.joins import flag_known
+from hammerlot.session import materialize
 from hammerlot.sources.schemas import ID, INT, PRICE, SCHEMAS, TEXT, TIME
 
 CSV_DIALECT = {
-    "header": True,
     "encoding": "UTF-8",
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
@@ -34,13 +35,20 @@ FIELD_PATTERNS = {
     TIME: rf"{_LOCAL_TIME}(Z|[+-]\d\d:\d\d(:\d\d)?)?",
 }
 
-# The ``bad_field`` of a record with too many or too few fields.
+# The ``bad_field`` of a record with too many or too few fields, and of all records in a file whose
+# header is missing or names other columns.
 WHOLE_RECORD = "(record)"
+WHOLE_FILE = "(header)"
+
+BYTE_ORDER_MARK = "\ufeff"
+
+# The parser gives up on a file, instead of a record, beyond this many fields in one record.
+MAX_FIELDS = 1_000_000
 
 
 def write_upload(rows: DataFrame, path: str) -> None:
     """Write ``rows`` as files that `read_upload` gives back unchanged."""
-    rows.write.options(**CSV_DIALECT, timestampFormat=ISO_MICROSECONDS).csv(path)
+    rows.write.options(**CSV_DIALECT, header=True, timestampFormat=ISO_MICROSECONDS).csv(path)
 
 
 def _typed(field: StructField) -> Column:
@@ -54,6 +62,33 @@ def _typed(field: StructField) -> Column:
     return well_formed.try_cast(field.dataType)
 
 
+def _raw_records(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """Each record as text in ``raw``, and whether its file ``has_header`` naming ``columns``."""
+    # Spark turns any field equal to `nullValue` into null, so that must be text no upload holds.
+    reader = spark.read.options(
+        **CSV_DIALECT,
+        multiLine=True,
+        maxColumns=MAX_FIELDS,
+        nullValue=uuid.uuid4().hex,
+        columnNameOfCorruptRecord="misshapen",
+    )
+    lines = reader.csv(path, ", ".join(f"{name} string" for name in [*columns, "misshapen"]))
+    as_header = F.btrim(F.concat_ws(",", *columns), F.lit(BYTE_ORDER_MARK + WHITE_SPACE))
+    lines = materialize(
+        lines.select(
+            "misshapen",
+            *named(
+                raw=F.struct(*columns),
+                source_file="_metadata.file_path",
+                is_header=as_header == ",".join(columns),
+            ),
+        )
+    )
+    headed = lines.where("is_header").select("source_file").distinct()
+    records = lines.where("NOT is_header")
+    return flag_known(records, "source_file", headed, "source_file", "has_header")
+
+
 def read_upload(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Every record of the CSV files at ``path`` with the columns of ``table``. None stops the job.
 
@@ -61,20 +96,16 @@ def read_upload(spark: SparkSession, path: str, table: str) -> DataFrame:
     ``status`` is ``loaded`` or ``quarantined``, and a quarantined ``record`` is kept as JSON.
     """
     schema = SCHEMAS[table]
-    # Spark turns any field equal to `nullValue` into null, so that must be text no upload holds.
-    records = spark.read.options(
-        **CSV_DIALECT,
-        multiLine=True,
-        nullValue=uuid.uuid4().hex,
-        columnNameOfCorruptRecord="_misshapen",
-    ).csv(path, schema=", ".join(f"{name} string" for name in [*schema.names, "_misshapen"]))
-    parsed = records.select(
-        "_misshapen", *named(raw=F.struct(*schema.names), source_file="_metadata.file_path")
-    ).withColumns({field.name: _typed(field) for field in schema})
-
-    faults = [f"WHEN _misshapen IS NOT NULL THEN array('{WHOLE_RECORD}', _misshapen)"] + [
-        f"WHEN {name} IS NULL AND raw.{name} IS NOT NULL THEN array('{name}', raw.{name})"
-        for name in schema.names
+    parsed = _raw_records(spark, path, schema.names).withColumns(
+        {field.name: _typed(field) for field in schema}
+    )
+    faults = [
+        f"WHEN NOT has_header THEN array('{WHOLE_FILE}', NULL)",
+        f"WHEN misshapen IS NOT NULL THEN array('{WHOLE_RECORD}', misshapen)",
+        *(
+            f"WHEN {name} IS NULL AND raw.{name} IS NOT NULL THEN array('{name}', raw.{name})"
+            for name in schema.names
+        ),
     ]
     return parsed.withColumn("fault", F.expr(f"CASE {' '.join(faults)} END")).select(
         *schema.names,

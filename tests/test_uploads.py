@@ -3,7 +3,7 @@ import random
 from hammerlot.plans.submissions import load_uploads
 from hammerlot.sources.schemas import SCHEMAS
 from hammerlot.sources.store import Store
-from hammerlot.sources.uploads import WHOLE_RECORD, read_upload, write_upload
+from hammerlot.sources.uploads import WHOLE_FILE, WHOLE_RECORD, read_upload, write_upload
 from tests.support import HOUR, TICK, day, frame, rows_of
 
 HEADER = ",".join(SCHEMAS["item_requests"].names)
@@ -56,3 +56,30 @@ def test_unreadable_records_are_quarantined_with_their_text(spark, tmp_path):
         ("starting_price", "1.005"),
         ("starting_price", "cheap"),
     ]
+
+
+def test_broken_files_do_not_stop_the_others(spark, tmp_path):
+    # These files are made up, and all but the first deliberately broken.
+    record = "1,2,3,Lamp,5,,2024-01-09T00:00:00Z,2024-01-01T00:00:00Z\n"
+    files = {
+        "marked": f"\ufeff{HEADER}\n{record}",
+        "swapped": HEADER.replace("seller_id,category_id", "category_id,seller_id") + f"\n{record}",
+        "headless": record,
+        "unclosed": f'{HEADER}\n1,2,3,"Lamp',
+        "wide": f"{HEADER}\n{',' * 30_000}\n{record}",
+        "empty": "",
+    }
+    for name, text in files.items():
+        (tmp_path / name).write_text(text, encoding="utf-8")
+
+    upload = read_upload(spark, str(tmp_path), "item_requests")
+    records = rows_of(upload, "source_file", "bad_field")
+    assert [(file.rpartition("/")[2], bad_field) for file, bad_field in records] == [
+        ("headless", WHOLE_FILE),
+        ("marked", None),
+        ("swapped", WHOLE_FILE),
+        ("swapped", WHOLE_FILE),
+        ("unclosed", WHOLE_RECORD),
+        ("wide", WHOLE_RECORD),
+        ("wide", None),
+    ]
