@@ -27,7 +27,7 @@ MIN_SLICE_ROWS_SETTING = "spark.hammerlot.minSliceRows"
 
 # These bound the sample, the cut points and the slice totals, whatever the size of the table.
 MAX_SLICES = 20_000
-SLICES_PER_PARTITION = 4
+SLICES_PER_PARTITION = 8
 SAMPLES_PER_SLICE = 50
 
 # Working columns: a row's slice within its key, and whether that key has more than one.

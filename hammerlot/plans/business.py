@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hammerlot.functions.times import as_utc
 from hammerlot.operators import (
+    affinity,
     auctions,
     bid_history,
     bidding,
     catalog,
-    cooccurrence,
     ratings,
     relisting,
     sales,
@@ -105,4 +105,4 @@ def relisted_items(
 def category_affinity(spark: SparkSession, input_dir: str) -> DataFrame:
     """Mine rules of the form: people who bid in these categories also bid in that one."""
     site = Site(spark, input_dir)
-    return cooccurrence.category_affinity(site["bids"], site["listings"])
+    return affinity.category_affinity(site["bids"], site["listings"])

@@ -16,7 +16,7 @@ def fulfill_orders(
     output_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
-    """Apply all confirmations: one of the order creates its shipment, one of shipping finalizes it.
+    """Create the shipment of each confirmed order, and finalize it once shipping is confirmed.
 
     ``auction_orders`` and ``shipping_details`` are published together under ``as_of``.
     """

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hammerlot.operators import bid_history, catalog, cooccurrence, ratings
+from hammerlot.operators import bid_history, catalog, ratings, related_items
 from hammerlot.plans.site import DEFAULT_AS_OF, Site
 from hammerlot.session import materialize
 
@@ -23,7 +23,7 @@ def category_front_pages(
 def also_watched(spark: SparkSession, input_dir: str) -> DataFrame:
     """For each item, find the five items most often on the same wishlists."""
     site = Site(spark, input_dir)
-    return cooccurrence.also_watched(site["wishlist"], site["listings"])
+    return related_items.also_watched(site["wishlist"], site["listings"])
 
 
 def item_price_history(

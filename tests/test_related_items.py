@@ -2,13 +2,13 @@ import random
 
 import pytest
 
-from hammerlot.operators.cooccurrence import also_watched
+from hammerlot.operators.related_items import also_watched
 from hammerlot.plain_sql import plain_sql
 from hammerlot.plans.site import Site
 from tests.support import assert_matches_sql, day, rows_of, write_site
 
 
-@pytest.mark.parametrize("short_list_length", [0, 6, 60])
+@pytest.mark.parametrize("short_list_length", [0, 6, 60, 200])
 def test_long_wishlists_count_in_full(spark, tmp_path, short_list_length):
     rng, items = random.Random(short_list_length), range(200)
     lengths = [190, 150, 120, 40, 30, 20, *(rng.randint(1, 8) for _ in range(60))]
@@ -18,7 +18,8 @@ def test_long_wishlists_count_in_full(spark, tmp_path, short_list_length):
     input_dir = write_site(tmp_path, wishlist=wishlist, listings=listings)
     site = Site(spark, input_dir)
 
-    result = also_watched(site["wishlist"], site["listings"], short_list_length=short_list_length)
+    limits = short_list_length, short_list_length
+    result = also_watched(site["wishlist"], site["listings"], short_list_range=limits)
     assert_matches_sql(result.toArrow(), input_dir, plain_sql("also_watched"))
 
 
