@@ -8,7 +8,8 @@ After `register_site`::
     SELECT user_id, seller_rating(user_id) FROM bidder_ratings;
 
 All names are temporary and private to the session. The functions are written in SQL, so Spark
-inlines them, and one that is called for every row of a table runs as a join.
+inlines them, and one that is called for every row of a table runs as a join. No view shows a
+credential digest.
 """
 
 from collections.abc import Mapping
@@ -33,8 +34,8 @@ FUNCTIONS = [
     RETURN SELECT avg(rating) FROM site_feedback
     WHERE target_id = rated_id AND target_role = 'buyer'""",
     """login_is_valid(typed_name STRING, typed_digest STRING) RETURNS INT
-    RETURN SELECT if(count(*) > 0, 1, 0) FROM site_users
-    WHERE username = typed_name AND credential_digest = typed_digest""",
+    RETURN SELECT if(count(*) > 0, 1, 0) FROM site_logins
+    WHERE username = typed_name AND digest_hash = sha2(typed_digest, 256)""",
     """login_message(typed_name STRING, typed_digest STRING) RETURNS STRING
     RETURN if(login_is_valid(typed_name, typed_digest) = 1, 'login_ok', 'login_failed')""",
 ]
@@ -45,6 +46,8 @@ def register_site(spark: SparkSession, tables: Mapping[str, DataFrame]) -> None:
     users, categories, items, wishlist, orders, feedback = (tables[t] for t in REQUIRED_TABLES)
     all_users, all_names = users.select("user_id"), categories.select("category_name")
     views = {f"site_{table}": tables[table] for table in REQUIRED_TABLES} | {
+        "site_users": users.drop("credential_digest"),
+        "site_logins": users.selectExpr("username", "sha2(credential_digest, 256) AS digest_hash"),
         "seller_ratings": ratings.rated_users(feedback, users, "seller"),
         "bidder_ratings": ratings.rated_users(feedback, users, "buyer"),
         "available_items": catalog.available_items(items),

@@ -12,7 +12,10 @@ from hammerlot.streaming.sinks import publish_batches
 
 
 def user_ratings_writer(feedback: DataFrame, store: Store) -> DataStreamWriter:
-    """Upsert into ``user_ratings`` the buyer and seller ratings that each batch changes."""
+    """Upsert into ``user_ratings`` the buyer and seller ratings that each batch changes.
+
+    The feed must carry each rating once.
+    """
     ratings = (
         feedback.where("target_role IN ('seller', 'buyer')")
         .groupBy(*named(user_id="target_id"), "target_role")

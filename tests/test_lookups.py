@@ -44,6 +44,11 @@ def test_orders_are_the_buyers_unless_asked_otherwise(site, keys):
         fulfillment.user_orders(*arguments, "courier")
 
 
+def test_no_view_shows_a_credential_digest(spark, sql):
+    columns = {c for view in spark.catalog.listTables() for c in spark.table(view.name).columns}
+    assert "username" in columns and "credential_digest" not in columns
+
+
 # The credential digests in these statements are made up for the test.
 @pytest.mark.parametrize(
     ("statement", "expected"),
