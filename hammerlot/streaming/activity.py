@@ -14,7 +14,7 @@ from hammerlot.functions.times import instant, micros, micros_between, period_nu
 from hammerlot.operators.joins import lookup
 from hammerlot.session import materialize
 from hammerlot.sources.store import Draft, Store
-from hammerlot.streaming.feeds import on_time_once
+from hammerlot.streaming.feeds import EVENT_TIME, on_time_once, window_start
 from hammerlot.streaming.sinks import MicroBatch, publish_batches, publish_steps
 
 TREND_WINDOW = "1 hour"
@@ -35,12 +35,12 @@ def trending_items_writer(
     per_bidder = (
         on_time_once(bids, "bids")
         .where("item_id IS NOT NULL")
-        .groupBy(F.window("placed_at", TREND_WINDOW, TREND_SLIDE), "item_id", "bidder_id")
+        .groupBy(F.window(EVENT_TIME, TREND_WINDOW, TREND_SLIDE), "item_id", "bidder_id")
         .agg(*named(n="count(*)", best="max(amount)"))
     )
 
     def write(closed: DataFrame, draft: Draft) -> None:
-        windows = closed.groupBy("item_id", *named(window_start="window.start")).agg(
+        windows = closed.groupBy("item_id", window_start()).agg(
             *named(n_bids="sum(n)", n_bidders="count(bidder_id)", max_amount="max(best)")
         )
         draft.write("trending_items", windows.where(f"n_bids >= {min_bids}"))
