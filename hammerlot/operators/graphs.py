@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hammerlot.functions.rules import named
 from hammerlot.operators.joins import lookup, stack
-from hammerlot.session import materialize, materialize_counted, materialize_measured
+from hammerlot.session import discard, materialize, materialize_counted, materialize_measured
 
 DAMPING = 0.85
 PAGERANK_ITERATIONS = 20
@@ -60,9 +60,14 @@ def connected_components(arcs: DataFrame) -> DataFrame:
         )
         merges = arcs.groupBy("node").agg(*named(label=f"min(least({itself}, {other})).id"))
         levels.append(materialize(merges))
-        contracted = relabel(arcs, levels[-1]).where("node != neighbour").distinct()
-        arcs, n_arcs = materialize_counted(contracted)
+        contracted, n_arcs = materialize_counted(
+            relabel(arcs, levels[-1]).where("node != neighbour").distinct()
+        )
+        if iteration:
+            discard(arcs)
+        arcs = contracted
         if n_arcs == 0:
+            discard(arcs)
             return compose_labels(levels)
 
 
@@ -86,7 +91,8 @@ def distances_from(sources: DataFrame, arcs: DataFrame) -> DataFrame:
         frontier, n_found = materialize_counted(unseen)
         layers.append(frontier)
         if len(layers) > MAX_LAYERS_PER_PLAN:
-            layers = [materialize(stack(layers))]
+            layers, merged = [materialize(stack(layers))], layers
+            discard(*merged[:-2])
     return stack(layers)
 
 
@@ -113,6 +119,7 @@ def pagerank(
         return f"({(1 - flowed) / max(n_nodes, 1)!r}D + coalesce(inflow, 0))"
 
     for _ in range(iterations):
+        earlier = inflows
         inflows, total = materialize_measured(
             shares.join(inflows, "node", "left")
             .groupBy(*named(node="neighbour"))
@@ -120,6 +127,8 @@ def pagerank(
             flowed=F.expr("coalesce(sum(inflow), 0)"),
         )
         flowed = total["flowed"]
+        discard(earlier)
+    discard(shares)
     return nodes.join(inflows, "node", "left").select("node", *named(score=score()), "in_degree")
 
 

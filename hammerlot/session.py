@@ -1,12 +1,15 @@
 """Session settings, the shared working folder and lineage cuts."""
 
+import os
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -34,6 +37,8 @@ RUNTIME_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Closed windows would otherwise stay in memory for one more micro-batch.
     "spark.sql.streaming.maxBatchesToRetainInMemory": "1",
+    # Rows can be long texts, so the batches that go to Python workers are bounded in bytes.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -41,6 +46,7 @@ MIN_CLUSTER_PARTITIONS = 200
 MAX_CONCURRENT_ACTIONS = 8
 
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+_folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
 
 def build_session(app_name: str = "hammerlot") -> SparkSession:
@@ -61,6 +67,27 @@ def apply_runtime_defaults(spark: SparkSession) -> None:
     for key, value in (RUNTIME_DEFAULTS | {SHUFFLE_PARTITIONS: n_partitions}).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
+    _show_package_to_workers(spark)
+
+
+def _show_package_to_workers(spark: SparkSession) -> None:
+    """Let Python workers import this package when it runs from a checkout, not an installation."""
+    environment = spark.sparkContext.environment
+    paths = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).parents[1])]
+    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, paths)))
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``values`` for the length of a block, except those the caller has chosen already."""
+    unset = [key for key in values if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, values[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -87,18 +114,27 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/hammerlot-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor.
 
     A table is written rather than a checkpoint so that later steps read only the columns they need
-    and plan their joins by its true size. It is removed when the application ends.
+    and plan their joins by its true size. It is removed by `discard`, or when the application ends.
     """
     spark = rows.sparkSession
     folder = TemporaryFolder(spark, shared_folder(spark))
     if cleanup := _cleanup.get():
         cleanup.callback(folder.discard)
-    rows.write.mode("append").parquet(folder.path)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    rows.write.mode("append").parquet(folder.path, compression=compression)
+    stored = spark.read.schema(rows.schema).parquet(folder.path)
+    _folders[stored] = folder
+    return stored
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove the files of superseded results of `materialize`; other tables are left alone."""
+    for table in tables:
+        if folder := _folders.pop(table, None):
+            folder.discard()
 
 
 @contextmanager
