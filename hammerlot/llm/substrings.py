@@ -22,7 +22,16 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from hammerlot.functions.rules import named
-from hammerlot.llm.arrays import GOLDEN, mix, raw_bytes, slices, span_hashes
+from hammerlot.llm.arrays import (
+    GOLDEN,
+    mix,
+    offsets_of,
+    place_in_row,
+    raw_bytes,
+    row_of,
+    slices,
+    span_hashes,
+)
 from hammerlot.llm.steps import Batches, stored_steps
 from hammerlot.session import discard, materialize
 
@@ -31,6 +40,8 @@ MIN_WORDS = 50
 _GEAR = mix(np.arange(1, 257, dtype=np.uint64) * GOLDEN).astype(np.uint16)
 # A cut is the smallest hash within so many bytes on either side; chunks average twice as many.
 _RADIUS = 16
+# A word repeated on end has no smallest hash, and is cut at this length instead.
+_MAX_CHUNK_BYTES = 127
 # Shorter runs of known chunks arise by chance, and are not worth fetching from their owner.
 _MIN_RUN_BYTES = 64
 # How far beyond a run the owner's bytes are fetched, to find the true ends of the passage.
@@ -55,13 +66,14 @@ def chunk_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     while width < _RADIUS:
         lowest, width = np.minimum(lowest[width:], lowest[:-width]), 2 * width
     inner = hashes[_RADIUS:-_RADIUS]
-    is_cut = (inner < lowest[: len(inner)]) & (inner < lowest[_RADIUS + 1 :])
+    is_cut = (inner < lowest[: len(inner)]) & (inner <= lowest[_RADIUS + 1 :])
     cuts = np.flatnonzero(is_cut) + _RADIUS
     # Near the ends of a text, the hashes have seen its neighbours in the batch.
     text = np.searchsorted(offsets, cuts, side="right") - 1
     is_clear = (cuts - offsets[text] >= _RADIUS + 15) & (offsets[text + 1] - cuts > _RADIUS)
     bounds = np.sort(np.concatenate([cuts[is_clear], offsets]))
-    return bounds[np.diff(bounds, prepend=-1) > 0]
+    parts = offsets_of(-(-np.diff(bounds) // _MAX_CHUNK_BYTES))
+    return np.append(bounds[row_of(parts)] + _MAX_CHUNK_BYTES * place_in_row(parts), len(data))
 
 
 def chunks(docs: DataFrame) -> DataFrame:
