@@ -177,13 +177,18 @@ class _Page:
         return (2 * bool(article) + inside) * _N_KINDS + np.array(self.kinds, int)
 
     def locate(self, main_text: str) -> np.ndarray | None:
-        """For each token, whether it lies where ``main_text`` does; none if it is not on the page."""
+        """For each token, 1 if it lies where ``main_text`` does and 0 if not, if that is found.
+
+        A tag right at either end could count as both, and gets -1.
+        """
         squeezed = ["".join(_decoded(text or "").split()) for _, text in self.tokens]
         wanted = "".join(main_text.split())
         if (start := "".join(squeezed).find(wanted)) < 0:
             return None
         offsets = offsets_of([*map(len, squeezed)])
-        return (offsets[1:] > start) & (offsets[:-1] < start + len(wanted))
+        begins, ends, end = offsets[:-1], offsets[1:], start + len(wanted)
+        on_edge = (begins == ends) & ((begins == start) | (begins == end))
+        return np.where(on_edge, -1, (ends > start) & (begins < end))
 
     def text(self, start: int, end: int) -> str:
         """The text of the tokens in this range, widened to whole blocks."""
@@ -231,9 +236,10 @@ def fit_weights(pages: DataFrame, main_text: Column | None = None) -> np.ndarray
         article = page.marked_article()
         labels = None if known_text is None else page.locate(known_text)
         if labels is None and article:
-            labels = page.inside(article)
+            labels = np.array(page.inside(article), int)
         if labels is not None:
-            yield from (2 * page.features(mark) + labels for mark in {article, None})
+            for mark in {article, None}:
+                yield (2 * page.features(mark) + labels)[labels >= 0]
 
     def slots(batches: Batches) -> Iterator[np.ndarray]:
         for batch in slices(batches, column="html"):

@@ -1,7 +1,7 @@
 """A forgiving reader that turns one web page into a flat list of tags and runs of words."""
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -23,7 +23,16 @@ INLINE = frozenset(
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PARAGRAPHS = HEADINGS | {"p", "pre", "blockquote"}
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_CLOSED_BY_SIBLING = frozenset("li dd dt td th tr option".split())
+# The open elements whose end a tag implies. Any block also ends an open paragraph.
+_ENDED_BY = {
+    "li": {"li"},
+    "option": {"option"},
+    "dd": {"dd", "dt"},
+    "dt": {"dd", "dt"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"td", "th", "tr"},
+}
 
 # Tags, and words in a class, id or role, that announce page furniture rather than the article.
 _FURNITURE_TAGS = frozenset("nav footer aside form button select dialog menu svg".split())
@@ -84,12 +93,12 @@ def read_page(html: str) -> tuple[list[Element], list[Token]]:
     """
     root = Element("", None, None)
     root.block = root
-    elements, tokens, n_open, current = [root], [], Counter(), root
+    elements, tokens, opened, current = [root], [], defaultdict(list), root
 
     def close(element: Element) -> Element:
         inner = current
         while inner is not element.parent:
-            n_open[inner.tag] -= 1
+            opened[inner.tag].pop()
             inner = inner.parent
         tokens.append((element, None))
         return inner
@@ -101,16 +110,15 @@ def read_page(html: str) -> tuple[list[Element], list[Token]]:
     for is_end, tag, attributes, text in zip(*columns, strict=True):
         tag = tag and tag.lower()
         if is_end:
-            if n_open[tag]:
-                element = current
-                while element.tag != tag and (tag not in INLINE or element.tag in INLINE):
-                    element = element.parent
-                current = close(element) if element.tag == tag else current
+            if opened[tag] and (tag not in INLINE or opened[tag][-1].block is current.block):
+                current = close(opened[tag][-1])
             elif tag not in INLINE:
                 tokens.append((current.block, None))
         elif tag:
-            is_block, open_tag = tag not in INLINE, current.block.tag
-            if is_block and tag != "br" and open_tag == "p" or open_tag == tag in _CLOSED_BY_SIBLING:
+            is_block = tag not in INLINE
+            if is_block and tag != "br" and current.block.tag == "p":
+                current = close(current.block)
+            while current.block.tag in _ENDED_BY.get(tag, ()):
                 current = close(current.block)
             element = Element(tag, _role(tag, attributes), current, current.block, current.in_link)
             element.in_link |= tag == "a"
@@ -119,7 +127,7 @@ def read_page(html: str) -> tuple[list[Element], list[Token]]:
             elements.append(element)
             tokens.append((element, None))
             if tag not in _VOID and not (tag == "svg" and attributes.endswith("/")):
-                n_open[tag] += 1
+                opened[tag].append(element)
                 current = element
         if text:
             tokens.append((current, text))
