@@ -56,7 +56,7 @@ class Block:
     is_training: np.ndarray
 
     def ngrams(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For n = 1, 2, ...: the key of the n-gram that ends at each token, and whether one does."""
+        """For n = 1, 2, ...: the key of the n-gram that ends at each token, and if one does."""
         words = keys = self.vocabulary[self.tokens]
         fits = can_grow = np.ones(len(words), bool)
         while True:
@@ -123,7 +123,7 @@ class Automaton:
             self._failure_weights.append(np.log10(1 - weights)[bucket])
 
     def _advance(self, length: np.ndarray, state: np.ndarray, token: np.ndarray) -> np.ndarray:
-        """Move each lane's state over its next ``token``, and return the weights of the arcs taken."""
+        """Move each lane's state over its next ``token``, and return the weight of that move."""
         words, longest = self._levels[0].keys[token], len(self._levels) - 1
         weight, waiting = np.zeros(len(token)), np.ones(len(token), bool)
         for n in range(longest, 0, -1):

@@ -64,10 +64,6 @@ def _n_words(text: str) -> int:
     return n_words and max(n_words, len(text.strip()) // _MAX_WORD_LENGTH)
 
 
-def _plain(blocks: list[str]) -> str:
-    return " ".join("".join(blocks).split())
-
-
 def _decoded(text: str) -> str:
     """``text`` without character references; ampersands alone, the usual case, need no lookup."""
     return text.replace("&amp;", "&") if text.count("&") == text.count("&amp;") else unescape(text)
@@ -82,7 +78,7 @@ def _subtree_sums(elements: list[Element], own: Counter) -> Counter:
 
 
 class _Page:
-    """The tokens of a page that lie outside its furniture, with their kinds and numbers of words."""
+    """The tokens of a page outside its furniture, with their kinds and numbers of words."""
 
     def __init__(self, html: str):
         elements, tokens = read_page(html)
@@ -95,7 +91,8 @@ class _Page:
         furniture = self._furniture(elements, words)
         self.elements = [element for element in elements if element not in furniture]
         self.words = Counter({block: n for block, n in words.items() if block not in furniture})
-        self.titled = _subtree_sums(self.elements, Counter(e for e in self.elements if e.tag == "h1"))
+        headlines = Counter(element for element in self.elements if element.tag == "h1")
+        self.titled = _subtree_sums(self.elements, headlines)
         self.tokens, self.sizes, self.kinds = [], [], []
         for (element, text), size in zip(tokens, sizes, strict=True):
             if element not in furniture:
@@ -127,7 +124,8 @@ class _Page:
             if element.parent in furniture:
                 furniture.add(element)
             elif element.role == FURNITURE:
-                if element not in titled or 2 * prose[element] <= prose[elements[0]]:
+                holds_most = element.tag == "article" or 2 * prose[element] > prose[elements[0]]
+                if not (holds_most and element in titled):
                     furniture.add(element)
             elif element.role == HEADER and element not in marked:
                 furniture.add(element)
@@ -201,12 +199,8 @@ class _Page:
             start -= 1
         while start < end < len(self.tokens) and not breaks(end):
             end += 1
-        return _plain(
-            [
-                _decoded(text) if text else "" if element.tag in INLINE else " "
-                for element, text in self.tokens[start:end]
-            ]
-        )
+        parts = (" " if breaks(i) else _decoded(self.tokens[i][1] or "") for i in range(start, end))
+        return " ".join("".join(parts).split())
 
 
 def best_subsequence(scores: Sequence[float]) -> tuple[int, int]:

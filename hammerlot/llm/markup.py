@@ -17,8 +17,8 @@ _ATTRIBUTE = re.compile(r"""([\w-]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S++))?""")
 
 # HTML's elements by how they lay out text.
 INLINE = frozenset(
-    "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q rp rt ruby "
-    "s samp small span strike strong sub sup time tt u var wbr".split()
+    "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q rp rt "
+    "ruby s samp small span strike strong sub sup time tt u var wbr".split()
 )
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PARAGRAPHS = HEADINGS | {"p", "pre", "blockquote"}
@@ -39,9 +39,9 @@ _FURNITURE_TAGS = frozenset("nav footer aside form button select dialog menu svg
 _FURNITURE_NAMES = frozenset(
     "ad ads adsense advert adverts advertisement advertising alert banner breadcrumb breadcrumbs "
     "comment commentlist comments complementary consent contentinfo cookie cookies dialog "
-    "discussion disqus foot footer gdpr masthead menu modal nav navbar navigation newsletter notice "
-    "pager pagination popup promo recommended related replies reply respond share sharing sidebar "
-    "signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "discussion disqus foot footer gdpr masthead menu modal nav navbar navigation newsletter "
+    "notice pager pagination popup promo recommended related replies reply respond share sharing "
+    "sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 # Classes with these beginnings describe the content ("has-comments"), not the element's own part.
 _DESCRIPTIVE = ("has-", "with-", "no-", "tag-", "category-")
@@ -66,7 +66,7 @@ type Token = tuple[Element, str | None]
 
 @lru_cache(maxsize=1 << 12)
 def _role(tag: str, attributes: str) -> str | None:
-    """What a tag says about itself: `FURNITURE`, a `HEADER`, the article's `LANDMARK` or nothing."""
+    """What a tag says it is: `FURNITURE`, a `HEADER`, the article's `LANDMARK` or nothing."""
     if tag in ("html", "body"):
         return None
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}

@@ -96,7 +96,7 @@ def _calibrate(
 ) -> tuple[DataFrame, bool]:
     """The ``tokens`` and ``probability`` of the wanted cells, and whether there are few of them."""
     names = [f"cell_{number}" for number in range(len(dimensions))]
-    values = [value.cast("string").alias(n) for n, (value, _) in zip(names, dimensions, strict=True)]
+    values = [value.cast("string").alias(names[i]) for i, (value, _) in enumerate(dimensions)]
     counted, size = materialize_measured(
         docs.groupBy(*values).agg(F.sum(tokens).alias("tokens")).where("tokens > 0"),
         cells=F.count("*"),

@@ -30,7 +30,7 @@ def read_corpus_table(spark: SparkSession, input_dir: str, table: str) -> DataFr
 
 
 def in_fold(fold: int, n_folds: int) -> Column:
-    """Whether the CRC-32 of ``doc_id`` as text leaves the remainder ``fold``; false without an id."""
+    """Whether the CRC-32 of ``doc_id`` as text leaves the remainder ``fold``; false for null."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds).eqNullSafe(fold)
 
 
@@ -90,7 +90,7 @@ def nearest_embeddings(spark: SparkSession, input_dir: str) -> DataFrame:
 def deduplicated_texts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give every document's text without the long passages that earlier documents hold."""
     cleaned = remove_repeated_passages(read_corpus_table(spark, input_dir, "documents"))
-    removed_chars = F.expr("aggregate(removed.length, 0L, (total, n) -> total + n) AS removed_chars")
+    removed_chars = F.expr("aggregate(removed.length, 0L, (sum, n) -> sum + n) AS removed_chars")
     return with_length(cleaned).select("doc_id", "text", "n_chars", removed_chars, "removed")
 
 

@@ -55,7 +55,7 @@ IDENTITY_TERMS = (
 _SLOT_BITS = 21
 _N_SLOTS = 1 << _SLOT_BITS
 _STEM_BYTES = (5, 7)
-# Densities are per so many words, and every text counts as that much longer, which calms short ones.
+# Densities are per so many words, and each text counts as that much longer, to calm short ones.
 _SPAN_WORDS = 100
 # A feature enters the model if it leans to the toxic side by this many standard deviations.
 _MIN_EVIDENCE = 2.3
