@@ -46,7 +46,7 @@ _MAX_CHUNK_BYTES = 127
 _MIN_RUN_BYTES = 64
 # How far beyond a run the owner's bytes are fetched, to find the true ends of the passage.
 _MARGIN = 256
-_SPACES = b" \t\n\v\f\r"
+_ONLY_BLANKS = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 
 _CLEANED = "text string, removed array<struct<start: long, length: long, source_id: long>>"
 
@@ -76,22 +76,27 @@ def chunk_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.append(bounds[row_of(parts)] + _MAX_CHUNK_BYTES * place_in_row(parts), len(data))
 
 
-def chunks(docs: DataFrame) -> DataFrame:
-    """The ``start``, ``length`` (in UTF-8 bytes) and ``digest`` of every chunk of every text."""
+def chunks(docs: DataFrame, with_repeats: bool = True) -> DataFrame:
+    """The ``start``, ``length`` (in UTF-8 bytes) and ``digest`` of every chunk of every text.
+
+    Without repeats, a chunk is given only where it first occurs in its text.
+    """
 
     def cut(batches: Batches) -> Batches:
         for batch in slices(batches):
             data, offsets = raw_bytes(batch["text"])
             bounds = chunk_bounds(data, offsets)
             text = np.searchsorted(offsets, bounds[:-1], side="right") - 1
-            yield pa.record_batch(
+            digests = span_hashes(data, bounds[:-1], bounds[1:]).view(np.int64)
+            found = pa.record_batch(
                 {
                     "doc_id": batch["doc_id"].take(text),
                     "start": (bounds[:-1] - offsets[text]).astype(np.int32),
                     "length": np.diff(bounds).astype(np.int32),
-                    "digest": span_hashes(data, bounds[:-1], bounds[1:]).view(np.int64),
+                    "digest": digests,
                 }
             )
+            yield found if with_repeats else found.take(np.unique_all(digests + text).indices)
 
     rows = docs.select(F.col("doc_id").cast("long"), "text")
     return rows.mapInArrow(cut, "doc_id long, start int, length int, digest long")
@@ -100,7 +105,7 @@ def chunks(docs: DataFrame) -> DataFrame:
 def _owners(docs: DataFrame) -> DataFrame:
     """For each ``digest`` that several documents hold, the first of them and the place in it."""
     return (
-        chunks(docs)
+        chunks(docs, with_repeats=False)
         .groupBy("digest")
         .agg(*named(source_id="min(doc_id)", source_start="min_by(start, doc_id)", n="count(*)"))
         .where("n > 1")
@@ -126,11 +131,11 @@ def _seeds(docs: DataFrame, owners: DataFrame) -> DataFrame:
 
 def _matches(docs: DataFrame, seeds: DataFrame) -> DataFrame:
     """Per document, its seeds, each with an ``excerpt`` of the owner and the place to lay it."""
-    sources = docs.selectExpr("doc_id AS source_id", "CAST(text AS binary) AS source")
-    excerpt = f"substr(source, skipped + shift + 1, end + {_MARGIN} - skipped)"
+    sources = docs.selectExpr("doc_id AS source_id", "CAST(' ' || text || ' ' AS binary) AS source")
+    excerpt = f"substr(source, skipped + shift + 2, end + {_MARGIN} - skipped)"
     excerpts = (
         sources.join(seeds, "source_id")
-        .withColumn("skipped", F.expr(f"greatest(start - {_MARGIN}, 0, -shift)"))
+        .withColumn("skipped", F.expr(f"greatest(start - {_MARGIN}, -1, -1 - shift)"))
         .withColumn("excerpt", F.expr(excerpt))
     )
     return excerpts.groupBy("doc_id").agg(
@@ -138,21 +143,21 @@ def _matches(docs: DataFrame, seeds: DataFrame) -> DataFrame:
     )
 
 
-def _grown(text: bytes, match: dict) -> tuple[int, int]:
-    """The whole words around a seed that equal the owner's; empty if the seed itself differs."""
-    first, excerpt = match["skipped"], match["excerpt"]
-    own = np.frombuffer(text[first : first + len(excerpt)], np.uint8)
+def _grown(framed: bytes, match: dict) -> tuple[int, int]:
+    """The whole words around a seed that equal the owner's; empty if the seed itself differs.
+
+    Both texts are framed by a blank on either side, so that every word lies between two.
+    """
+    first, excerpt = match["skipped"] + 1, match["excerpt"].translate(_ONLY_BLANKS)
+    own = np.frombuffer(framed[first : first + len(excerpt)], np.uint8)
     differences = first + np.flatnonzero(own != np.frombuffer(excerpt, np.uint8, len(own)))
-    after = differences.searchsorted(match["start"])
+    after = differences.searchsorted(match["start"] + 1)
     start = int(differences[after - 1]) + 1 if after else first
     end = int(differences[after]) if after < len(differences) else first + len(own)
-    if end < match["end"]:
+    blank_before, blank_after = framed.find(b" ", start, end), framed.rfind(b" ", start, end)
+    if end <= match["end"] or blank_before == blank_after:
         return 0, 0
-    while 0 < start < end and text[start - 1] not in _SPACES:
-        start += 1
-    while start < end < len(text) and text[end] not in _SPACES and text[end - 1] not in _SPACES:
-        end -= 1
-    return start, end
+    return blank_before, blank_after - 1
 
 
 def _merged(spans: Iterable[tuple[int, int, int]]) -> list[list[int]]:
@@ -168,10 +173,10 @@ def _merged(spans: Iterable[tuple[int, int, int]]) -> list[list[int]]:
 
 def _cut_out(text: bytes, matches: list[dict], min_words: int) -> dict:
     """``text`` without its long matches, and the spans that went, in code points."""
-    by_origin = defaultdict(list)
+    framed, by_origin = b" " + text.translate(_ONLY_BLANKS) + b" ", defaultdict(list)
     for match in matches:
         source = match["source_id"]
-        by_origin[source, match["shift"]].append((*_grown(text, match), source))
+        by_origin[source, match["shift"]].append((*_grown(framed, match), source))
     passages = (
         (start, end, source)
         for spans in by_origin.values()
