@@ -25,6 +25,11 @@ class Folder:
         matches = self._file_system.globStatus(self._resolve(pattern)) or []
         return sorted(match.getPath().toString() for match in matches)
 
+    def file_sizes(self, full_pattern: str) -> list[int]:
+        """The sizes in bytes of the files that match a pattern built on a result of `find`."""
+        matches = self._file_system.globStatus(self._hadoop_path(full_pattern)) or []
+        return [match.getLen() for match in matches]
+
     def rename(self, source: str, target: str) -> None:
         """Rename a folder in one step, and fail if ``target`` is taken."""
         self._file_system.mkdirs(self._resolve(target).getParent())

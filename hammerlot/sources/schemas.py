@@ -162,8 +162,8 @@ INTAKE = {
     "ratings": _table(
         user_id=ID, target_role=TEXT, n_ratings=COUNT, rating_sum=COUNT, avg_rating=REAL
     ),
-    "rating_changes": _table(
-        user_id=ID, target_role=TEXT, n_before=COUNT, avg_before=REAL, n_after=COUNT, avg_after=REAL
+    "lookup_answers": _table(
+        lookup=TEXT, argument=TEXT, item_id=ID, amount=PRICE, avg_rating=REAL, n_calls=COUNT
     ),
 }
 
@@ -183,6 +183,8 @@ MAINTENANCE = {
     "integrity_quarantine": _table(
         table_name=TEXT, column_name=TEXT, rule=TEXT, record=TEXT, n_copies=COUNT
     ),
+    "backup_orders": SETTLEMENT["auction_orders"],
+    "category_words": _table(word=TEXT, category_id=ID, n_titles=COUNT),
     "daily_bidder_sketches": _table(bid_date=DATE, sketch=BinaryType()),
 }
 
@@ -191,18 +193,25 @@ LIVE = {
         item_id=ID, seq=COUNT, kind=TEXT, user_id=ID, price=PRICE, event_at=TIME
     ),
     "running_auctions": _table(
-        INPUTS["listings"],
-        max_bid=PRICE,
-        leader_id=ID,
-        leading_bid_id=ID,
-        leading_since=TIME,
+        StructType([field for field in SETTLEMENT["items"] if field.name != "title"]),
         n_leads=COUNT,
+        batch=COUNT,
+        is_over=FLAG,
     ),
+    "late_listings": INPUTS["listings"],
     "order_heartbeats": SETTLEMENT["auction_orders"],
     "waiting_bids": INPUTS["bids"],
     "late_bids": INPUTS["bids"],
     "fulfillment_steps": _table(order_id=ID, step=TEXT, buyer_id=ID, seller_id=ID, step_at=TIME),
-    "unfinished_orders": SETTLEMENT["auction_orders"],
+    "unfinished_orders": _table(
+        SETTLEMENT["auction_orders"], had_shipment=FLAG, batch=COUNT, is_over=FLAG
+    ),
+    "late_orders": SETTLEMENT["auction_orders"],
+    "seen_ids": _table(id=ID, day=DATE),
+    "seen_attempts": _table(
+        attempt_id=ID, username=TEXT, window_start=TIME, is_valid=INT, day=DATE
+    ),
+    "valid_logins": _table(attempt_id=ID, user_id=ID, attempted_at=TIME),
     "late_events": INPUTS["order_events"],
     "screened_bid_log": _table(INPUTS["bids"], is_late=FLAG, screening=TEXT, placed_date=DATE),
     "user_ratings": _table(
@@ -244,7 +253,7 @@ class SchemaMismatchError(ValueError):
     """A table's columns are not the declared ones."""
 
 
-def check_schema(table: str, found: StructType) -> None:
+def check_schema(table: str, found: StructType, origin: str = "the given rows") -> None:
     """Stop unless ``found`` has exactly the declared columns and types, in any order.
 
     A timestamp stored without a zone passes, and is read as UTC.
@@ -257,4 +266,4 @@ def check_schema(table: str, found: StructType) -> None:
         if declared.get(name) != actual.get(name)
     ]
     if problems:
-        raise SchemaMismatchError(f"Table {table}: {'; '.join(problems)}.")
+        raise SchemaMismatchError(f"Table {table}, in {origin}: {'; '.join(problems)}.")

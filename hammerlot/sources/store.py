@@ -11,12 +11,15 @@ deleted. Like streaming checkpoints, this needs a file system that renames atomi
 
 Labels sort in the order of publishing. What a version holds of a table is up to the job: all of it
 (`Store.read`), new rows (`Store.read_appended`) or changed rows (`Store.read_upserted`).
+For a table that is appended to by day, a version may also hold whole days anew, in the folder
+``<table>_compacted``; readers then skip what earlier versions hold of those days.
 """
 
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from copy import copy
 from datetime import UTC, datetime
 from functools import partial
 
@@ -25,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from hammerlot.functions.times import as_utc
+from hammerlot.operators.joins import lookup
 from hammerlot.session import apply_runtime_defaults, run_concurrently, scratch_folder
 from hammerlot.sources.files import Folder
 from hammerlot.sources.schemas import PARTITION_COLUMNS, SCHEMAS, TEXT, check_schema
@@ -32,6 +36,7 @@ from hammerlot.sources.tables import empty_table
 
 _TIME_LABEL = "%Y-%m-%dT%H%M%S.%fZ"
 _NOTE_FILE = "_note.json"
+COMPACTED = "_compacted"
 
 
 def time_label(moment: datetime) -> str:
@@ -49,6 +54,10 @@ def number_label(number: int) -> str:
     return f"{number:010d}"
 
 
+def _version_of(path: str) -> str:
+    return path.rpartition("version=")[2].partition("/")[0]
+
+
 def new_draft_name() -> str:
     """A place in a store's folder where a run can write without being seen."""
     return f"_drafts/{uuid.uuid4().hex}"
@@ -64,16 +73,18 @@ class Draft:
         self.name = new_draft_name()
         self.path = f"{root.path}/{self.name}"
 
-    def write(self, table: str, rows: DataFrame) -> DataFrame:
+    def write(
+        self, table: str, rows: DataFrame, folder: str | None = None, divide_by: str | None = None
+    ) -> DataFrame:
         """Write the declared columns of ``table`` and return them as read back.
 
         The result spares later steps from computing ``rows`` again. It is valid until the draft
-        is published.
+        is published. ``folder`` and ``divide_by`` default to the table's name and usual division.
         """
-        schema, path = SCHEMAS[table], f"{self.path}/{table}"
+        schema, path = SCHEMAS[table], f"{self.path}/{folder or table}"
         rows = rows.selectExpr(*schema.names)
         check_schema(table, rows.schema)
-        if column := PARTITION_COLUMNS.get(table):
+        if column := divide_by or PARTITION_COLUMNS.get(table):
             rows.hint("rebalance", column).write.partitionBy(column).parquet(path)
         else:
             rows.write.parquet(path)
@@ -99,10 +110,22 @@ class Store:
         apply_runtime_defaults(spark)
         self.spark = spark
         self.root = Folder(spark, f"{output_dir or scratch_folder(spark)}/{name}")
+        self._last_visible: str | None = None
+
+    def up_to(self, version: str) -> "Store":
+        """A view without the later versions, so that reads of several tables fit together."""
+        view = copy(self)
+        view._last_visible = version
+        return view
+
+    def _find(self, pattern: str) -> list[str]:
+        """The paths that match ``pattern`` below the visible versions, oldest first."""
+        paths, last = self.root.find(f"version=*{pattern}"), self._last_visible
+        return [path for path in paths if last is None or _version_of(path) <= last]
 
     def versions(self) -> list[str]:
         """The labels of the published versions, oldest first."""
-        return [path.rpartition("version=")[2] for path in self.root.find("version=*")]
+        return [_version_of(path) for path in self._find("")]
 
     def latest_version(self) -> str | None:
         return max(self.versions(), default=None)
@@ -147,28 +170,56 @@ class Store:
 
     def read_appended(self, table: str) -> DataFrame:
         """The rows that all versions together have added to ``table``."""
-        return self._read_matching(table, f"version=*/{table}")
-
-    def _read_matching(self, table: str, pattern: str) -> DataFrame:
-        paths = self.root.find(pattern)
+        if table in PARTITION_COLUMNS:
+            return self.read_days(table, self.day_folders(table))
+        return self.read_folders(table, self._find(f"/{table}"))
+
+    def day_folders(self, table: str, days: str = "*") -> dict[str, list[str]]:
+        """For each day of a divided table that matches the pattern ``days``, its live folders."""
+        pattern = f"/{table}{{,{COMPACTED}}}/{PARTITION_COLUMNS[table]}={days}"
+        folders = {}
+        for path in self._find(pattern):
+            parent, _, name = path.rpartition("/")
+            day = name.partition("=")[2]
+            folders[day] = [path] if parent.endswith(COMPACTED) else [*folders.get(day, []), path]
+        return folders
+
+    def read_days(self, table: str, folders: Mapping[str, list[str]]) -> DataFrame:
+        """The rows in some of the `day_folders` of ``table``."""
+        return self.read_folders(table, [path for paths in folders.values() for path in paths])
+
+    def read_folders(self, table: str, paths: Sequence[str]) -> DataFrame:
+        """The rows of ``table`` in these folders of the store, which may be single days."""
         if not paths:
             return empty_table(self.spark, table)
-        # Lets the day folders of a divided table lie under more than one version.
-        reader = self.spark.read.option("ignoreInvalidPartitionPaths", True)
-        return reader.schema(SCHEMAS[table]).parquet(*paths)
+        reader = self.spark.read.schema(SCHEMAS[table])
+        if "=" in paths[0].rpartition("/")[2]:
+            # Takes the day from the folder's name, and lets one day lie under several versions.
+            reader = reader.options(basePath=self.root.path, ignoreInvalidPartitionPaths=True)
+        return reader.parquet(*paths)
 
     def read_history(self, table: str) -> DataFrame:
         """The rows of an undivided ``table`` in all versions, each with its ``version`` label."""
-        paths = self.root.find(f"version=*/{table}")
+        paths = self._find(f"/{table}")
         if not paths:
             return empty_table(self.spark, table).withColumn("version", F.lit(None).cast(TEXT))
         schema = StructType([*SCHEMAS[table], StructField("version", TEXT)])
         return self.spark.read.option("basePath", self.root.path).schema(schema).parquet(*paths)
 
-    def read_upserted(self, table: str, key: Sequence[str]) -> DataFrame:
-        """The most recently published row of ``table`` for each key."""
+    def read_upserted(
+        self, table: str, key: Sequence[str], only: DataFrame | None = None
+    ) -> DataFrame:
+        """The most recently published row of ``table`` for each key, or for those in ``only``."""
+        history = self.read_history(table)
+        if only is not None:
+            history = lookup(history, only.select(*key).distinct(), key, "left_semi")
         newest = F.max_by(F.struct(*SCHEMAS[table].names), "version").alias("newest")
-        return self.read_history(table).groupBy(*key).agg(newest).select("newest.*")
+        return history.groupBy(*key).agg(newest).select("newest.*")
+
+    def latest_note(self) -> dict:
+        """What the latest version noted; empty before the first."""
+        version = self.latest_version()
+        return {} if version is None else self.read_note(version)
 
     def read_note(self, version: str) -> dict:
         """What a version noted with `Draft.write_note`."""
@@ -182,7 +233,7 @@ class Store:
         """
         if column := PARTITION_COLUMNS.get(table):
             days = ",".join(map(str, rows.agg(F.collect_set(column)).first()[0]))
-            stored = self._read_matching(table, f"version=*/{table}/{column}={{{days}}}")
+            stored = self.read_days(table, self.day_folders(table, f"{{{days}}}"))
         else:
             stored = self.read_appended(table)
         return rows.dropDuplicates([key]).join(stored, key, "left_anti")

@@ -1,22 +1,33 @@
 """Typed reads of Parquet tables."""
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from hammerlot.sources.footers import one_file_per_schema
 from hammerlot.sources.schemas import SCHEMAS, check_schema
 
+_GLOB_CHARACTERS = re.compile(r"[*?\[\]{}\\]")
+
 
 def read_checked(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read ``path`` with the declared schema of ``table``, stopping if the files hold another.
+    """Read ``path`` with the declared schema of ``table``, stopping if any file holds another.
 
-    Spark alone would fill a missing column with nulls, which for bids would void every auction. The
-    table may be divided into folders by further columns, such as a date.
+    Spark alone would fill a missing column with nulls, which for bids would void their auctions.
+    The table may be divided into folders by declared or further columns, such as a date.
     """
-    declared, found = SCHEMAS[table], spark.read.parquet(path)
-    if extra := set(found.columns) - set(declared.names):
-        in_files = spark.read.parquet(path, recursiveFileLookup=True).columns
-        found = found.drop(*extra.difference(in_files))
-    check_schema(table, found.schema)
-    return spark.read.schema(declared).parquet(path).drop(*extra)
+    declared = SCHEMAS[table]
+    rows = spark.read.schema(declared).parquet(path)
+    for file in one_file_per_schema(spark, rows.inputFiles()):
+        file = unquote(file)
+        in_file = spark.read.parquet(_GLOB_CHARACTERS.sub(r"\\\g<0>", file)).schema
+        folders = re.search(r"(/[^/=]+=[^/]*)*/[^/]*$", file)[0]
+        absent = (field for field in declared if field.name not in in_file.names)
+        in_folders = [field for field in absent if f"/{field.name}=" in folders]
+        check_schema(table, StructType([*in_file, *in_folders]), file)
+    return rows.select(*declared.names)
 
 
 def read_table(spark: SparkSession, input_dir: str, table: str) -> DataFrame:

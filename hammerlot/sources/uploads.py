@@ -1,12 +1,10 @@
 """Bulk uploads as CSV files: UTF-8, a header line, and quotes doubled inside quoted fields.
 
 An empty unquoted field is null and ``""`` is empty text. Text is never trimmed. Times are ISO 8601
-and in UTC unless they name an offset. Fields may span lines, so Spark reads each file in one task:
-a large upload should come as many files.
+and in UTC unless they name an offset. Fields may span lines, so one task puts each file's lines in
+order: a large upload should come as many files.
 """
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
@@ -15,6 +13,7 @@ from hammerlot.functions.rules import named
 from hammerlot.functions.text import ISO_MICROSECONDS, WHITE_SPACE, exact_json
 from hammerlot.operators.joins import flag_known
 from hammerlot.session import materialize
+from hammerlot.sources.csv_records import fields, is_well_formed, read_records
 from hammerlot.sources.schemas import ID, INT, PRICE, SCHEMAS, TEXT, TIME
 
 CSV_DIALECT = {
@@ -35,16 +34,13 @@ FIELD_PATTERNS = {
     TIME: rf"{_LOCAL_TIME}(Z|[+-]\d\d:\d\d(:\d\d)?)?",
 }
 
-# The ``bad_field`` of a record with too many or too few fields, and of all records in a file whose
-# header is missing or names other columns.
+# The ``bad_field`` of a record with an unclosed quote or too many or too few fields, and of all
+# records in a file whose header is missing or names other columns.
 WHOLE_RECORD = "(record)"
 WHOLE_FILE = "(header)"
 
 BYTE_ORDER_MARK = "\ufeff"
 
-# The parser gives up on a file, instead of a record, beyond this many fields in one record.
-MAX_FIELDS = 1_000_000
-
 
 def write_upload(rows: DataFrame, path: str) -> None:
     """Write ``rows`` as files that `read_upload` gives back unchanged."""
@@ -64,26 +60,21 @@ def _typed(field: StructField) -> Column:
 
 def _raw_records(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Each record as text in ``raw``, and whether its file ``has_header`` naming ``columns``."""
-    # Spark turns any field equal to `nullValue` into null, so that must be text no upload holds.
-    reader = spark.read.options(
-        **CSV_DIALECT,
-        multiLine=True,
-        maxColumns=MAX_FIELDS,
-        nullValue=uuid.uuid4().hex,
-        columnNameOfCorruptRecord="misshapen",
-    )
-    lines = reader.csv(path, ", ".join(f"{name} string" for name in [*columns, "misshapen"]))
-    as_header = F.btrim(F.concat_ws(",", *columns), F.lit(BYTE_ORDER_MARK + WHITE_SPACE))
-    lines = materialize(
-        lines.select(
-            "misshapen",
+    record, values = F.col("record"), F.col("values")
+    as_header = F.btrim(F.array_join(values, ","), F.lit(BYTE_ORDER_MARK + WHITE_SPACE))
+    lines = (
+        read_records(spark, path, len(columns))
+        .withColumn("values", F.when(is_well_formed(record, len(columns)), fields(record)))
+        .select(
+            "source_file",
             *named(
-                raw=F.struct(*columns),
-                source_file="_metadata.file_path",
-                is_header=as_header == ",".join(columns),
+                raw=F.struct(*(values[place].alias(name) for place, name in enumerate(columns))),
+                misshapen=F.when(values.isNull(), record),
+                is_header=as_header.eqNullSafe(",".join(columns)),
             ),
         )
     )
+    lines = materialize(lines)
     headed = lines.where("is_header").select("source_file").distinct()
     records = lines.where("NOT is_header")
     return flag_known(records, "source_file", headed, "source_file", "has_header")

@@ -7,10 +7,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from hammerlot.plans.deliveries import append_bids
-from hammerlot.session import materialize, shared_folder, short_lived_tables
-from hammerlot.sources.schemas import SchemaMismatchError
+from hammerlot.plans.maintenance import rebuild_site_tables
+from hammerlot.plans.settlement import settle_auctions
+from hammerlot.session import discard, materialize, shared_folder, short_lived_tables
+from hammerlot.sources.schemas import INPUTS, SchemaMismatchError
 from hammerlot.sources.store import Store, label_time, time_label
 from hammerlot.sources.tables import read_table
+from tests import small_site
 from tests.support import TICK, arrow_table, day, frame, published_files, rows_of
 
 
@@ -33,6 +36,33 @@ def test_an_input_with_another_schema_is_refused(spark, tmp_path, columns):
         read_table(spark, tmp_path, "categories")
 
 
+@pytest.mark.parametrize(
+    ("job", "n_files", "bad_file", "amount_type"),
+    [
+        (settle_auctions, 3, 0, None),
+        (settle_auctions, 3, 1, pa.float64()),
+        (rebuild_site_tables, 3, 2, None),
+        (rebuild_site_tables, 150, 99, None),
+    ],
+)
+def test_one_bad_file_stops_a_job_before_it_publishes(
+    spark, tmp_path, job, n_files, bad_file, amount_type
+):
+    folder = tmp_path / "odd name %20"
+    (folder / "bids.parquet").mkdir(parents=True)
+    for table in INPUTS.keys() - {"bids"}:
+        pq.write_table(arrow_table(table, []), folder / f"{table}.parquet")
+    good = arrow_table("bids", small_site.BIDS)
+    bad = good.drop_columns("amount")
+    bad = bad.append_column("amount", good["amount"].cast(amount_type)) if amount_type else bad
+    for number in range(n_files):
+        pq.write_table(bad if number == bad_file else good, folder / f"bids.parquet/part-{number}")
+
+    with pytest.raises(SchemaMismatchError, match=f"part-{bad_file}: amount"):
+        job(spark, str(folder), tmp_path)
+    assert not published_files(tmp_path)
+
+
 def test_times_stored_without_a_zone_are_read_as_utc(spark, tmp_path):
     users = arrow_table("users", [(1, "ada", None, day(1))])
     plain_times = users["created_at"].cast(pa.timestamp("us"))
@@ -103,6 +133,13 @@ def test_short_lived_tables_go_and_others_stay(spark):
     assert lasting.count() == 3
 
 
+def test_only_materialized_tables_can_be_discarded(spark, small_dir):
+    given, made = read_table(spark, small_dir, "users"), materialize(spark.range(3))
+    files = [Path(table.inputFiles()[0].removeprefix("file://")) for table in (given, made)]
+    discard(given, made)
+    assert [file.exists() for file in files] == [True, False]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

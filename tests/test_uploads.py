@@ -58,6 +58,22 @@ def test_unreadable_records_are_quarantined_with_their_text(spark, tmp_path):
     ]
 
 
+def test_a_broken_record_harms_only_itself(spark, tmp_path):
+    # These records are made up; the first and the last are deliberately broken.
+    titles = ["Lamp", '"Lamp, red"', '"Two\nlines"', '5" nail'] * 25
+    good = [f"{n},2,3,{title},5,,,2024-01-01T00:00:00Z" for n, title in enumerate(titles)]
+    lines = [HEADER, '-1,2,3,"Lamp', *good, "," * 1_100_000]
+    (tmp_path / "upload.csv").write_text("\n".join(lines))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    upload = read_upload(session, str(tmp_path), "item_requests")
+
+    expected = list(enumerate(title.strip('"') for title in titles))
+    assert rows_of(upload.where("status = 'loaded'"), "request_id", "title") == expected
+    quarantined = upload.where("status != 'loaded'").selectExpr("bad_field", "length(bad_text)")
+    assert rows_of(quarantined) == [(WHOLE_RECORD, 12), (WHOLE_RECORD, 1_100_000)]
+
+
 def test_broken_files_do_not_stop_the_others(spark, tmp_path):
     # These files are made up, and all but the first deliberately broken.
     record = "1,2,3,Lamp,5,,2024-01-09T00:00:00Z,2024-01-01T00:00:00Z\n"
