@@ -1,52 +1,71 @@
-"""Which category a title belongs in."""
+"""Which category a title belongs in, by naive Bayes over all words.
+
+The model is a table of how often each word occurs in each category, and titles are scored by a
+join with it. So the vocabulary can be any size, and a word of only a few listings still counts.
+"""
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hammerlot.functions.rules import constant, named
+from hammerlot.functions.rules import named
 from hammerlot.functions.text import words
+from hammerlot.operators.joins import lookup
+
+# Every word is taken to have this many more uses, spread like the listings over the categories. A
+# serial number that was seen once therefore says little, and a word seen dozens of times much.
+PRIOR_USES = 20
+
+# Every title holds this word, so that its counts are the sizes of the categories.
+_ANY_TITLE = ""
 
-VOCABULARY_SIZE = 2**16
 
-# Words in a smaller share of the titles, such as serial numbers, would only be learned by heart.
-MIN_WORD_SHARE = 0.0004
+def _title_words() -> Column:
+    return F.array_append(F.array_distinct(words("title")), _ANY_TITLE)
 
 
-def category_pipeline() -> Pipeline:
-    """Naive Bayes over the words of a title, which is trained by counting, without iterating."""
-    labels = StringIndexer(inputCol="category", outputCol="label", stringOrderType="alphabetAsc")
-    vocabulary = CountVectorizer(
-        inputCol="title_words",
-        outputCol="features",
-        vocabSize=VOCABULARY_SIZE,
-        minDF=MIN_WORD_SHARE,
-        binary=True,
+def word_counts(listings: DataFrame, categories: DataFrame) -> DataFrame:
+    """The model: ``n_titles`` for each ``word`` and each category that can still be selected."""
+    return (
+        listings.join(categories, "category_id", "left_semi")
+        .select("category_id", F.explode(_title_words()).alias("word"))
+        .groupBy("word", "category_id")
+        .agg(*named(n_titles="count(*)"))
     )
-    return Pipeline(stages=[labels, vocabulary, NaiveBayes(smoothing=0.1)])
 
 
-def _title_words() -> Column:
-    """A title's words and a blank one, so that the vocabulary is never empty."""
-    return F.array_append(words("title"), "").alias("title_words")
+def _evidence(model: DataFrame) -> DataFrame:
+    """What each word adds to a category's log-probability; nothing where they never met.
 
+    It is a decimal, so that equal titles get equal sums in whatever order their words are added.
+    """
+    sizes = model.where(F.col("word") == _ANY_TITLE)
+    share = F.col("n_titles") / sizes.select(F.sum("n_titles")).scalar()
+    shares = sizes.select("category_id", share.alias("share"))
+    gain = f"if(word = '{_ANY_TITLE}', ln(share), log1p(n_titles / ({PRIOR_USES} * share)))"
+    return lookup(model, shares, "category_id").select(
+        "word", *named(suggested_category_id="category_id", gain=f"CAST({gain} AS decimal(8,6))")
+    )
 
-def category_examples(listings: DataFrame, categories: DataFrame) -> DataFrame:
-    """The titles of all listings in a category that can still be selected."""
-    current = listings.join(categories, "category_id", "left_semi")
-    return current.select(_title_words(), *named(category="string(category_id)"))
 
+def suggest_categories(model: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """Add ``suggested_category_id`` and ``confidence``, going by each row's ``title`` alone.
 
-def suggest_categories(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
-    """Add ``suggested_category_id`` and ``confidence``, going by each row's ``title`` alone."""
-    if model is None:
-        return rows.select("*", *named(suggested_category_id="bigint(NULL)", confidence="0D"))
-    category_ids = constant([int(label) for label in model.stages[0].labels], "array<bigint>")
-    return model.transform(rows.select("*", _title_words())).select(
-        *rows.columns,
-        category_ids[F.col("prediction").cast("int")].alias("suggested_category_id"),
-        F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
+    ``key`` is unique. With an empty model there is no suggestion, and the confidence is 0.
+    """
+    # Scores are taken relative to the best, as their exponentials could overflow.
+    odds = "aggregate(scores, 0D, (total, score) -> total + exp(score - best))"
+    suggestions = (
+        lookup(rows.select(key, F.explode(_title_words()).alias("word")), _evidence(model), "word")
+        .groupBy(key, "suggested_category_id")
+        .agg(*named(score="sum(gain)"))
+        .groupBy(key)
+        .agg(
+            *named(
+                suggestion="min_by(suggested_category_id, struct(-score, suggested_category_id))",
+                best="max(score)",
+                scores="sort_array(collect_list(score))",
+            )
+        )
+        .select(key, *named(suggested_category_id="suggestion", confidence=f"1 / {odds}"))
     )
+    return rows.join(suggestions, key, "left").fillna({"confidence": 0.0})

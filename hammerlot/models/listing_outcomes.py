@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +15,11 @@ from hammerlot.functions.times import instant
 from hammerlot.models.training import with_probability
 from hammerlot.operators.auctions import SALE_PRICE, SOLD
 
-# The most frequent terms get a weight. At this size the price model is solved in a single pass.
-VOCABULARY_SIZE = 1024
+# Every term is hashed to a weight. Categories and ways of pricing have a table of their own, so
+# that title words cannot crowd them. The tables grow with the site, between these powers of two.
+TERMS = ["title_terms", "listing_terms"]
+HASH_BITS = (11, 20)
+
 SMALLEST_PRICE, LARGEST_PRICE = 0.01, 1e16
 
 # A starting price up to this only serves to draw bids, and says nothing about the item's worth.
@@ -33,38 +36,43 @@ NUMERIC_FEATURES = {
 
 
 def with_features(items: DataFrame) -> DataFrame:
-    """Add `NUMERIC_FEATURES` and the ``terms`` of each listing.
+    """Add `NUMERIC_FEATURES` and the ``title_terms`` and ``listing_terms`` of each listing.
 
     Title and category matter most when the prices reveal little, so each of their terms is tagged
     with the listing's way of pricing and gets a weight of its own for each.
     """
     pricing = f"string((starting_price <= {TOKEN_PRICE}, buy_now_price IS NULL))"
     headroom = "if(buy_now_price IS NULL, 0, floor(5 * (log_buy_now - log_start)))"
-    described = "array_append(title_words, concat('category=', category_id))"
+    category = "concat(pricing, ':', category_id)"
     return items.select(
         "*", *named(title_words=words("title"), pricing=pricing, **NUMERIC_FEATURES)
     ).selectExpr(
         "*",
-        f"concat(array(pricing, concat('headroom=', {headroom})),"
-        f" transform({described}, term -> concat(pricing, ':', term))) AS terms",
+        "transform(title_words, word -> concat(pricing, ':', word)) AS title_terms",
+        f"array(pricing, {category}, concat('headroom=', {headroom})) AS listing_terms",
     )
 
 
-def _pipeline(learner: Estimator) -> Pipeline:
-    terms = CountVectorizer(
-        inputCol="terms", outputCol="term_flags", vocabSize=VOCABULARY_SIZE, binary=True
-    )
-    features = VectorAssembler(inputCols=["term_flags", *NUMERIC_FEATURES], outputCol="features")
-    return Pipeline(stages=[terms, features, learner])
+def _pipeline(learner: Estimator, n_items: int) -> Pipeline:
+    size = 2 ** min(max(n_items.bit_length(), HASH_BITS[0]), HASH_BITS[1])
+    hashers = [
+        HashingTF(inputCol=terms, outputCol=f"{terms}_flags", numFeatures=size, binary=True)
+        for terms in TERMS
+    ]
+    columns = [*(hasher.getOutputCol() for hasher in hashers), *NUMERIC_FEATURES]
+    features = VectorAssembler(inputCols=columns, outputCol="features")
+    return Pipeline(stages=[*hashers, features, learner])
 
 
 def _examples(items: DataFrame, label: str) -> DataFrame:
-    return with_features(items).selectExpr("terms", *NUMERIC_FEATURES, f"{label} AS label")
+    return with_features(items).selectExpr(*TERMS, *NUMERIC_FEATURES, f"{label} AS label")
 
 
-def price_pipeline() -> Pipeline:
-    """Ridge regression of the logarithm of the price."""
-    return _pipeline(LinearRegression(regParam=1e-4, standardization=False))
+def price_pipeline(n_items: int) -> Pipeline:
+    """Ridge regression of the logarithm of the price, sized for ``n_items`` ended auctions."""
+    return _pipeline(
+        LinearRegression(regParam=1e-4, standardization=False, solver="l-bfgs", maxIter=60), n_items
+    )
 
 
 def price_examples(ended_items: DataFrame) -> DataFrame:
@@ -86,9 +94,9 @@ def predict_prices(model: PipelineModel | None, items: DataFrame) -> DataFrame:
     )
 
 
-def sale_pipeline() -> Pipeline:
-    """Logistic regression of whether an auction ends in a sale."""
-    return _pipeline(LogisticRegression(regParam=3e-4, standardization=False, maxIter=40))
+def sale_pipeline(n_items: int) -> Pipeline:
+    """Logistic regression of whether an auction ends in a sale, sized for ``n_items`` of them."""
+    return _pipeline(LogisticRegression(regParam=3e-4, standardization=False, maxIter=40), n_items)
 
 
 def sale_examples(ended_items: DataFrame) -> DataFrame:

@@ -3,16 +3,18 @@
 Reports are short and full of stock phrases, which an ordinary topic model mistakes for topics. But
 a greeting goes with any complaint, whereas one complaint goes with others of its kind. So words are
 placed by how often they meet in *different clauses* of a report, beyond chance, and reports are
-clustered by where their words lie. Stock phrases end up near the origin and carry no weight.
-"""
+clustered by where their words lie. Stock phrases end up near the origin and carry no weight. In a
+report of a single clause, all words meet.
 
-from collections.abc import Iterator
+The words' positions are a table with a row for every word. They are the leading directions of the
+word-by-word matrix of meetings, which is never built: each step of the iteration passes positions
+from words to their reports and back.
+"""
 
 import numpy as np
-import pandas as pd
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hammerlot.functions.rules import constant, named
@@ -20,74 +22,112 @@ from hammerlot.functions.text import words
 from hammerlot.models.clustering import best_k_means
 from hammerlot.operators.joins import lookup
 from hammerlot.operators.ordered import top_per_key
-from hammerlot.session import materialize, materialize_counted
+from hammerlot.session import discard, materialize, materialize_counted, materialize_measured
 
 TOPICS = 6
 KEYWORDS = 6
 UNSORTED = -1
-
-# The model is a square matrix of this many words, whatever the number of reports.
-VOCABULARY_SIZE = 1000
+ITERATIONS = 8
 
 CLAUSE_BREAK = r"[,.;:!?\r\n]+"
 
 
+def _in_other_clauses(value: str) -> str:
+    """SQL for the sum of ``value`` over the words in the other clauses of the row's report."""
+    in_report = f"sum({value}) OVER (PARTITION BY report_id"
+    return f"{in_report}) - {in_report}, clause)"
+
+
 def _clause_words(reports: DataFrame) -> DataFrame:
-    """The distinct words of every clause of every report, stop words aside."""
+    """The distinct words of every clause of every report, stop words aside.
+
+    A word meets ``n_met`` others, and the ``weight`` of a meeting is such that a report's sum to 1.
+    """
     stop_words = constant(StopWordsRemover.loadDefaultStopWords("english"), "array<string>")
-    clauses = F.posexplode(F.split("reason", CLAUSE_BREAK)).alias("clause", "text")
-    return reports.select("report_id", clauses).select(
-        "report_id", "clause", F.explode(F.array_except(words("text"), stop_words)).alias("word")
+    clauses = F.transform(
+        F.split("reason", CLAUSE_BREAK), lambda text: F.array_except(words(text), stop_words)
+    )
+    clauses = F.array_distinct(F.filter(clauses, lambda found: F.size(found) > 0))
+    return (
+        reports.select("report_id", clauses.alias("clauses"))
+        .withColumn("is_cut", F.size("clauses") > 1)
+        .selectExpr("report_id", "is_cut", "posexplode(clauses) AS (clause, found)")
+        .selectExpr("*", "posexplode(found) AS (place, word)")
+        .selectExpr("report_id", "if(is_cut, clause, place) AS clause", "word")
+        .withColumn("n_met", F.expr(_in_other_clauses("1")))
+        .withColumn("weight", F.expr("1 / greatest(sum(n_met) OVER (PARTITION BY report_id), 1)"))
     )
 
 
-def _meetings(uses: DataFrame, n_words: int) -> np.ndarray:
-    """How often each two words stand in different clauses of one report; each report weighs 1."""
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals = np.zeros((n_words, n_words))
-        for batch in batches:
-            for clauses, word_ids in zip(batch["clauses"], batch["word_ids"], strict=True):
-                present, places, n = np.unique(word_ids, return_inverse=True, return_counts=True)
-                apart = np.outer(n, n)
-                for in_clause in np.split(places, np.flatnonzero(np.diff(clauses)) + 1):
-                    apart[in_clause[:, None], in_clause] -= 1
-                totals[np.ix_(present, present)] += apart / apart.sum()
-        cells = np.flatnonzero(totals)
-        yield pd.DataFrame({"cell": cells, "weight": totals.flat[cells]})
-
-    cells = (
-        uses.groupBy("report_id")
-        .agg(*named(uses="sort_array(collect_list(struct(clause, word_id)))"))
-        .selectExpr("uses.clause AS clauses", "uses.word_id AS word_ids")
-        .where("array_min(clauses) < array_max(clauses)")
-        .mapInPandas(count, "cell long, weight double")
-        .groupBy("cell")
-        .agg(*named(weight="sum(weight)"))
-        .toArrow()
-    )
-    meetings = np.zeros((n_words, n_words))
-    meetings.flat[cells["cell"].to_numpy()] = cells["weight"].to_numpy()
-    return meetings
+def _transformed(vector: str, matrix: np.ndarray, origin: np.ndarray) -> Column:
+    """``(vector - origin) @ matrix``, as an array."""
 
+    def coordinate(axis: Column, shift: Column) -> Column:
+        products = F.zip_with(vector, axis, lambda x, y: x * y)
+        return F.aggregate(products, -shift, lambda total, product: total + product)
+
+    axes = constant(matrix.T.tolist(), "array<array<double>>")
+    return F.zip_with(axes, constant((origin @ matrix).tolist(), "array<double>"), coordinate)
 
-def _word_positions(meetings: np.ndarray, dimensions: int) -> np.ndarray:
-    """Correspondence analysis: the main directions in which words meet more than chance has it."""
-    joint = meetings / max(meetings.sum(), 1)
-    shares = joint.sum(axis=1)
-    # The added mean keeps a few rare words that always meet from claiming a direction.
-    scale = 1 / np.sqrt(shares + shares.mean() + np.finfo(float).eps)
-    beyond_chance = joint - np.outer(shares, shares)
-    strengths, directions = np.linalg.eigh(beyond_chance * np.outer(scale, scale))
-    return directions[:, -dimensions:] * strengths[-dimensions:].clip(min=0) * scale[:, None]
 
+def _outer_sum(rows: DataFrame, left: str, right: str, shape: tuple[int, int]) -> np.ndarray:
+    """The sum over all rows of the outer product of two short arrays."""
+    products = f"flatten(transform({left}, x -> transform({right}, y -> x * y)))"
+    cells = rows.selectExpr(f"posexplode({products})").groupBy("pos").sum("col").collect()
+    return np.reshape([value for _, value in sorted(cells)], shape)
 
-def _report_points(uses: DataFrame, positions: np.ndarray) -> DataFrame:
+
+def _pulled(uses: DataFrame, placed: DataFrame, width: int) -> DataFrame:
+    """Add to each ``placed`` word its ``pull``: the weighted sum of the positions that it meets."""
+    others = ", ".join(_in_other_clauses(f"position[{axis}]") for axis in range(width))
+    sums = ", ".join(f"sum(weight * others[{axis}])" for axis in range(width))
+    pulls = (
+        lookup(uses, placed.select("word", "position"), "word")
+        .selectExpr("word", "weight", f"array({others}) AS others")
+        .groupBy("word")
+        .agg(*named(pull=f"array({sums})"))
+    )
+    return placed.join(pulls, "word")
+
+
+def _word_positions(uses: DataFrame, dimensions: int) -> DataFrame | None:
+    """Correspondence analysis: the main directions in which words meet more than chance has it.
+
+    This is subspace iteration, with spare directions because some of the strongest are those in
+    which words avoid each other. There are no positions if no two words meet.
+    """
+    masses, found = materialize_measured(
+        uses.groupBy("word").agg(*named(mass="sum(weight * n_met)")).where("mass > 0"),
+        mean=F.avg("mass"),
+        total=F.sum("mass"),
+    )
+    if not found["total"]:
+        return None
+    width = 2 * dimensions + 4
+    start = f"transform(sequence(1, {width}), axis -> xxhash64(word, axis) / 9e18)"
+    # The added mean keeps a few rare words that always meet from claiming a direction.
+    state = masses.select("*", *named(inertia=F.col("mass") + found["mean"], pull=start))
+    for _ in range(ITERATIONS):
+        moved = state.withColumn("moved", F.expr("transform(pull, x -> x / inertia)"))
+        moments = _outer_sum(moved, "array_prepend(pull, mass)", "moved", (width + 1, width))
+        spreads, axes = np.linalg.eigh(moments[1:])
+        whitening = axes * (spreads > 1e-10 * spreads.max()) / np.sqrt(spreads.clip(min=1e-30))
+        position = _transformed("moved", whitening, origin=moments[0] / found["total"])
+        placed = moved.select("word", "mass", "inertia", position.alias("position"))
+        earlier, state = state, materialize(_pulled(uses, placed, width))
+        discard(earlier)
+
+    strengths, axes = np.linalg.eigh(_outer_sum(state, "position", "pull", (width, width)))
+    leading = axes[:, -dimensions:] * strengths[-dimensions:].clip(min=0)
+    position = _transformed("position", leading, origin=np.zeros(width))
+    return state.select("word", position.alias("position"))
+
+
+def _report_points(uses: DataFrame, positions: DataFrame, dimensions: int) -> DataFrame:
     """The direction in which each report's words lie, for the reports that have one."""
-    table = constant(positions.tolist(), "array<array<double>>")
-    sums = ", ".join(f"sum(position[{axis}])" for axis in range(positions.shape[1]))
+    sums = ", ".join(f"sum(position[{axis}])" for axis in range(dimensions))
     return (
-        uses.withColumn("position", table[F.col("word_id")])
+        lookup(uses, positions, "word")
         .groupBy("report_id")
         .agg(*named(point=f"array({sums})"))
         .withColumn("length", F.expr("sqrt(aggregate(point, 0D, (total, x) -> total + x * x))"))
@@ -109,12 +149,11 @@ def _keywords(uses: DataFrame, routes: DataFrame) -> DataFrame:
     )
 
 
-def _routes(uses: DataFrame, n_words: int, k: int) -> DataFrame | None:
+def _routes(uses: DataFrame, k: int) -> DataFrame | None:
     """The ``topic_id`` of each report that has telling words, and its ``fit``; None if none has."""
-    if n_words == 0:
+    if (positions := _word_positions(uses, k - 1)) is None:
         return None
-    positions = _word_positions(_meetings(uses, n_words), dimensions=k - 1)
-    points, n_points = materialize_counted(_report_points(uses, positions))
+    points, n_points = materialize_counted(_report_points(uses, positions, k - 1))
     if n_points == 0:
         return None
     model = best_k_means(points, k)
@@ -138,15 +177,8 @@ def route_reports(reports: DataFrame, k: int = TOPICS) -> DataFrame:
 
     A report without any telling word gets the topic `UNSORTED`, for a person to read.
     """
-    all_uses = materialize(_clause_words(reports))
-    frequent = all_uses.groupBy("word").agg(*named(n="count(DISTINCT report_id)")).where("n > 1")
-    ranked = frequent.orderBy(F.desc("n"), "word").limit(VOCABULARY_SIZE)
-    vocabulary, n_words = materialize_counted(
-        ranked.selectExpr("posexplode(sort_array(collect_list(word))) AS (word_id, word)")
-    )
-    uses = all_uses.join(vocabulary, "word")
-
-    routes = _routes(uses, n_words, k)
+    uses = materialize(_clause_words(reports))
+    routes = _routes(uses, k)
     if routes is None:
         routes = reports.selectExpr("report_id", "0 AS topic_id", "0D AS fit").limit(0)
     named_routes = lookup(routes, _keywords(uses, routes), "topic_id")

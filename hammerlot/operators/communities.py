@@ -12,12 +12,10 @@ from pyspark.sql import functions as F
 from hammerlot.functions.rules import named
 from hammerlot.operators.graphs import compose_labels, relabel
 from hammerlot.operators.joins import lookup
-from hammerlot.session import materialize, materialize_measured
+from hammerlot.session import discard, materialize, materialize_measured
 
-MAX_LEVELS = 20
-
-# The search ends once at most this share of a level's nodes would gain by merging.
-SETTLED_SHARE = 0.05
+# Every level merges a share of the nodes, so a search that needs this many has gone wrong.
+MAX_LEVELS = 200
 
 # Two nodes that join each other at once only swap places. So a level first lets nodes join heavier
 # ones, and then lets a random four in five reconsider.
@@ -55,7 +53,10 @@ def _move(arcs: DataFrame, members: DataFrame, total_weight: float, allowed: str
 
 
 def modularity_communities(arcs: DataFrame, max_levels: int = MAX_LEVELS) -> DataFrame:
-    """Give each ``node`` of an undirected graph with ``weight`` the ``label`` of its community."""
+    """Give each ``node`` of an undirected graph with ``weight`` the ``label`` of its community.
+
+    The search runs until no node gains by joining another, and fails if that takes ``max_levels``.
+    """
     nodes, graph = materialize_measured(
         arcs.groupBy("node").agg(*named(degree="sum(weight)")),
         weight=F.expr("coalesce(sum(degree), 1)"),
@@ -65,13 +66,14 @@ def modularity_communities(arcs: DataFrame, max_levels: int = MAX_LEVELS) -> Dat
         alone = nodes.selectExpr("*", f"{level} AS level", "node AS label")
         members, progress = materialize_measured(
             _move(arcs, alone, graph["weight"], TOWARDS_HEAVIER),
-            is_settled=F.expr(f"count_if(would_gain) <= {SETTLED_SHARE} * count(*)"),
+            is_settled=F.expr("count_if(would_gain) = 0"),
         )
         if progress["is_settled"]:
             return compose_labels([*levels, members])
-        members = materialize(_move(arcs, members, graph["weight"], FOUR_IN_FIVE))
-        levels.append(members)
-        nodes = members.groupBy(*named(node="label")).agg(*named(degree="sum(degree)"))
-        between = relabel(arcs, members).where("node != neighbour")
+        levels.append(materialize(_move(arcs, members, graph["weight"], FOUR_IN_FIVE)))
+        nodes = levels[-1].groupBy(*named(node="label")).agg(*named(degree="sum(degree)"))
+        between = relabel(arcs, levels[-1]).where("node != neighbour")
+        superseded = [members, arcs] if level else [members]
         arcs = materialize(between.groupBy("node", "neighbour").agg(*named(weight="sum(weight)")))
-    return compose_labels(levels)
+        discard(*superseded)
+    raise RuntimeError(f"The communities did not settle within {max_levels} levels.")

@@ -49,7 +49,7 @@ def predict_final_price(
     model = trained_model(
         Store(spark, output_dir, "price_model"),
         time_label(cutoff),
-        listing_outcomes.price_pipeline(),
+        listing_outcomes.price_pipeline(ended.count()),
         listing_outcomes.price_examples(ended),
     )
     return listing_outcomes.predict_prices(model, new)
@@ -68,7 +68,7 @@ def predict_sale(
     model = trained_model(
         Store(spark, output_dir, "sale_model"),
         time_label(cutoff),
-        listing_outcomes.sale_pipeline(),
+        listing_outcomes.sale_pipeline(ended.count()),
         listing_outcomes.sale_examples(ended),
     )
     return listing_outcomes.predict_sales(model, new, as_of)
@@ -100,15 +100,16 @@ def suggest_category(
 ) -> DataFrame:
     """Learn from the listings which category a title belongs in, and suggest one for new items."""
     site, store = Site(spark, input_dir), Store(spark, output_dir, "category_model")
-    examples = categories.category_examples(site["listings"], site["categories"])
-    model = trained_model(store, store.next_run(), categories.category_pipeline(), examples)
+    run = store.next_run()
+    store.publish(run, category_words=categories.word_counts(site["listings"], site["categories"]))
+    model = store.read("category_words", run)
     requests = (
         site["item_requests"]
         .where(f"NOT {blank('title')}")
         .selectExpr("request_id", "category_id AS given_category_id", "title")
         .distinct()
     )
-    return categories.suggest_categories(model, requests).drop("title")
+    return categories.suggest_categories(model, requests, "request_id").drop("title")
 
 
 def recommend_items(

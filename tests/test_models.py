@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from hammerlot.models import anomalies, lapses, recommendations, topics
+from hammerlot.models import anomalies, categories, lapses, recommendations, topics
 from hammerlot.plain_sql import complete_sql
 from hammerlot.plans import predictions
 from hammerlot.plans.site import DEFAULT_AS_OF
@@ -174,6 +174,40 @@ def test_topics_follow_the_complaint_and_not_the_greeting(spark):
     assert len({(i % 3, topic) for i, topic in routes}) == len({topic for _, topic in routes}) == 3
 
 
+def assert_routed_apart(spark, reports_by_topic):
+    reasons = [(topic, text) for topic, texts in enumerate(reports_by_topic) for text in texts]
+    rows = [(number, *reason) for number, reason in enumerate(reasons)]
+    reports = plain_frame(spark, "report_id reported_user_id reason", rows)
+    routes = set(rows_of(topics.route_reports(reports, k=3), "reported_user_id", "topic_id"))
+    assert sorted(topic for _, topic in routes) == [0, 1, 2]
+
+
+def test_reports_of_one_clause_are_routed(spark):
+    # These reports are made up for the test.
+    complaints = ["parcel never arrived", "obviously a fake watch", "sends rude messages"]
+    assert_routed_apart(spark, [[text] * 100 for text in complaints])
+
+
+def test_a_small_topic_is_found_among_many_words(spark):
+    rng = random.Random(0)
+
+    def report(topic):
+        return ", ".join(" ".join(f"t{topic}w{rng.randrange(520)}" for _ in "1234") for _ in "123")
+
+    sizes = enumerate([1500, 900, 300])
+    assert_routed_apart(spark, [[report(topic) for _ in range(n)] for topic, n in sizes])
+
+
+def test_a_word_of_few_listings_among_very_many_still_decides(spark):
+    listings = spark.range(100_035).selectExpr(
+        "if(id < 35, 9, id % 3) AS category_id",
+        "if(id < 35, 'saxophone', concat('thing', id % 3, ' no ', id)) AS title",
+    )
+    model = categories.word_counts(listings, spark.range(10).toDF("category_id"))
+    asked = plain_frame(spark, "id title", [(1, "Saxophone")])
+    assert categories.suggest_categories(model, asked, "id").first().suggested_category_id == 9
+
+
 def test_an_odd_combination_outranks_a_consistent_extreme(spark, site):
     inputs = site.tables(["users", "bids", "listings", "feedback"])
     activity = anomalies.account_activity(
