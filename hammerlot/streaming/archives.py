@@ -1,26 +1,47 @@
 """Storing arriving rows exactly once, however far apart their copies come.
 
-No watermark could bound the state that this takes, so the stored table itself is the memory.
+No watermark could bound the state that this takes, so the ids are remembered in a table by day.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from hammerlot.functions.times import is_late, utc_date
 from hammerlot.operators.bidding import screen_bids
 from hammerlot.operators.intake import registrations
+from hammerlot.operators.joins import for_keys
+from hammerlot.session import materialize
 from hammerlot.sources.store import Draft, Store
-from hammerlot.streaming.feeds import without_heartbeats
+from hammerlot.streaming.carried import SeenRows, first_arrivals
+from hammerlot.streaming.feeds import FEEDS, without_heartbeats
 from hammerlot.streaming.sinks import publish_batches
 
 
+def _archive(
+    stream: DataFrame, table: str, store: Store, keep: Callable[[DataFrame, Draft], object]
+) -> DataStreamWriter:
+    """Have ``keep`` store the rows of each batch that have never arrived before."""
+    feed = FEEDS[table]
+
+    def write(rows: DataFrame, draft: Draft) -> None:
+        seen, rows = SeenRows(store, draft, "seen_ids"), materialize(rows)
+        new = materialize(first_arrivals(rows, seen.on_days_of(rows), "id"))
+        keep(new, draft)
+        seen.write(new)
+
+    arrivals = without_heartbeats(stream, table).selectExpr("*", f"{feed.key} AS id")
+    return publish_batches(arrivals.withColumn("day", utc_date(feed.happened_at)), store, write)
+
+
 def registrations_writer(users: DataFrame, store: Store) -> DataStreamWriter:
     """Append one row to ``registration_info`` for each account that has none yet."""
 
-    def write(rows: DataFrame, draft: Draft) -> None:
-        draft.write("registration_info", store.unseen("registration_info", rows, "user_id"))
+    def keep(new: DataFrame, draft: Draft) -> None:
+        draft.write("registration_info", registrations(new))
 
-    return publish_batches(registrations(without_heartbeats(users, "users")), store, write)
+    return _archive(users, "users", store, keep)
 
 
 def bid_log_writer(
@@ -28,9 +49,10 @@ def bid_log_writer(
 ) -> DataStreamWriter:
     """Append every bid to ``screened_bid_log``, marked with what can be judged on its arrival."""
 
-    def write(rows: DataFrame, draft: Draft) -> None:
-        new = store.unseen("screened_bid_log", rows, "bid_id")
-        draft.write("screened_bid_log", screen_bids(new, listings, users))
+    def keep(new: DataFrame, draft: Draft) -> None:
+        marked = new.withColumns({"is_late": is_late("placed_at"), "placed_date": new["day"]})
+        bid_on = for_keys(listings, "item_id", new.select("item_id"))
+        bidders = for_keys(users, "user_id", new.select("bidder_id"))
+        draft.write("screened_bid_log", screen_bids(marked, bid_on, bidders))
 
-    marks = {"is_late": is_late("placed_at"), "placed_date": utc_date("placed_at")}
-    return publish_batches(without_heartbeats(bids, "bids").withColumns(marks), store, write)
+    return _archive(bids, "bids", store, keep)

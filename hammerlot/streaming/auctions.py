@@ -1,10 +1,12 @@
 """Running auctions live.
 
 A bid is applied only once no earlier one can still arrive on time, so nothing that has been
-announced is ever taken back. Late bids go to ``late_bids``, for the batch jobs to reconcile.
+announced is ever taken back. Late rows go to ``late_bids`` and ``late_listings``, for the batch
+jobs to reconcile. A batch works only on the auctions that are new, bid on or at their deadline.
 """
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,12 +14,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from hammerlot.functions.rules import named
 from hammerlot.functions.times import instant
-from hammerlot.operators import auctions, bidding, catalog
-from hammerlot.operators.joins import lookup, stack
+from hammerlot.operators import auctions, bidding
+from hammerlot.operators.joins import for_keys, lookup, stack
 from hammerlot.operators.ordered import Slicing, counted
-from hammerlot.session import materialize, materialize_counted
+from hammerlot.session import materialize, materialize_counted, run_concurrently
 from hammerlot.sources.schemas import SCHEMAS
 from hammerlot.sources.store import Draft, Store
+from hammerlot.streaming.carried import OpenRows
 from hammerlot.streaming.feeds import heartbeats
 from hammerlot.streaming.sinks import MicroBatch, publish_steps
 
@@ -37,7 +40,7 @@ def _advance(running: DataFrame, leads: DataFrame, now: datetime) -> DataFrame:
     highest = bidding.leading_bids(stack([standing.withColumn("outcome", F.lit("lead")), leads]))
     added = leads.groupBy("item_id").agg(*named(n_added="count_if(outcome = 'lead')"))
     listings = running.join(added, "item_id", "left").selectExpr(
-        *SCHEMAS["listings"].names, "n_leads + coalesce(n_added, 0) AS n_leads"
+        "item_id", *bidding.TERMS, "n_leads + coalesce(n_added, 0) AS n_leads"
     )
     return auctions.close_auctions(listings, highest, now)
 
@@ -71,24 +74,33 @@ def auctions_writer(
 ) -> DataStreamWriter:
     """Append lead changes and endings to ``auction_events``, and sales to ``auction_orders``."""
 
-    def step(batch: MicroBatch, draft: Draft) -> None:
-        now = batch.horizon
-        due, waiting, late = batch.release("bids", batch.carried("waiting_bids"))
-        running = batch.admit("listings", batch.carried("running_auctions"))
+    def settle(new: DataFrame, due: DataFrame, now: datetime, draft: Draft) -> None:
+        state = OpenRows(store, draft, "running_auctions", "item_id")
+        running = state.touched(new, due.select("item_id"), F.col("closed_at") < instant(now))
         running = materialize(running.fillna({"n_leads": 0}))
-        leads, n_leads = materialize_counted(_new_leads(running, due, users, now))
-        items = materialize(_advance(running, leads, now))
+        bidders = for_keys(users, "user_id", due.select("bidder_id"))
+        leads, n_leads = materialize_counted(_new_leads(running, due, bidders, now))
         not_yet_open = running.where(F.col("listed_at") > instant(now))
-        # An auction that closes exactly now is still open, so orders are complete only before it.
-        orders_complete_until = now - timedelta(microseconds=1)
+        advanced = stack([_advance(running, leads, now), not_yet_open])
+        items = state.write(advanced, is_over="availability = 0")
         draft.write_all(
             auction_events=_lead_events(running, leads, n_leads).union(_ending_events(items)),
             auction_orders=auctions.create_orders(items),
+        )
+
+    def step(batch: MicroBatch, draft: Draft) -> None:
+        due, waiting, late = batch.release("bids", batch.carried("waiting_bids"))
+        new, late_listings = batch.admit("listings")
+        # An auction that closes exactly now is still open, so orders are complete only before it.
+        orders_complete_until = batch.horizon - timedelta(microseconds=1)
+        set_aside = partial(
+            draft.write_all,
             order_heartbeats=heartbeats(store.spark, "auction_orders", [orders_complete_until]),
-            running_auctions=stack([catalog.available_items(items), not_yet_open]),
             waiting_bids=waiting,
             late_bids=late,
+            late_listings=late_listings,
         )
+        run_concurrently(store.spark, [partial(settle, new, due, batch.horizon, draft), set_aside])
 
     return publish_steps({"listings": listings, "bids": bids}, store, step)
 

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from hammerlot.operators.fulfillment import fulfill_orders
 from hammerlot.session import materialize
 from hammerlot.sources.store import Draft, Store
+from hammerlot.streaming.carried import OpenRows
 from hammerlot.streaming.sinks import MicroBatch, publish_steps
 
 
@@ -24,19 +25,22 @@ def fulfillment_writer(orders: DataFrame, events: DataFrame, store: Store) -> Da
     """Append each step that an order reaches to ``fulfillment_steps``, once and for good.
 
     Confirmations are applied in the order in which they happened, so one may arrive before its
-    order or its earlier step. Late ones go to ``late_events``. A finalized order is forgotten.
+    order or its earlier step. Late rows go to ``late_events`` and ``late_orders``. A batch works
+    only on the orders that are new or have a confirmation, and a finalized order is forgotten.
     """
 
     def step(batch: MicroBatch, draft: Draft) -> None:
         due, waiting, late = batch.release("order_events", batch.carried("waiting_events"))
-        unfinished = batch.admit("auction_orders", batch.carried("unfinished_orders"))
-        before = materialize(unfinished.withColumn("had_shipment", F.isnotnull("confirmed_at")))
-        after = materialize(fulfill_orders(before, due, batch.horizon))
+        new, late_orders = batch.admit("auction_orders")
+        state = OpenRows(store, draft, "unfinished_orders", "order_id")
+        touched = state.touched(new, due.select("order_id"))
+        before = materialize(touched.withColumn("had_shipment", F.isnotnull("confirmed_at")))
+        after = state.write(fulfill_orders(before, due, batch.horizon), "status = 'finalized'")
         draft.write_all(
             fulfillment_steps=_new_steps(after),
-            unfinished_orders=after.where("status != 'finalized'"),
             waiting_events=waiting,
             late_events=late,
+            late_orders=late_orders,
         )
 
     return publish_steps({"auction_orders": orders, "order_events": events}, store, step)
