@@ -3,7 +3,7 @@
 Counting pairs of items list by list costs the square of a list's length, which one robot's list
 would make unbearable. So only short lists are counted that way. Long ones count just as fully, by
 another route: items that are on exactly the same long lists form a *class* and differ only in their
-ids, so classes are compared in place of items.
+ids, so classes are compared in place of items, in blocks (see `overlaps`).
 """
 
 from pyspark.sql import DataFrame
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from hammerlot.functions.rules import named
 from hammerlot.operators.joins import lookup, spread, stack
 from hammerlot.operators.ordered import top_per_key
+from hammerlot.operators.overlaps import best_overlaps
 from hammerlot.session import materialize
 
 PARTNERS_SHOWN = 5
@@ -53,28 +54,6 @@ def _list_profiles(entries: DataFrame) -> DataFrame:
     )
 
 
-def _class_overlaps(class_lists: DataFrame) -> DataFrame:
-    """The pairs of classes that share at least two lists, a class with itself included.
-
-    Of the lists that two classes share, only one can be the longest of either. So a class's longest
-    list is left out of the pairing, which spares the longest of all, and is looked up afterwards.
-    """
-    shorter = class_lists.where("user_id != longest")
-    pairs = (
-        spread(shorter)
-        .join(_as_other(shorter), F.expr("user_id = other_user_id"))
-        .groupBy("class", "longest", "other_class", "other_longest")
-        .agg(*named(n_shorter="count(*)"))
-    )
-    for member, owner in [("other_class", "longest"), ("class", "other_longest")]:
-        held = class_lists.selectExpr(
-            f"class AS {member}", f"user_id AS {owner}", f"1 AS shares_{owner}"
-        )
-        pairs = pairs.join(held, [member, owner], "left")
-    n_common = "n_shorter + coalesce(shares_longest, shares_other_longest, 0) AS n_common"
-    return pairs.selectExpr("class", "other_class", n_common).where("n_common >= 2")
-
-
 def _best_pairs_on_long_lists(entries: DataFrame, profiles: DataFrame, k: int) -> DataFrame:
     """The pairs that could be among an item's best ``k`` on the strength of long lists alone.
 
@@ -83,8 +62,14 @@ def _best_pairs_on_long_lists(entries: DataFrame, profiles: DataFrame, k: int) -
     on_several = profiles.where("n_lists >= 2")
     leading = materialize(top_per_key(on_several, ["class"], ["item_id"], k + 1))
     class_lists = entries.join(leading.where("position = 1"), "item_id")
-    overlaps = _class_overlaps(materialize(class_lists.select("class", "longest", "user_id")))
-    partners = overlaps.join(_as_other(leading.select("class", "item_id")), "other_class")
+    overlaps = best_overlaps(class_lists.select("item_id", "longest", "user_id"), k + 1)
+    classes = leading.where("position = 1").select("class", "item_id")
+    partners = lookup(overlaps.join(classes, "item_id"), _as_other(classes), "other_item_id")
+    partners = lookup(
+        partners.select("class", "other_class", "n_common"),
+        _as_other(leading.select("class", "item_id")),
+        "other_class",
+    )
     return (
         lookup(on_several, _best_partners(partners, "class", k + 1), "class")
         .where("item_id != other_item_id")

@@ -1,5 +1,7 @@
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from hammerlot.operators.related_items import also_watched
@@ -23,6 +25,20 @@ def test_long_wishlists_count_in_full(spark, tmp_path, short_list_length):
     assert_matches_sql(result.toArrow(), input_dir, plain_sql("also_watched"))
 
 
+def test_many_differently_overlapping_long_lists_give_exact_partners(spark):
+    rng = np.random.default_rng(0)
+    held = np.array([rng.permutation(12_000) < 6000 for _ in range(30)])
+    wishlist = spark.createDataFrame(pa.table(list(held.nonzero()), ["user_id", "item_id"]))
+    found = also_watched(wishlist, spark.range(12_000).toDF("item_id")).where("item_id % 100 = 0")
+
+    expected = []
+    for item in range(0, 12_000, 100):
+        n_common = held[held[:, item]].sum(axis=0) * (np.arange(12_000) != item)
+        best = enumerate(np.argsort(-n_common, kind="stable")[:5], start=1)
+        expected += [(item, position, other, n_common[other]) for position, other in best]
+    assert rows_of(found.drop("similarity")) == expected
+
+
 def test_giant_wishlists_are_not_expanded_into_their_billions_of_pairs(spark):
     items = spark.range(60_000).toDF("item_id")
     wishlist = items.selectExpr("explode(array(1L, 2L, 3L)) AS user_id", "item_id")
