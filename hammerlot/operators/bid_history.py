@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from hammerlot.functions.money import MONEY, MONEY_TOTAL
 from hammerlot.functions.rules import first_match, named
 from hammerlot.functions.times import instant, micros, micros_between, shifted, utc_date
-from hammerlot.operators.bidding import BID_COLUMNS, BID_ORDER, TOOK_LEAD
+from hammerlot.operators.bidding import BID_COLUMNS, BID_ORDER, TOOK_LEAD, TOOK_PART
 from hammerlot.operators.joins import lookup, stack
 from hammerlot.operators.ordered import counted, nearest, scan, slice_derived
+from hammerlot.session import materialize
 
 # The most time that may be left on an auction in each phase. Any other bid is `earlier`.
 PHASES = {
@@ -70,20 +71,37 @@ def outbid_notices(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def bid_timing(outcomes: DataFrame, items: DataFrame) -> DataFrame:
+def bid_timing(outcomes: DataFrame, as_of: datetime) -> DataFrame:
     """Per category and phase, the bids on auctions that ran to their deadline and how many won."""
-    winners = items.where("state = 'sold_at_deadline'").select("item_id", "leading_bid_id")
     phases = {name: f"time_left <= {micros(most)}" for name, most in PHASES.items()}
-    return (
-        lookup(outcomes.where("outcome IN ('lead', 'too_low')"), winners, "item_id")
+    tallies = materialize(
+        outcomes.where(F.expr(TOOK_PART) & (F.col("closed_at") < instant(as_of)))
         .withColumn("time_left", micros_between("placed_at", "closed_at"))
-        .groupBy("category_id", first_match(phases, "earlier").alias("phase"))
+        .withColumn("phase", first_match(phases, "earlier"))
+        .groupBy("item_id", "category_id", "bidder_id", "phase")
         .agg(
             *named(
                 n_bids="count(*)",
-                n_bidders="count(DISTINCT bidder_id)",
                 n_leads="count_if(outcome = 'lead')",
-                n_wins="count_if(bid_id = leading_bid_id)",
+                best="max(amount) FILTER (WHERE outcome = 'lead')",
+                bought_now="any(outcome = 'buy_now')",
+            )
+        )
+    )
+    sold_at_deadline = (
+        tallies.groupBy("item_id")
+        .agg(*named(winning="max(best)", ended_early="any(bought_now)"))
+        .where("winning IS NOT NULL AND NOT ended_early")
+    )
+    return (
+        lookup(tallies, sold_at_deadline, "item_id")
+        .groupBy("category_id", "phase")
+        .agg(
+            *named(
+                n_bids="sum(n_bids)",
+                n_bidders="count(DISTINCT bidder_id)",
+                n_leads="sum(n_leads)",
+                n_wins="count_if(best = winning)",
             )
         )
         .withColumn("win_rate", F.expr("n_wins / n_bids"))

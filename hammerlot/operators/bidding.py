@@ -55,15 +55,26 @@ def screen_bids(bids: DataFrame, listings: DataFrame, users: DataFrame) -> DataF
     return joined.withColumn("screening", first_match(INVALID_BID_RULES, "eligible"))
 
 
+def _by_known_bidders(bids: DataFrame, users: DataFrame) -> DataFrame:
+    """The rows of ``bids`` whose ``bidder_id`` is a user."""
+    return bids.join(users.selectExpr("user_id AS bidder_id"), "bidder_id", "left_semi")
+
+
+def bids_within_terms(bids: DataFrame, listings: DataFrame, as_of: datetime) -> DataFrame:
+    """The bids placed by ``as_of`` that are valid if their bidder is known, with their listing."""
+    return lookup(_placed_by(bids, as_of), listings, "item_id").where(
+        "amount > 0 AND bidder_id != seller_id AND placed_at BETWEEN listed_at AND closed_at"
+    )
+
+
 def eligible_bids(
     bids: DataFrame, listings: DataFrame, users: DataFrame, as_of: datetime
 ) -> DataFrame:
-    """The valid bids placed by ``as_of``, each with all columns of its listing. Copies remain."""
-    bidders = users.selectExpr("user_id AS bidder_id")
-    by_known_bidders = _placed_by(bids, as_of).join(bidders, "bidder_id", "left_semi")
-    return lookup(by_known_bidders, listings, "item_id").where(
-        "amount > 0 AND bidder_id != seller_id AND placed_at BETWEEN listed_at AND closed_at"
-    )
+    """The valid bids placed by ``as_of``, each with all columns of its listing. Copies remain.
+
+    Bidders are checked first, so that the result is already divided by item.
+    """
+    return bids_within_terms(_by_known_bidders(bids, users), listings, as_of)
 
 
 def contending_bids(
@@ -72,12 +83,15 @@ def contending_bids(
     """The bids that took part in the auctions of ``items``, with the items' columns. Copies remain.
 
     These are the bids with a `TOOK_PART` outcome. The items already tell where bidding stopped, so
-    unlike `classify_bids` this needs no ordering.
+    unlike `classify_bids` this needs no ordering. ``items`` are usually a small part of all, so
+    the log is cut down to them before bidders are checked.
     """
-    return eligible_bids(bids, items, users, as_of).where(
+    in_time = bids_within_terms(bids, items, as_of).where(
         "state != 'sold_buy_now' OR placed_at < leading_since"
         " OR (placed_at = leading_since AND bid_id <= leading_bid_id)"
     )
+    # Spark would move a semi join back in front of the items. Ids are unique, so this one is alike.
+    return in_time.join(users.selectExpr("user_id AS bidder_id"), "bidder_id")
 
 
 def classify_bids(
@@ -100,6 +114,7 @@ def classify_bids(
     screened = slicing.join(_flag_bidders(slicing.rows, users), terms, "left")
     scanned = slicing.scan(
         screened.withColumn("fault", first_match(INVALID_BID_RULES)),
+        costly=True,
         prior_max=largest(F.expr("if(fault IS NULL AND amount > starting_price, amount, NULL)")),
     )
     return (

@@ -89,10 +89,19 @@ def moderation_queue(
     )
 
 
-def shill_bidding_suspects(outcomes: DataFrame, items: DataFrame) -> DataFrame:
+def shill_bidding_suspects(outcomes: DataFrame, as_of: datetime) -> DataFrame:
     """Pairs of a seller and a bidder who mostly pushes up that seller's prices without buying."""
-    ended = items.where("state != 'open'").select("item_id", "leader_id")
-    led = outcomes.where(TOOK_LEAD).select("item_id", "seller_id", "bidder_id").distinct()
+    is_over = (F.col("outcome") == "buy_now") | (F.col("closed_at") < instant(as_of))
+    led = materialize(
+        outcomes.where(TOOK_LEAD)
+        .groupBy("item_id", "seller_id", "bidder_id")
+        .agg(*named(best="max(amount)", is_over=F.bool_or(is_over)))
+    )
+    ended = (
+        led.groupBy("item_id")
+        .agg(*named(leader_id="max_by(bidder_id, best)", has_ended="any(is_over)"))
+        .where("has_ended")
+    )
     pairs = materialize(
         lookup(led, ended, "item_id")
         .groupBy("seller_id", "bidder_id")

@@ -19,7 +19,12 @@ from pyspark.sql import functions as F
 from hammerlot.functions.rules import named
 from hammerlot.functions.times import period_number, shifted
 from hammerlot.operators.joins import stack
-from hammerlot.session import materialize_counted, materialize_measured, shuffle_partitions
+from hammerlot.session import (
+    materialize,
+    materialize_counted,
+    materialize_measured,
+    shuffle_partitions,
+)
 
 # A key with fewer rows than this is not worth cutting. The session setting overrides it.
 MIN_SLICE_ROWS = 50_000
@@ -163,10 +168,13 @@ class Slicing:
         copies = _left_join_bounded(table, self._cuts, self._keys).withColumn(_SLICE, slices)
         return rows.join(copies.drop("_cuts"), [*self._keys, _SLICE], how)
 
-    def scan(self, rows: DataFrame, *, backwards: bool = False, **folds: Fold) -> DataFrame:
+    def scan(
+        self, rows: DataFrame, *, backwards: bool = False, costly: bool = False, **folds: Fold
+    ) -> DataFrame:
         """Add each fold over the earlier rows of the same key, or the later ones if backwards.
 
         The column `IS_REPEAT` marks rows equal in key and order to the one passed before them.
+        With hot keys, ``rows`` are needed twice; if they are ``costly``, they are stored between.
         """
         slice_key = [*self._keys, _SLICE]
         frame = _preceding(slice_key, self._order, backwards)
@@ -175,7 +183,10 @@ class Slicing:
         within[IS_REPEAT] = reduce(and_, same)
         if self._cuts is None:
             return rows.withColumns(within)
-        scanned = rows.repartition(*slice_key).withColumns(within)
+        if costly:
+            rows = scanned = materialize(rows.withColumns(within))
+        else:
+            scanned = rows.repartition(*slice_key).withColumns(within)
         merged = {n: fold.merge(F.col(n), F.col(f"_carried_{n}")) for n, fold in folds.items()}
         return (
             _left_join_bounded(scanned, self._carried(rows, folds, backwards), slice_key)

@@ -9,7 +9,7 @@ from hammerlot.functions.money import MONEY_TOTAL, total, total_or_zero
 from hammerlot.functions.rules import named
 from hammerlot.functions.times import utc_month
 from hammerlot.operators.auctions import SALE_PRICE, SOLD
-from hammerlot.operators.bidding import eligible_bids
+from hammerlot.operators.bidding import bids_within_terms
 from hammerlot.operators.fulfillment import order_parties
 from hammerlot.operators.joins import flag_known, lookup, stack
 from hammerlot.operators.ordered import rank_spans, scan_table, summed
@@ -122,7 +122,9 @@ def auction_funnel(
     """Per category and month of listing, how many ended auctions reached each later stage."""
     # A sold item was bid on, so the bid log is needed only for the unsold ones.
     unsold = items.where("state = 'unsold'")
-    tried = eligible_bids(bids, unsold, users, as_of).select("item_id").distinct()
+    bidders = bids_within_terms(bids, unsold, as_of).select("item_id", "bidder_id").distinct()
+    known = bidders.join(users.selectExpr("user_id AS bidder_id"), "bidder_id")
+    tried = known.select("item_id").distinct()
     progress = with_rating_flags(orders, feedback, as_of, roles=["buyer"])
     return (
         flag_known(items.where("state != 'open'"), "item_id", tried, "item_id", "was_tried")

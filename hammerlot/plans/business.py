@@ -68,8 +68,7 @@ def auction_funnel(
 
 def bid_timing(spark: SparkSession, input_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Show when in an auction people bid, and how often last-minute bids win."""
-    site = Site(spark, input_dir, as_of)
-    return bid_history.bid_timing(site.bid_outcomes, site.items)
+    return bid_history.bid_timing(Site(spark, input_dir, as_of).bid_outcomes, as_of)
 
 
 def rating_at_sale(

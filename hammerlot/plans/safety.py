@@ -13,8 +13,7 @@ def shill_bidding_suspects(
     spark: SparkSession, input_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Flag bidders who mostly push up one seller's prices and seldom end up buying."""
-    site = Site(spark, input_dir, as_of)
-    return moderation.shill_bidding_suspects(site.bid_outcomes, site.items)
+    return moderation.shill_bidding_suspects(Site(spark, input_dir, as_of).bid_outcomes, as_of)
 
 
 def retaliatory_feedback(spark: SparkSession, input_dir: str) -> DataFrame:

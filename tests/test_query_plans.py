@@ -3,14 +3,17 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from hammerlot.operators.joins import lookup
+from hammerlot.operators.ordered import MIN_SLICE_ROWS_SETTING
 from hammerlot.plain_sql import plain_sql
-from hammerlot.plans import lookups, settlement, shoppers
+from hammerlot.plans import business, lookups, orders, safety, settlement, shoppers
 from hammerlot.plans.deliveries import append_bids
 from hammerlot.plans.site import SETTLED_DIR_SETTING
 from hammerlot.session import apply_runtime_defaults
 from hammerlot.sources.store import Store
+from hammerlot.streaming.logins import valid_logins
 from tests.awkward_site import AwkwardSite
 from tests.support import assert_matches_sql, day, frame, write_site
 
@@ -57,6 +60,65 @@ def test_settlement_shuffles_only_the_two_sides_of_its_two_joins(large, plan_of,
     assert plan_of(job(large, small_dir)).count("Exchange") == 4
 
 
+def shuffles_of_each_bid_scan(plan):
+    """For each scan of the bids' amounts, the shuffles before its rows are first aggregated."""
+    above = []
+    for line in plan.splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        above = [node for node in above if node[0] < depth] + [(depth, line)]
+        if re.search(r"FileScan parquet \[[^]]*amount.*bids\.parquet", line):
+            path = "".join(node for _, node in above).rpartition("Aggregate")[2]
+            yield path.count("Exchange hashpartitioning")
+
+
+@pytest.mark.parametrize(
+    ("job", "shuffles"),
+    [
+        (settlement.classify_bids, [2]),
+        (business.bid_timing, [2]),
+        (safety.shill_bidding_suspects, [2]),
+        (orders.overdue_orders, [2, 2]),
+        (business.auction_funnel, [2, 1]),
+    ],
+)
+def test_passes_over_bids_with_hot_items(large, plan_of, awkward_dir, monkeypatch, job, shuffles):
+    """Counts every step that reads the amounts, stored or returned; cut points need only keys."""
+    large.conf.set(MIN_SLICE_ROWS_SETTING, "5")
+    steps, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, *arguments, **options):
+        steps.append(writer._df)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    steps.append(job(large, awkward_dir))
+    assert [n for step in steps for n in shuffles_of_each_bid_scan(plan_of(step))] == shuffles
+
+
+def test_bids_are_cut_down_to_their_items_before_bidders_are_checked(large, plan_of, small_dir):
+    for job in (orders.overdue_orders, business.auction_funnel):
+        above_scan = plan_of(job(large, small_dir)).partition("bids.parquet")[0]
+        assert re.findall(r"Exchange hashpartitioning\((\w+)", above_scan)[-1] == "item_id"
+
+
+def test_a_hot_credential_is_spread_over_tasks(large, plan_of):
+    large.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    large.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    large.conf.set("spark.sql.shuffle.partitions", "32")
+    # The names and digests are made up for the test.
+    users = large.range(90_000, numPartitions=8).selectExpr(
+        "id AS user_id", "string(id) AS username", "'digest' AS credential_digest"
+    )
+    attempts = users.selectExpr(
+        "xxhash64(user_id) AS attempt_id",
+        "if(user_id % 3 = 0, '0', username) AS username",
+        "credential_digest",
+    )
+    checked = valid_logins(attempts, users).selectExpr("count(user_id)", "max(attempt_id)")
+    assert checked.collect()[0][0] == 90_000
+    assert "skew=true" in plan_of(checked)
+
+
 def test_a_top_list_is_cut_before_the_shuffle(large, plan_of, small_dir):
     plan = plan_of(shoppers.category_front_pages(large, small_dir))
     assert re.search("WindowGroupLimit.*Partial", plan)
