@@ -6,7 +6,11 @@ from pyspark.sql import functions as F
 from hammerlot.functions.rules import named
 
 
-def _checksum(columns: list[str], copies: str) -> Column:
+class DamagedCopyError(RuntimeError):
+    """A copy of a table does not hold the rows that it should."""
+
+
+def checksum(columns: list[str], copies: str = "1") -> Column:
     """The sum of all row hashes, which row order and file layout cannot affect.
 
     The hash skips nulls, so each column is preceded by a flag; otherwise a value and a null could
@@ -19,7 +23,7 @@ def _checksum(columns: list[str], copies: str) -> Column:
 
 def fingerprint(rows: DataFrame) -> DataFrame:
     """One row with the table's ``n_rows`` and ``checksum``."""
-    return rows.agg(*named(n_rows="count(*)", checksum=_checksum(rows.columns, "1")))
+    return rows.agg(*named(n_rows="count(*)", checksum=checksum(rows.columns)))
 
 
 def compare_copy(original: DataFrame, copy: DataFrame) -> DataFrame:
@@ -39,6 +43,6 @@ def compare_copy(original: DataFrame, copy: DataFrame) -> DataFrame:
             n_rows="coalesce(sum(_found), 0)",
             n_missing="coalesce(sum(greatest(_expected - _found, 0)), 0)",
             n_extra="coalesce(sum(greatest(_found - _expected, 0)), 0)",
-            checksum=_checksum(original.columns, "_found"),
+            checksum=checksum(original.columns, "_found"),
         )
     )

@@ -47,25 +47,33 @@ def rating_lookup(feedback: DataFrame, keys: DataFrame, role: str) -> DataFrame:
 
 
 def merge_ratings(stored: DataFrame, new_feedback: DataFrame) -> DataFrame:
-    """The `rating_totals` that new feedback changes, with ``n_before`` and ``avg_before``."""
-    before = stored.selectExpr(
-        *RATED, "n_ratings AS n_before", "rating_sum AS sum_before", "avg_rating AS avg_before"
-    )
+    """The `rating_totals` that new feedback changes."""
+    before = stored.selectExpr(*RATED, "n_ratings AS n_before", "rating_sum AS sum_before")
     return (
         rating_totals(new_feedback)
         .join(before, RATED, "left")
         .fillna({"n_before": 0, "sum_before": 0})
         .selectExpr(
-            *RATED,
-            "n_before",
-            "avg_before",
-            "n_before + n_ratings AS n_ratings",
-            "sum_before + rating_sum AS rating_sum",
+            *RATED, "n_before + n_ratings AS n_ratings", "sum_before + rating_sum AS rating_sum"
         )
         .withColumn("avg_rating", F.expr("rating_sum / n_ratings"))
     )
 
 
+def rating_changes(merged: DataFrame, new_feedback: DataFrame) -> DataFrame:
+    """The ratings that ``new_feedback`` touches, before and after it went into ``merged``."""
+    added = rating_totals(new_feedback).selectExpr(*RATED, "n_ratings n_new", "rating_sum sum_new")
+    return merged.join(added, RATED).select(
+        *RATED,
+        *named(
+            n_before="n_ratings - n_new",
+            avg_before="try_divide(rating_sum - sum_new, n_ratings - n_new)",
+            n_after="n_ratings",
+            avg_after="avg_rating",
+        ),
+    )
+
+
 def rating_at_sale(orders: DataFrame, feedback: DataFrame) -> DataFrame:
     """Each order with the ratings that its seller and its buyer had just before the sale."""
     order_columns = ["order_id", "seller_id", "buyer_id", "price"]

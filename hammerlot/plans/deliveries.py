@@ -1,11 +1,11 @@
 """Keeping stored tables up to date as batches of bids and confirmations are delivered.
 
-Each delivery becomes one version, labelled with its last arrival. One that is published already is
-skipped, so after a stop a job carries on with the first unfinished one, and a month that has grown
-since is applied again. Rows after ``as_of`` are ignored, so each such time has a store of its own.
+Each delivery becomes one version, which holds only the rows that it changes and notes a checksum of
+every month applied so far. So after a stop a job carries on with the first unfinished month, and a
+later run applies just the months that have grown, or that a later ``as_of`` reveals more of.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from datetime import date, datetime
 from typing import NamedTuple
 
@@ -14,32 +14,63 @@ from pyspark.sql import functions as F
 
 from hammerlot.functions.money import total
 from hammerlot.functions.rules import named
-from hammerlot.functions.times import from_micros, in_month, utc_date, utc_month
-from hammerlot.operators import auctions, bidding, fulfillment
+from hammerlot.functions.times import as_utc, in_month, instant, utc_date, utc_month
+from hammerlot.operators import auctions, bidding, copies, fulfillment
+from hammerlot.operators.joins import for_keys
 from hammerlot.plans.site import DEFAULT_AS_OF, Site
-from hammerlot.sources.store import Store, time_label
-from hammerlot.sources.tables import empty_table
+from hammerlot.session import materialize, short_lived_tables
+from hammerlot.sources.store import Draft, Store, time_label
 
-BEFORE_ANY_DELIVERY = "0000-start"
+BID_STORE = "bids"
 
 
 class Delivery(NamedTuple):
-    """A batch of log rows, the month that it is booked under, and the label of its version."""
+    """A batch of log rows, the month that it is booked under, and a checksum of the rows."""
 
     rows: DataFrame
     month: date
-    version: str
+    checksum: str
 
 
 def monthly_deliveries(log: DataFrame) -> list[Delivery]:
     """A log as one batch per UTC month of ``received_at``, oldest first."""
-    months = log.groupBy(utc_month("received_at")).agg(F.max(F.unix_micros("received_at")))
+    months = log.groupBy(utc_month("received_at")).agg(copies.checksum(log.columns[:1]))
     return [
-        Delivery(log.where(in_month("received_at", month)), month, time_label(from_micros(last)))
-        for month, last in sorted(months.collect())
+        Delivery(log.where(in_month("received_at", month)), month, checksum)
+        for month, checksum in sorted(months.collect())
     ]
 
 
+def _progress(store: Store, as_of: datetime) -> dict:
+    """What the store has applied. It cannot go back behind the time that it has reached."""
+    note = store.latest_note()
+    if note.get("as_of", "") > time_label(as_of):
+        raise ValueError(f"{store.root.path} is already at {note['as_of']}.")
+    return note
+
+
+def _unapplied(
+    store: Store, log: DataFrame, happened_at: str, as_of: datetime
+) -> Iterator[tuple[Delivery, dict]]:
+    """The deliveries up to ``as_of`` that the store lacks, each with the note that records it."""
+    note = _progress(store, as_of) | {"as_of": time_label(as_of)}
+    for delivery in monthly_deliveries(log.where(F.col(happened_at) <= instant(as_of))):
+        if note.get(str(delivery.month)) != delivery.checksum:
+            note = note | {str(delivery.month): delivery.checksum}
+            yield delivery, note
+
+
+def _monthly_changes(store: Store, table: str, key: str, before: set[str]) -> DataFrame:
+    """A change log with one row per month and ``key``, also where a month came in several runs."""
+    log = store.read_history(table)
+    ends = (
+        (F.min_by if name in before else F.max_by)(name, "version").alias(name)
+        for name in log.columns
+        if name not in ("batch_month", key, "version")
+    )
+    return log.groupBy("batch_month", key).agg(*ends)
+
+
 def append_bids(
     spark: SparkSession, deliveries: Iterable[DataFrame], output_dir: str | None = None
 ) -> DataFrame:
@@ -48,7 +79,7 @@ def append_bids(
     Invalid and late bids are kept. The log is divided by the UTC day of ``placed_at``, and a late
     bid adds a file to its day without touching the others.
     """
-    store = Store(spark, output_dir, "bids")
+    store = Store(spark, output_dir, BID_STORE)
     for bids in deliveries:
         dated = bids.withColumn("placed_date", utc_date("placed_at"))
         store.append_new(store.next_run(), "bid_log", dated, "bid_id")
@@ -73,21 +104,20 @@ def append_bid_delivery(
     return append_bids(spark, [Site(spark, input_dir)["bids"]], output_dir)
 
 
-def apply_bid_batch(store: Store, site: Site, delivery: Delivery) -> None:
-    """Merge one batch into the stored highest bids, and log the changes.
+def _merge_bids(store: Store, draft: Draft, site: Site, delivery: Delivery) -> None:
+    """Write the highest bids that one batch changes, and the log of those changes.
 
-    Only the batch and the stored winners compete. That holds for late bids too, which can take the
-    lead with an equal amount or lower the highest bid by having reached buy-now first.
+    Only the batch and the stored winners of its items compete. That holds for late bids too, which
+    can take the lead with an equal amount or lower the highest bid by having reached buy-now first.
     """
-    if store.has(delivery.version):
-        return
-    store.require_newest(delivery.version)
-    before = store.read("highest_bids")
-    challengers = bidding.highest_bids(delivery.rows, site["listings"], site["users"], site.as_of)
-    with store.publishing(delivery.version) as draft:
-        after = draft.write("highest_bids", bidding.best_offers(before.unionByName(challengers)))
-        changes = bidding.highest_bid_changes(before, after)
-        draft.write("highest_bid_changes", changes.withColumn("batch_month", F.lit(delivery.month)))
+    challengers = materialize(
+        bidding.highest_bids(delivery.rows, site["listings"], site["users"], site.as_of)
+    )
+    before = store.read_upserted("highest_bids", ["item_id"], only=challengers)
+    winners = bidding.best_offers(before.unionByName(challengers))
+    after = draft.write("highest_bids", winners.join(before, ["item_id", "bid_id"], "left_anti"))
+    changes = bidding.highest_bid_changes(before, after)
+    draft.write("highest_bid_changes", changes.withColumn("batch_month", F.lit(delivery.month)))
 
 
 def merge_highest_bids(
@@ -97,31 +127,34 @@ def merge_highest_bids(
     as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
     """Update each item's stored highest bid month by month, and return the log of changes."""
-    site = Site(spark, input_dir, as_of)
-    store = Store(spark, output_dir, f"highest_bids_{time_label(as_of)}")
-    for delivery in monthly_deliveries(site["bids"]):
-        apply_bid_batch(store, site, delivery)
-    return store.read_appended("highest_bid_changes")
+    site, store = Site(spark, input_dir, as_of), Store(spark, output_dir, "highest_bids")
+    for delivery, note in _unapplied(store, site["bids"], "placed_at", as_of):
+        with short_lived_tables(), store.publishing(store.next_run()) as draft:
+            _merge_bids(store, draft, site, delivery)
+            draft.write_note(note)
+    return _monthly_changes(store, "highest_bid_changes", "item_id", {"action", "old_max_bid"})
 
 
-def apply_event_batch(store: Store, delivery: Delivery, as_of: datetime) -> None:
-    """Apply one batch of confirmations to the stored orders and shipments, and log the changes.
+def _advance_orders(
+    store: Store, draft: Draft, orders: DataFrame, events: DataFrame, month: date, as_of: datetime
+) -> None:
+    """Write ``orders`` with the ``events`` and their own waiting ones applied, and log the changes.
 
-    Shipping confirmations that lack an earlier order confirmation are kept for later batches.
+    An event waits if its order is unknown so far, or if it is a shipping confirmation that lacks
+    an earlier order confirmation.
     """
-    if store.has(delivery.version):
-        return
-    store.require_newest(delivery.version)
-    before = store.read("auction_orders")
-    events = store.read("waiting_events").unionByName(delivery.rows)
-    with store.publishing(delivery.version) as draft:
-        after = draft.write("auction_orders", fulfillment.fulfill_orders(before, events, as_of))
-        changes = fulfillment.status_changes(before, after)
-        draft.write_all(
-            shipping_details=fulfillment.shipping_details(after),
-            waiting_events=fulfillment.premature_shipping(after, events, as_of),
-            order_status_changes=changes.withColumn("batch_month", F.lit(delivery.month)),
-        )
+    before = materialize(orders)
+    waited = for_keys(store.read_appended("waiting_events"), "order_id", before.select("order_id"))
+    fulfilled = fulfillment.fulfill_orders(before, waited.unionByName(events), as_of)
+    after = draft.write("auction_orders", fulfilled)
+    changes = fulfillment.status_changes(before, after)
+    without_order = events.where("order_id IS NOT NULL").join(after, "order_id", "left_anti")
+    premature = fulfillment.premature_shipping(after, events, as_of)
+    draft.write_all(
+        shipping_details=fulfillment.shipping_details(changes),
+        waiting_events=without_order.unionByName(premature),
+        order_status_changes=changes.withColumn("batch_month", F.lit(month)),
+    )
 
 
 def merge_order_status(
@@ -130,16 +163,21 @@ def merge_order_status(
     output_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
-    """Apply confirmations to the stored orders month by month, and return the log of changes."""
-    site = Site(spark, input_dir, as_of)
-    store = Store(spark, output_dir, f"order_status_{time_label(as_of)}")
-    if not store.has(BEFORE_ANY_DELIVERY):
-        store.publish(
-            BEFORE_ANY_DELIVERY,
-            auction_orders=auctions.create_orders(site.items),
-            shipping_details=empty_table(spark, "shipping_details"),
-            waiting_events=empty_table(spark, "waiting_events"),
-        )
-    for delivery in monthly_deliveries(site["order_events"]):
-        apply_event_batch(store, delivery, as_of)
-    return store.read_appended("order_status_changes")
+    """Apply confirmations to the stored orders month by month, and return the log of changes.
+
+    The first run for each ``as_of`` begins by adding the orders that the store lacks.
+    """
+    site, store = Site(spark, input_dir, as_of), Store(spark, output_dir, "order_status")
+    events, note = site["order_events"], _progress(store, as_of)
+    if note.get("as_of") != time_label(as_of):
+        with short_lived_tables(), store.publishing(store.next_run()) as draft:
+            new = store.unseen("auction_orders", auctions.create_orders(site.items), "order_id")
+            month = as_utc(as_of).date().replace(day=1)
+            _advance_orders(store, draft, new, events.limit(0), month, as_of)
+            draft.write_note(note | {"as_of": time_label(as_of)})
+    for delivery, note in _unapplied(store, events, "event_at", as_of):
+        with short_lived_tables(), store.publishing(store.next_run()) as draft:
+            touched = store.read_upserted("auction_orders", ["order_id"], only=delivery.rows)
+            _advance_orders(store, draft, touched, delivery.rows, delivery.month, as_of)
+            draft.write_note(note)
+    return _monthly_changes(store, "order_status_changes", "order_id", {"old_status"})

@@ -3,7 +3,8 @@
 Each job keeps the outcome of every request it has seen, refused ones included, and judges only
 requests that are new to it. A run publishes their outcomes together with the rows that the accepted
 ones add, so neither a replay nor a stop can add a row twice or leave one half stored. Version 0 of
-a store is a copy of the table that the site held before.
+a store is a copy of the table that the site held before, and every run first adopts the rows that
+this table has gained in other ways. To let one kind of request build on another, see `cycles`.
 """
 
 from collections.abc import Callable
@@ -16,17 +17,24 @@ from hammerlot.functions.times import instant
 from hammerlot.operators import intake, logins, ratings
 from hammerlot.operators.joins import upsert
 from hammerlot.plans.site import DEFAULT_AS_OF, Site
-from hammerlot.session import materialize, materialize_counted
+from hammerlot.session import materialize_counted
 from hammerlot.sources.store import Store, number_label
-from hammerlot.sources.tables import empty_table
 from hammerlot.sources.uploads import read_upload
 
 SEED = number_label(0)
 
 
-def _seed(store: Store, **tables: DataFrame) -> None:
-    if not store.has(SEED):
-        store.publish(SEED, **tables)
+def _adopt(
+    store: Store, site: Site, table: str, **derived: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Add the rows of the site's ``table`` that the store lacks, and their ``derived`` rows."""
+    version, rows = SEED, site[table]
+    if store.has(SEED):
+        version = store.next_run()
+        rows, n_rows = materialize_counted(store.unseen(table, rows, rows.columns[0]))
+        if n_rows == 0:
+            return
+    store.publish(version, **{table: rows}, **{name: of(rows) for name, of in derived.items()})
 
 
 def _take_in(
@@ -49,7 +57,7 @@ def _take_in(
 def create_users(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Create accounts and their registrations from sign-ups, giving a reason for each refusal."""
     site, store = Site(spark, input_dir), Store(spark, output_dir, "accounts")
-    _seed(store, users=site["users"], registration_info=intake.registrations(site["users"]))
+    _adopt(store, site, "users", registration_info=intake.registrations)
     return _take_in(
         store,
         "user_request_outcomes",
@@ -63,7 +71,7 @@ def create_users(spark: SparkSession, input_dir: str, output_dir: str | None = N
 def add_items(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate sellers' requests for new auctions, and add the good ones to the listings."""
     site, store = Site(spark, input_dir), Store(spark, output_dir, "auctions")
-    _seed(store, listings=site["listings"])
+    _adopt(store, site, "listings")
     outcomes = _take_in(
         store,
         "item_request_outcomes",
@@ -77,7 +85,7 @@ def add_items(spark: SparkSession, input_dir: str, output_dir: str | None = None
 
 
 def _take_in_feedback(store: Store, site: Site) -> DataFrame:
-    _seed(store, feedback=site["feedback"])
+    _adopt(store, site, "feedback")
     return _take_in(
         store,
         "feedback_request_outcomes",
@@ -106,25 +114,19 @@ def refresh_ratings(
     output_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
-    """Merge newly accepted feedback into the stored ratings, and show whose rating moved last.
+    """Merge newly accepted feedback into the stored ratings, and show whose rating it has moved.
 
     Every version of the feedback becomes the version of the ratings with the same label, which is
-    how a rating is counted exactly once.
+    how a rating is counted exactly once. The result compares the ratings with and without all
+    accepted requests, whichever run took them in.
     """
     feedback, store = Store(spark, output_dir, "feedback"), Store(spark, output_dir, "ratings")
-    _take_in_feedback(feedback, Site(spark, input_dir, as_of))
-    _seed(
-        store,
-        ratings=ratings.rating_totals(feedback.read("feedback", SEED)),
-        rating_changes=empty_table(spark, "rating_changes"),
-    )
+    outcomes = _take_in_feedback(feedback, Site(spark, input_dir, as_of))
     for version in sorted(set(feedback.versions()) - set(store.versions())):
         stored = store.read("ratings")
-        merged = materialize(ratings.merge_ratings(stored, feedback.read("feedback", version)))
-        changes = merged.withColumnsRenamed({"n_ratings": "n_after", "avg_rating": "avg_after"})
-        updated = upsert(stored, merged, ratings.RATED)
-        store.publish(version, ratings=updated, rating_changes=changes)
-    return store.read("rating_changes")
+        merged = ratings.merge_ratings(stored, feedback.read("feedback", version))
+        store.publish(version, ratings=upsert(stored, merged, ratings.RATED))
+    return ratings.rating_changes(store.read("ratings"), intake.new_feedback(outcomes))
 
 
 def create_reports(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

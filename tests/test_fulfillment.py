@@ -2,7 +2,7 @@ import pytest
 
 from hammerlot.operators import fulfillment
 from hammerlot.plans import deliveries, maintenance
-from hammerlot.sources.store import Store, time_label
+from hammerlot.sources.store import Store
 from tests import small_site
 from tests.support import day, rows_of, write_site
 
@@ -39,8 +39,22 @@ def test_shipping_that_arrives_months_before_its_confirmation_takes_effect(spark
         ("created", day(8), day(9)),
         ("finalized", day(4), day(6)),
     ]
-    store = Store(spark, tmp_path, f"order_status_{time_label(small_site.AS_OF)}")
-    assert rows_of(store.read("shipping_details")) == [(1, day(4), day(6))]
+    store = Store(spark, tmp_path, "order_status")
+    assert rows_of(store.read_upserted("shipping_details", ["orderid"])) == [(1, day(4), day(6))]
+
+
+def test_a_later_run_adds_new_orders_and_applies_the_events_that_waited(spark, small_dir, tmp_path):
+    one_sale = write_site(tmp_path / "in", **small_site.TABLES | {"bids": small_site.BIDS[:3]})
+    deliveries.merge_order_status(spark, one_sale, tmp_path, day(15))
+    changes = deliveries.merge_order_status(spark, small_dir, tmp_path, day(16))
+
+    assert rows_of(changes, "order_id", "status") == [
+        (1, "finalized"),
+        (2, "confirmed"),
+        (5, "finalized"),
+    ]
+    with pytest.raises(ValueError, match="already at"):
+        deliveries.merge_order_status(spark, small_dir, tmp_path, day(15))
 
 
 def test_a_rebuild_settles_the_accounts_and_listings_that_it_takes_in(spark, tmp_path):

@@ -123,6 +123,17 @@ def test_a_later_delivery_is_judged_against_the_accounts_created_since(spark, tm
     assert rows_of(store.read_appended("registration_info")) == accounts
 
 
+def test_a_name_that_the_site_has_gained_between_runs_is_taken(spark, tmp_path):
+    first = write_site(tmp_path / "first", users=small_site.USERS[:1])
+    submissions.create_users(spark, first, tmp_path)
+    later = {"users": small_site.USERS, "user_requests": [(10, "bo", "d", day(2))]}
+    outcomes = submissions.create_users(spark, write_site(tmp_path / "later", **later), tmp_path)
+
+    assert rows_of(outcomes, "status") == [("username_taken",)]
+    registered = Store(spark, tmp_path, "accounts").read_appended("registration_info")
+    assert rows_of(registered, "user_id") == [(1,), (2,), (3,)]
+
+
 def test_ratings_merged_run_by_run_equal_a_full_recount(spark, tmp_path):
     requests = [(10, 1, 3, 2, day(7)), (11, 1, 1, 3, day(9)), (12, 1, 3, 5, day(9))]
     changes = {"feedback": small_site.FEEDBACK[2:], "feedback_requests": requests}
@@ -132,6 +143,6 @@ def test_ratings_merged_run_by_run_equal_a_full_recount(spark, tmp_path):
     second = submissions.refresh_ratings(spark, input_dir, tmp_path, day(10))
 
     assert rows_of(first) == [(1, "seller", 1, 4.0, 2, 3.0)]
-    assert rows_of(second) == [(3, "buyer", 0, None, 1, 3.0)]
+    assert rows_of(second) == [(1, "seller", 1, 4.0, 2, 3.0), (3, "buyer", 0, None, 1, 3.0)]
     recount = rating_totals(Store(spark, tmp_path, "feedback").read_appended("feedback"))
     assert rows_of(Store(spark, tmp_path, "ratings").read("ratings")) == rows_of(recount)

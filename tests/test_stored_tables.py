@@ -7,7 +7,8 @@ from hammerlot.plans import deliveries, orders, settlement, submissions
 from hammerlot.plans.site import DEFAULT_AS_OF
 from hammerlot.sources.store import Store, time_label
 from hammerlot.streaming import backfills, replay
-from tests.support import HOUR, assert_matches_sql, published_files
+from tests import small_site
+from tests.support import HOUR, assert_matches_sql, day, published_files, rows_of, write_site
 
 
 @pytest.fixture
@@ -57,10 +58,21 @@ def test_restated_orders_equal_a_full_settlement(run, expect):
 
 
 def test_merged_highest_bids_equal_those_of_the_whole_log(run, expect):
-    stored = run(deliveries.merge_highest_bids).read("highest_bids")
+    stored = run(deliveries.merge_highest_bids).read_upserted("highest_bids", ["item_id"])
     expect(stored.drop("price"), "FROM {{highest_bids}}")
 
 
+def test_a_grown_month_is_merged_again_and_writes_only_its_changes(spark, small_dir, tmp_path):
+    deliveries.merge_highest_bids(spark, small_dir, tmp_path, day(15))
+    grown = {"bids": [*small_site.BIDS, (99, 4, 3, 30, day(2), day(2))]}
+    input_dir = write_site(tmp_path / "grown", **small_site.TABLES | grown)
+    changes = deliveries.merge_highest_bids(spark, input_dir, tmp_path, day(16))
+
+    assert rows_of(changes.where("item_id = 4"), "action", "max_bid") == [("insert", 30)]
+    last_written = Store(spark, tmp_path, "highest_bids").read("highest_bids")
+    assert rows_of(last_written, "item_id", "max_bid") == [(4, 30)]
+
+
 def test_each_confirmed_order_has_one_shipment(run, expect):
     stored = run(orders.fulfill_orders).read("shipping_details")
     expect(stored.select("orderid", "created_at"), "FROM {{create_shipments}}")
