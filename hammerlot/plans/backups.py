@@ -6,7 +6,7 @@ lifecycle rules, or whoever runs it, may remove.
 """
 
 from collections.abc import Mapping
-from datetime import date, timedelta
+from datetime import UTC, date, time, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +30,7 @@ BACKED_UP_TABLES = [
     "feedback",
 ]
 DEFAULT_SNAPSHOT_DATE = DEFAULT_AS_OF.date() + timedelta(days=1)
+SNAPSHOT_TIME = time(3, tzinfo=UTC)
 
 # A snapshot is kept on its own day and the six after it, so seven daily ones exist at any time.
 KEPT_FOR = timedelta(days=6)
@@ -39,7 +40,9 @@ _EXPIRED_MARK = "_EXPIRED"
 
 
 def _retained(store: Store) -> list[date]:
-    kept = (v for v in store.versions() if not store.root.exists(f"version={v}/{_EXPIRED_MARK}"))
+    """A snapshot's manifest is written last, so one without it is incomplete."""
+    complete = (v for v in store.versions() if store.root.exists(f"version={v}/manifest"))
+    kept = (v for v in complete if not store.root.exists(f"version={v}/{_EXPIRED_MARK}"))
     return [date.fromisoformat(version) for version in kept]
 
 
@@ -58,6 +61,18 @@ def _by_table(results: Mapping[str, DataFrame]) -> DataFrame:
     return stack(rows.withColumn("table_name", F.lit(table)) for table, rows in results.items())
 
 
+def fingerprints(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per ``table_name``, its ``n_rows`` and ``checksum``."""
+    return _by_table({name: copies.fingerprint(rows) for name, rows in tables.items()})
+
+
+def write_snapshot(store: Store, tables: Mapping[str, DataFrame], snapshot_date: date) -> None:
+    """Publish a copy of ``tables`` with a manifest that is computed from the written files."""
+    dates = named(snapshot_date=F.lit(snapshot_date), keep_until=F.lit(snapshot_date + KEPT_FOR))
+    with store.publishing(snapshot_date.isoformat()) as draft:
+        draft.write("manifest", fingerprints(draft.write_all(**tables)).select("*", *dates))
+
+
 def export_snapshot(
     spark: SparkSession,
     input_dir: str,
@@ -66,18 +81,11 @@ def export_snapshot(
 ) -> DataFrame:
     """Copy the stored tables into a dated snapshot, expire old ones, and return the manifest.
 
-    The manifest is computed from the written copy. A rerun for the same date keeps the snapshot
-    that exists.
+    A rerun for the same date keeps the snapshot that exists.
     """
     store, version = Store(spark, backup_dir, STORE), snapshot_date.isoformat()
     if not store.has(version):
-        with store.publishing(version) as draft:
-            written = draft.write_all(**Site(spark, input_dir).tables(BACKED_UP_TABLES))
-            prints = _by_table({name: copies.fingerprint(rows) for name, rows in written.items()})
-            dates = named(
-                snapshot_date=F.lit(snapshot_date), keep_until=F.lit(snapshot_date + KEPT_FOR)
-            )
-            draft.write("manifest", prints.select("*", *dates))
+        write_snapshot(store, Site(spark, input_dir).tables(BACKED_UP_TABLES), snapshot_date)
     for taken_on in _retained(store):
         if taken_on + KEPT_FOR < snapshot_date:
             store.root.write_text(f"version={taken_on}/{_EXPIRED_MARK}", f"Expired {version}\n")
@@ -94,7 +102,8 @@ def restore_snapshot(
     snapshots, target = Store(spark, backup_dir, STORE), Store(spark, output_dir, "restores")
     if snapshot_date not in _retained(snapshots):
         raise FileNotFoundError(f"{backup_dir} retains no complete snapshot of {snapshot_date}.")
-    tables, restore = [*BACKED_UP_TABLES, "manifest"], target.next_run()
+    listed = snapshots.read("manifest", snapshot_date.isoformat()).collect()
+    tables, restore = [*(row.table_name for row in listed), "manifest"], target.next_run()
 
     def read_all(store: Store, version: str) -> dict[str, DataFrame]:
         reads = [partial(read_checked, spark, store.path(name, version), name) for name in tables]

@@ -1,16 +1,21 @@
-"""The site's views, and its lookups answered for all users or categories at once.
+"""The site's views and lookups.
 
-To ask for particular keys, call the operators that these jobs use with any one-column table.
+A lookup answers for the one key that it is given, or for those in the first column of the Parquet
+table at ``keys``, or else for all users or categories at once.
 """
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hammerlot.operators import auctions, catalog, fulfillment, logins, ratings
-from hammerlot.plans.site import DEFAULT_AS_OF, Site
+from hammerlot.operators.calls import answer_calls
+from hammerlot.plans.cycles import state_folder
+from hammerlot.plans.site import DEFAULT_AS_OF, STATE_STORE, Site
 from hammerlot.session import materialize
 from hammerlot.sources.schemas import SCHEMAS
+from hammerlot.sources.store import Store, label_time
 from hammerlot.sql_interface import register_site
 
 PROFILES_FROM_VIEWS = """
@@ -44,6 +49,16 @@ PROFILES_FROM_VIEWS = """
 """
 
 
+def _asked(everyone: DataFrame, key: int | str | None, keys: str | None) -> DataFrame:
+    """The one-column table of the keys that a lookup is to answer for."""
+    if key is not None:
+        return everyone.sparkSession.range(1).select(F.lit(key).cast(everyone.schema[0].dataType))
+    if keys is not None:
+        listed = everyone.sparkSession.read.parquet(keys)
+        return listed.select(listed[0])
+    return everyone
+
+
 def bidder_ratings(spark: SparkSession, input_dir: str) -> DataFrame:
     """List all buyers who received feedback, with their average rating."""
     site = Site(spark, input_dir)
@@ -56,16 +71,22 @@ def seller_ratings(spark: SparkSession, input_dir: str) -> DataFrame:
     return ratings.rated_users(site["feedback"], site["users"], "seller")
 
 
-def seller_rating_lookup(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Calculate the seller rating of everyone who has listed an item, rated or not."""
+def seller_rating_lookup(
+    spark: SparkSession, input_dir: str, user_id: int | None = None, keys: str | None = None
+) -> DataFrame:
+    """Calculate users' seller ratings, by default of everyone who has listed an item."""
     site = Site(spark, input_dir)
-    return ratings.rating_lookup(site["feedback"], site["listings"].select("seller_id"), "seller")
+    sellers = _asked(site["listings"].select("seller_id"), user_id, keys)
+    return ratings.rating_lookup(site["feedback"], sellers, "seller")
 
 
-def bidder_rating_lookup(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Calculate the buyer rating of everyone who has placed a bid, rated or not."""
+def bidder_rating_lookup(
+    spark: SparkSession, input_dir: str, user_id: int | None = None, keys: str | None = None
+) -> DataFrame:
+    """Calculate users' buyer ratings, by default of everyone who has placed a bid."""
     site = Site(spark, input_dir)
-    return ratings.rating_lookup(site["feedback"], site["bids"].select("bidder_id"), "buyer")
+    bidders = _asked(site["bids"].select("bidder_id"), user_id, keys)
+    return ratings.rating_lookup(site["feedback"], bidders, "buyer")
 
 
 def available_items(
@@ -85,27 +106,71 @@ def items_count_by_category(
 
 
 def items_by_category(
-    spark: SparkSession, input_dir: str, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession,
+    input_dir: str,
+    as_of: datetime = DEFAULT_AS_OF,
+    category: str | None = None,
+    keys: str | None = None,
 ) -> DataFrame:
-    """List the available items under every category name."""
+    """List the available items under a category's name, by default under every one."""
     site = Site(spark, input_dir, as_of)
-    names = site["categories"].select("category_name")
+    names = _asked(site["categories"].select("category_name"), category, keys)
     return catalog.items_by_category(site.available_items, site["categories"], names)
 
 
 def user_wishlists(
-    spark: SparkSession, input_dir: str, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession,
+    input_dir: str,
+    as_of: datetime = DEFAULT_AS_OF,
+    user_id: int | None = None,
+    keys: str | None = None,
 ) -> DataFrame:
-    """List the items on every user's wishlist, each with its current state."""
+    """List the items on users' wishlists, each with its current state."""
     site = Site(spark, input_dir, as_of)
-    return catalog.user_wishlists(site["wishlist"], site.items, site["users"].select("user_id"))
+    users = _asked(site["users"].select("user_id"), user_id, keys)
+    return catalog.user_wishlists(site["wishlist"], site.items, users)
 
 
-def user_orders(spark: SparkSession, input_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """List every user's orders, as buyer and as seller."""
+def user_orders(
+    spark: SparkSession,
+    input_dir: str,
+    as_of: datetime = DEFAULT_AS_OF,
+    user_id: int | None = None,
+    keys: str | None = None,
+    role: str | None = None,
+) -> DataFrame:
+    """List users' orders in the role of buyer or seller, by default in both."""
     site = Site(spark, input_dir, as_of)
-    orders, all_users = materialize(site.fulfilled_orders), site["users"].select("user_id")
-    return fulfillment.orders_in_both_roles(orders, site["listings"], all_users)
+    users = _asked(site["users"].select("user_id"), user_id, keys)
+    if role is not None:
+        return fulfillment.user_orders(site.fulfilled_orders, site["listings"], users, role)
+    orders = materialize(site.fulfilled_orders)
+    return fulfillment.orders_in_both_roles(orders, site["listings"], users)
+
+
+def answer_from_state(calls: DataFrame, state_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Answer ``calls`` from the latest state that `run_site_cycle` keeps in ``state_dir``.
+
+    No auction is settled for this. The answers are published, and returned as read back.
+    """
+    spark = calls.sparkSession
+    as_of = label_time(Store(spark, state_dir, STATE_STORE).latest_version())
+    site, store = Site(spark, state_folder(state_dir), as_of), Store(spark, output_dir, "answers")
+    run, browsed = store.next_run(), site.tables(["categories", "wishlist", "feedback"])
+    answers = answer_calls(calls, site.items, site.fulfilled_orders, **browsed)
+    store.publish(run, lookup_answers=answers)
+    return store.read("lookup_answers", run)
+
+
+def answer_call_table(
+    spark: SparkSession, input_dir: str, calls: str, output_dir: str | None = None
+) -> DataFrame:
+    """Answer a mixed table of wishlist, category, order and rating calls from the stored state.
+
+    The input folder is the output folder of `run_site_cycle`, and ``calls`` is a Parquet table with
+    the text columns ``lookup`` and ``argument``.
+    """
+    return answer_from_state(spark.read.parquet(calls), input_dir, output_dir)
 
 
 def login_outcomes(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -21,24 +21,47 @@ DEFAULT_AS_OF = datetime(2024, 7, 1, tzinfo=UTC)
 SETTLED_DIR_SETTING = "spark.hammerlot.settledDir"
 SETTLEMENT_STORE = "settlement"
 
+# The store of `run_site_cycle`, and the input tables that it holds itself.
+STATE_STORE = "site_state"
+STATE_INPUTS = ("users", "listings")
+
 
 class Site:
     """The tables in ``input_dir`` at the time ``as_of``.
 
     ``site["bids"]`` is an input table, checked against its schema when it is first asked for. The
     properties are derived tables.
+
+    ``input_dir`` may be the state that `run_site_cycle` keeps. Accounts and listings then come from
+    it and other inputs from the folder of its last run. At the time of that run, items and orders
+    are read rather than derived.
     """
 
     def __init__(self, spark: SparkSession, input_dir: str, as_of: datetime = DEFAULT_AS_OF):
         apply_runtime_defaults(spark)
         self._spark = spark
-        self._input_dir = input_dir
         self._tables: dict[str, DataFrame] = {}
+        self._current: dict[str, DataFrame] = {}
+        self.input_dir = str(input_dir).rstrip("/")
         self.as_of = as_of
+        parent, _, name = self.input_dir.rpartition("/")
+        if name == STATE_STORE:
+            self._open_state(Store(spark, parent or ".", name))
+
+    def _open_state(self, state: Store) -> None:
+        version = state.latest_version()
+        state = state.up_to(version)
+        self.input_dir = state.read_note(version)["input_dir"]
+        self._tables = {table: state.read_appended(table) for table in STATE_INPUTS}
+        if version == time_label(self.as_of):
+            self._current = {
+                "items": state.read_upserted("items", ["item_id"]),
+                "auction_orders": state.read_upserted("auction_orders", ["order_id"]),
+            }
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._tables:
-            self._tables[table] = read_table(self._spark, self._input_dir, table)
+            self._tables[table] = read_table(self._spark, self.input_dir, table)
         return self._tables[table]
 
     def tables(self, names: Iterable[str]) -> dict[str, DataFrame]:
@@ -54,6 +77,8 @@ class Site:
 
     def _settled(self, table: str) -> DataFrame | None:
         """``table`` as settlement has published it for this time, if it has."""
+        if table in self._current:
+            return self._current[table]
         if folder := self._spark.conf.get(SETTLED_DIR_SETTING, None):
             store, version = Store(self._spark, folder, SETTLEMENT_STORE), time_label(self.as_of)
             if store.has(version):
@@ -113,6 +138,8 @@ class Site:
     @cached_property
     def fulfilled_orders(self) -> DataFrame:
         """The `orders` with their confirmations applied."""
+        if "auction_orders" in self._current:
+            return self._current["auction_orders"]
         return fulfillment.fulfill_orders(self.orders, self["order_events"], self.as_of)
 
     @cached_property
