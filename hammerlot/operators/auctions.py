@@ -36,16 +36,13 @@ ORDER_CHANGE_RULES = {
 }
 
 
-def close_auctions(listings: DataFrame, highest: DataFrame, as_of: datetime) -> DataFrame:
-    """The items table at ``as_of``: every listing opened by then, its leading bid and its state."""
-    leaders = highest.selectExpr(
-        "item_id", "max_bid", "leader_id", "bid_id AS leading_bid_id", "placed_at AS leading_since"
-    )
+def with_state(listings: DataFrame, as_of: datetime) -> DataFrame:
+    """Give listings that hold their leading bid a ``state``, ``availability`` and ``ended_at``."""
     ended_at = "CASE state WHEN 'sold_buy_now' THEN leading_since WHEN 'open' THEN NULL"
+    # An auction cannot end before it opens, even if its deadline lies earlier.
+    deadline_passed = (F.col("closed_at") < instant(as_of)) & (F.col("listed_at") <= instant(as_of))
     return (
-        listings.where(F.col("listed_at") <= instant(as_of))
-        .join(leaders, "item_id", "left")
-        .withColumn("deadline_passed", F.col("closed_at") < instant(as_of))
+        listings.withColumn("deadline_passed", deadline_passed)
         .withColumn("state", first_match(STATE_RULES, "unsold"))
         .selectExpr(
             "* EXCEPT (deadline_passed)",
@@ -55,6 +52,15 @@ def close_auctions(listings: DataFrame, highest: DataFrame, as_of: datetime) ->
     )
 
 
+def close_auctions(listings: DataFrame, highest: DataFrame, as_of: datetime) -> DataFrame:
+    """The items table at ``as_of``: every listing opened by then, its leading bid and its state."""
+    leaders = highest.selectExpr(
+        "item_id", "max_bid", "leader_id", "bid_id AS leading_bid_id", "placed_at AS leading_since"
+    )
+    opened = listings.where(F.col("listed_at") <= instant(as_of))
+    return with_state(opened.join(leaders, "item_id", "left"), as_of)
+
+
 def derive_items(
     bids: DataFrame, listings: DataFrame, users: DataFrame, as_of: datetime
 ) -> DataFrame:

@@ -94,35 +94,45 @@ def contending_bids(
     return in_time.join(users.selectExpr("user_id AS bidder_id"), "bidder_id")
 
 
-def classify_bids(
-    bids: DataFrame, listings: DataFrame, users: DataFrame, as_of: datetime
-) -> DataFrame:
-    """Each bid placed by ``as_of``, once, with its ``outcome`` and the terms of its listing.
+def slice_bids(bids: DataFrame, as_of: datetime) -> Slicing:
+    """The bids placed by ``as_of``, with the hot items cut into slices.
 
-    ``prior_max`` is the amount the bid had to beat. Bidding looks sequential, but one running
-    maximum decides it: a bid that is too low never raises the maximum, and a maximum that has
-    reached the buy-now price stays there. Copies of a bid are adjacent in that order and are
-    dropped on the way, unless one bid has so many that they must be removed before they meet in one
-    task.
+    Copies of a bid stay, unless one has so many that they must go before they meet in one task.
     """
     placed = _placed_by(bids, as_of)
     slicing = Slicing(placed, ["item_id"], BID_ORDER)
     if slicing.has_hot_ties:
-        slicing = slice_derived(placed.distinct(), ["item_id"], BID_ORDER)
+        return slice_derived(placed.distinct(), ["item_id"], BID_ORDER)
+    return slicing
 
-    terms = listings.where(F.col("listed_at") <= instant(as_of)).selectExpr("item_id", *TERMS)
+
+def classify_sliced(slicing: Slicing, terms: DataFrame, users: DataFrame) -> DataFrame:
+    """Each of the sliced bids once, with ``prior_max``, ``outcome`` and all columns of ``terms``.
+
+    Bidding looks sequential, but one running maximum decides it: a bid that is too low never raises
+    the maximum, and a maximum that has reached the buy-now price stays there. Copies of a bid are
+    adjacent in that order and are dropped on the way.
+    """
     screened = slicing.join(_flag_bidders(slicing.rows, users), terms, "left")
     scanned = slicing.scan(
         screened.withColumn("fault", first_match(INVALID_BID_RULES)),
         costly=True,
         prior_max=largest(F.expr("if(fault IS NULL AND amount > starting_price, amount, NULL)")),
     )
-    return (
-        scanned.where(f"NOT {IS_REPEAT}")
-        .withColumn("outcome", F.coalesce("fault", first_match(CONTEST_RULES, "lead")))
-        .selectExpr(
-            *BID_COLUMNS, f"if({TOOK_PART}, prior_max, NULL) AS prior_max", "outcome", *TERMS
-        )
+    outcome = F.coalesce("fault", first_match(CONTEST_RULES, "lead"))
+    return scanned.where(f"NOT {IS_REPEAT}").withColumn("outcome", outcome)
+
+
+def classify_bids(
+    bids: DataFrame, listings: DataFrame, users: DataFrame, as_of: datetime
+) -> DataFrame:
+    """Each bid placed by ``as_of``, once, with its ``outcome`` and the terms of its listing.
+
+    ``prior_max`` is the amount the bid had to beat.
+    """
+    terms = listings.where(F.col("listed_at") <= instant(as_of)).selectExpr("item_id", *TERMS)
+    return classify_sliced(slice_bids(bids, as_of), terms, users).selectExpr(
+        *BID_COLUMNS, f"if({TOOK_PART}, prior_max, NULL) AS prior_max", "outcome", *TERMS
     )
 
 

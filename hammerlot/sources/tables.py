@@ -20,8 +20,9 @@ def read_checked(spark: SparkSession, path: str, table: str) -> DataFrame:
     """
     declared = SCHEMAS[table]
     rows = spark.read.schema(declared).parquet(path)
-    for file in one_file_per_schema(spark, rows.inputFiles()):
-        file = unquote(file)
+    if not (files := rows.inputFiles()):
+        raise FileNotFoundError(f"{path} holds no files of the table {table}.")
+    for file in map(unquote, one_file_per_schema(spark, files)):
         in_file = spark.read.parquet(_GLOB_CHARACTERS.sub(r"\\\g<0>", file)).schema
         folders = re.search(r"(/[^/=]+=[^/]*)*/[^/]*$", file)[0]
         absent = (field for field in declared if field.name not in in_file.names)

@@ -15,42 +15,49 @@ from pyspark.sql.streaming import DataStreamWriter
 from hammerlot.functions.rules import named
 from hammerlot.functions.times import instant
 from hammerlot.operators import auctions, bidding
-from hammerlot.operators.joins import for_keys, lookup, stack
+from hammerlot.operators.joins import for_keys
 from hammerlot.operators.ordered import Slicing, counted
-from hammerlot.session import materialize, materialize_counted, run_concurrently
+from hammerlot.session import materialize, run_concurrently
 from hammerlot.sources.schemas import SCHEMAS
 from hammerlot.sources.store import Draft, Store
 from hammerlot.streaming.carried import OpenRows
 from hammerlot.streaming.feeds import heartbeats
 from hammerlot.streaming.sinks import MicroBatch, publish_steps
 
+# The columns in which an auction keeps its leading bid, and those of the bid itself.
+_LEADING_BID = {
+    "max_bid": "amount",
+    "leader_id": "bidder_id",
+    "leading_bid_id": "bid_id",
+    "leading_since": "placed_at",
+}
 
-def _new_leads(running: DataFrame, bids: DataFrame, users: DataFrame, now: datetime) -> DataFrame:
-    """The bids that take the lead. For them, an item's standing bid is like a starting price."""
+
+def _new_leads(running: DataFrame, bids: Slicing, users: DataFrame) -> DataFrame:
+    """The bids that take the lead, each with its item's number of lead changes up to it in ``seq``.
+
+    For them, an item's standing bid is like a starting price.
+    """
     terms = running.withColumn("starting_price", F.coalesce("max_bid", "starting_price"))
-    outcomes = bidding.classify_bids(bids, terms, users, now)
-    return outcomes.where(bidding.TOOK_LEAD).select(*bidding.BID_COLUMNS, "outcome")
+    terms = terms.select("item_id", *bidding.TERMS, "n_leads")
+    leads = bidding.classify_sliced(bids, terms, users).where(bidding.TOOK_LEAD)
+    seq = "n_leads + coalesce(n_earlier, 0) + int(outcome = 'lead') AS seq"
+    return bids.scan(leads, n_earlier=counted()).selectExpr(*bidding.BID_COLUMNS, "outcome", seq)
 
 
 def _advance(running: DataFrame, leads: DataFrame, now: datetime) -> DataFrame:
-    """The auctions that have opened, as items at ``now`` with their number of lead changes."""
-    standing = auctions.standing_bids(running).selectExpr(
-        "item_id", "max_bid AS amount", "leader_id AS bidder_id", "bid_id", "placed_at"
-    )
-    highest = bidding.leading_bids(stack([standing.withColumn("outcome", F.lit("lead")), leads]))
-    added = leads.groupBy("item_id").agg(*named(n_added="count_if(outcome = 'lead')"))
-    listings = running.join(added, "item_id", "left").selectExpr(
-        "item_id", *bidding.TERMS, "n_leads + coalesce(n_added, 0) AS n_leads"
-    )
-    return auctions.close_auctions(listings, highest, now)
+    """The auctions as items at ``now``, with their number of lead changes."""
+    updates = _LEADING_BID | {"n_leads": "seq"}
+    last = leads.groupBy("item_id").agg(*named(last=f"max(struct({', '.join(updates.values())}))"))
+    current = (f"coalesce(last.{new}, {name}) AS {name}" for name, new in updates.items())
+    led = running.join(last, "item_id", "left").selectExpr("item_id", *bidding.TERMS, *current)
+    return auctions.with_state(led, now)
 
 
-def _lead_events(running: DataFrame, leads: DataFrame, n_leads: int) -> DataFrame:
-    slicing = Slicing(leads, ["item_id"], bidding.BID_ORDER, n_leads)
-    numbered = slicing.scan(slicing.rows.where("outcome = 'lead'"), n_earlier=counted())
-    return lookup(numbered, running.select("item_id", "n_leads"), "item_id").selectExpr(
+def _lead_events(leads: DataFrame) -> DataFrame:
+    return leads.where("outcome = 'lead'").selectExpr(
         "item_id",
-        "n_leads + coalesce(n_earlier, 0) + 1 AS seq",
+        "seq",
         "outcome AS kind",
         "bidder_id AS user_id",
         "amount AS price",
@@ -76,15 +83,15 @@ def auctions_writer(
 
     def settle(new: DataFrame, due: DataFrame, now: datetime, draft: Draft) -> None:
         state = OpenRows(store, draft, "running_auctions", "item_id")
-        running = state.touched(new, due.select("item_id"), F.col("closed_at") < instant(now))
-        running = materialize(running.fillna({"n_leads": 0}))
+        touched = state.touched(new, due.select("item_id"), F.col("closed_at") < instant(now))
+        store_touched = partial(materialize, touched.fillna({"n_leads": 0}))
+        slice_due = partial(bidding.slice_bids, due, now)
+        running, sliced = run_concurrently(store.spark, [store_touched, slice_due])
         bidders = for_keys(users, "user_id", due.select("bidder_id"))
-        leads, n_leads = materialize_counted(_new_leads(running, due, bidders, now))
-        not_yet_open = running.where(F.col("listed_at") > instant(now))
-        advanced = stack([_advance(running, leads, now), not_yet_open])
-        items = state.write(advanced, is_over="availability = 0")
+        leads = materialize(_new_leads(running, sliced, bidders))
+        items = state.write(_advance(running, leads, now), is_over="availability = 0")
         draft.write_all(
-            auction_events=_lead_events(running, leads, n_leads).union(_ending_events(items)),
+            auction_events=_lead_events(leads).union(_ending_events(items)),
             auction_orders=auctions.create_orders(items),
         )
 
