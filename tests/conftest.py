@@ -10,6 +10,9 @@ from tests import small_site
 from tests.awkward_site import AwkwardSite
 from tests.support import write_site
 
+# The tests run thousands of tiny queries, for which optimising compilation does not pay.
+JAVA_OPTIONS = ["-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=512m", "-XX:+UseParallelGC"]
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,6 +20,7 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config(map=STARTUP_SETTINGS)
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", " ".join(JAVA_OPTIONS))
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
