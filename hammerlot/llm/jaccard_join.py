@@ -6,9 +6,9 @@
 3. The remaining sets are grouped into trees of bounded size, by their most widely shared prefix
    shingle. A tree's root is the union of its prefixes with their size ranges, stored as one row per
    set bit, so that an equi-join finds the pairs of roots whose overlap can suffice.
-4. Each such pair of trees is traversed in a task of its own (see `signature_trees`), which reports
-   only link counts and one link per set. A large group of near copies is thus spread over many
-   tasks, and its pairs never become rows.
+4. Such trees are traversed together in a task (see `signature_trees`), which reports only link
+   counts and one link per set. A large group of near copies is thus spread over many tasks, and
+   its pairs never become rows.
 
 Shingles are compared by 64-bit hashes. Nothing else is approximate: the order of step 2 and the
 grouping of step 3 decide how much work there is, but not the result.
@@ -36,7 +36,7 @@ from hammerlot.llm.arrays import (
     word_hashes,
 )
 from hammerlot.llm.signature_trees import local_components, similar_pairs
-from hammerlot.llm.steps import Batches, count_into_table, stored_steps
+from hammerlot.llm.steps import Batches, by_shuffle, count_into_table, stored_steps
 from hammerlot.operators.graphs import connected_components, undirected
 from hammerlot.operators.joins import lookup
 from hammerlot.session import discard, materialize, materialize_counted, shuffle_partitions
@@ -69,6 +69,11 @@ class JoinSettings:
         """All the shingles that a similar set may lack, and then those that it must match."""
         return size * (100 - self.percent) // 100 + 1 + size // _SHINGLES_PER_EXTRA_MATCH
 
+    def fill(self) -> Column:
+        """How many trees a group of sets fills, as a decimal, so that every rerun agrees."""
+        share = f"greatest(1 / {self.tree_sets}, size / {self.tree_shingles}, 1e-6)"
+        return F.expr(f"sum(CAST({share} AS decimal(18,6)))")
+
     def needed_matches(self, size: str) -> Column:
         """How many prefix shingles a set of this size shares with any similar one, at least."""
         return F.expr(f"1 + {size} * {self.percent} DIV {100 * _SHINGLES_PER_EXTRA_MATCH}")
@@ -146,10 +151,12 @@ def _shared_prefix_shingles(summaries: DataFrame, sets: DataFrame) -> DataFrame:
         postings.groupBy("shingle").count().where("count > 1").select("shingle")
     )
     held = materialize(
-        postings.join(repeated, "shingle", "left_semi").join(sets, "set_id", "left_semi")
+        postings.join(by_shuffle(repeated), "shingle", "left_semi").join(
+            by_shuffle(sets), "set_id", "left_semi"
+        )
     )
     spread = held.groupBy("shingle").agg(*named(n_sets="count(*)")).where("n_sets > 1")
-    shared = materialize(lookup(held, spread, "shingle"))
+    shared = materialize(lookup(held, by_shuffle(spread), "shingle"))
     discard(repeated, held)
     return shared
 
@@ -162,21 +169,20 @@ def _plant_trees(shared: DataFrame, sets: DataFrame, settings: JoinSettings) ->
         .join(sets, "set_id")
         .where(F.col("n_shared") >= settings.needed_matches("size"))
     )
-    fill = f"sum(greatest(1 / {settings.tree_sets}, size / {settings.tree_shingles}))"
-    splits = anchored.groupBy("anchor").agg(*named(n_trees=f"ceil({fill})"))
+    splits = anchored.groupBy("anchor").agg(F.ceil(settings.fill()).alias("n_trees"))
     return lookup(anchored, splits, "anchor").select(
         *sets.columns, *named(tree="xxhash64(anchor, pmod(xxhash64(digest), n_trees))")
     )
 
 
 def _tree_pairs(shared: DataFrame, leaves: DataFrame, settings: JoinSettings) -> DataFrame:
-    """The pairs of trees ``a`` <= ``b`` whose roots leave room for a link."""
+    """The pairs of trees ``a`` < ``b`` whose roots leave room for a link."""
     roots = (
-        shared.join(leaves, "set_id")
+        shared.join(by_shuffle(leaves), "set_id")
         .groupBy("shingle", "tree")
         .agg(*named(least="min(size)", most="max(size)"))
     )
-    apart = (
+    return (
         roots.toDF("shingle", "a", "least_a", "most_a")
         .join(roots.toDF("shingle", "b", "least_b", "most_b"), "shingle")
         .withColumn("larger", F.greatest("least_a", "least_b"))
@@ -184,9 +190,25 @@ def _tree_pairs(shared: DataFrame, leaves: DataFrame, settings: JoinSettings) ->
         .groupBy("a", "b")
         .agg(*named(overlap="count(*)", size="min(larger)"))
         .where(F.col("overlap") >= settings.needed_matches("size"))
+        .select("a", "b")
     )
-    alone = leaves.groupBy("tree").count().where("count > 1")
-    return apart.select("a", "b").union(alone.select("tree", "tree"))
+
+
+def _visits(pairs: DataFrame, leaves: DataFrame, settings: JoinSettings) -> DataFrame:
+    """The tasks that each ``tree`` goes to. A task is a ``host`` tree and a ``party`` of guests.
+
+    The larger tree of a pair is the host, and its guests are packed into parties of the size of a
+    tree, so that it is not shipped once for every small neighbour. Party -1 is the host alone.
+    """
+    trees = leaves.groupBy("tree").agg(*named(fill=settings.fill(), n_sets="count(*)"))
+    for end in "ab":
+        pairs = lookup(pairs, trees.selectExpr(f"tree {end}", f"struct(fill, tree) of_{end}"), end)
+    guests = pairs.selectExpr("greatest(of_a, of_b).tree AS host", "least(of_a, of_b) AS guest")
+    hosts = guests.groupBy("host").agg(*named(n_parties="ceil(sum(guest.fill))"))
+    together = lookup(guests, hosts, "host").selectExpr(
+        "host", "pmod(guest.tree, n_parties) AS party", "explode(array(host, guest.tree)) AS tree"
+    )
+    return together.distinct().union(trees.where("n_sets > 1").selectExpr("tree", "-1L", "tree"))
 
 
 def _with_shingles(docs: DataFrame, leaves: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -199,31 +221,31 @@ def _with_shingles(docs: DataFrame, leaves: DataFrame, settings: JoinSettings) -
             found = batch.select(["tree", "set_id", "n_docs"]).append_column("shingles", packed)
             yield found.filter(pc.equal(batch["digest"], _digests(sets)))
 
-    texts = docs.join(leaves, "doc_id").select("tree", "set_id", "n_docs", "digest", "text")
+    texts = docs.join(by_shuffle(leaves), "doc_id")
+    texts = texts.select("tree", "set_id", "n_docs", "digest", "text")
     return texts.mapInArrow(shingle, "tree long, set_id long, n_docs long, shingles binary")
 
 
-def _traverse(leaves: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """Per pair of trees and linked set: the documents it links to, and its component's ``root``."""
+def _traverse(leaves: DataFrame, visits: DataFrame, percent: int) -> DataFrame:
+    """Per task and linked set: the documents it links to, and its component's ``root``."""
 
     def traverse(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("in_b", "ascending"), ("set_id", "ascending")])
+        table = table.sort_by([("is_guest", "ascending"), ("set_id", "ascending")])
         table = table.filter(starts_run(table["set_id"].to_numpy()))
         ids, n_docs = table["set_id"].to_numpy(), table["n_docs"].to_numpy()
         sets = [np.frombuffer(packed, np.uint64) for packed in table["shingles"].to_pylist()]
-        first, second = similar_pairs(sets, table["in_b"].to_pylist().count(False), percent)
+        first, second = similar_pairs(sets, table["is_guest"].to_pylist().count(False), percent)
         n_links = np.zeros(len(ids), np.int64)
         np.add.at(n_links, first, n_docs[second])
         np.add.at(n_links, second, n_docs[first])
         roots = ids[local_components(len(ids), first, second)]
         return pa.table({"set_id": ids, "root": roots, "n_links": n_links}).filter(n_links > 0)
 
-    visits = pairs.selectExpr("a", "b", "explode(array_distinct(array(a, b))) AS tree")
     return (
-        leaves.join(visits, "tree")
-        .selectExpr("a", "b", "tree != a AS in_b", "set_id", "n_docs", "shingles")
-        .repartition(shuffle_partitions(leaves.sparkSession), "a", "b")
-        .groupBy("a", "b")
+        leaves.join(by_shuffle(visits), "tree")
+        .selectExpr("host", "party", "tree != host AS is_guest", "set_id", "n_docs", "shingles")
+        .repartition(shuffle_partitions(leaves.sparkSession), "host", "party")
+        .groupBy("host", "party")
         .applyInArrow(traverse, "set_id long, root long, n_links long")
     )
 
@@ -231,7 +253,7 @@ def _traverse(leaves: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
 def _label_sets(links: DataFrame, sets: DataFrame) -> DataFrame:
     """Each ``digest`` with its ``component_id`` and ``n_links``.
 
-    Most components lie within one pair of trees, so only the roots that some set ties to each
+    Most components lie within one task, so only the roots that some set ties to each
     other go through the graph algorithm.
     """
     linked = links.groupBy("set_id").agg(*named(node="min(root)", n_links="sum(n_links)"))
@@ -273,11 +295,11 @@ def jaccard_components(docs: DataFrame, settings: JoinSettings = JoinSettings())
         shared = _shared_prefix_shingles(summaries, sets)
         discard(summaries)
         leaves = materialize(_plant_trees(shared, sets, settings))
-        pairs = materialize(_tree_pairs(shared, leaves, settings))
+        visits = materialize(_visits(_tree_pairs(shared, leaves, settings), leaves, settings))
         links = materialize(
-            _traverse(_with_shingles(docs, leaves, settings), pairs, settings.percent)
+            _traverse(_with_shingles(docs, leaves, settings), visits, settings.percent)
         )
-        discard(shared, leaves, pairs)
+        discard(shared, leaves, visits)
         labels = _label_sets(links, sets)
     return lookup(members, labels, "digest", "left").select(
         "doc_id",
@@ -299,5 +321,5 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
     firsts = groups.groupBy("doc_id").agg(*named(stays="bool_or(doc_id = component_id)"))
     with stored_steps(docs.sparkSession):
         copies = materialize(firsts.where("NOT stays").select("doc_id"))
-    kept = docs.join(copies, docs["doc_id"] == copies["doc_id"], "left_anti")
+    kept = docs.join(by_shuffle(copies), docs["doc_id"] == copies["doc_id"], "left_anti")
     return kept.dropDuplicates(["doc_id", "text"])

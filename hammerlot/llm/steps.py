@@ -24,6 +24,14 @@ def stored_steps(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+def by_shuffle(table: DataFrame) -> DataFrame:
+    """The narrow side of a join, which grows with the corpus and has no hot key.
+
+    It is hashed partition by partition: never broadcast, and the wide side is never sorted.
+    """
+    return table.hint("shuffle_hash")
+
+
 def count_into_table(
     rows: DataFrame, size: int, slots: Callable[[Batches], Iterator[np.ndarray]]
 ) -> np.ndarray:
