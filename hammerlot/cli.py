@@ -6,6 +6,7 @@ import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from importlib import import_module
+from types import ModuleType
 from typing import get_args
 
 from pyspark.sql import DataFrame
@@ -14,13 +15,13 @@ from hammerlot import plans
 from hammerlot.session import build_session
 from hammerlot.streaming import backfills
 
+type Jobs = dict[str, Callable[..., DataFrame]]
+
 _PARSERS = {datetime: datetime.fromisoformat, date: date.fromisoformat, int: int, str: str}
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of the job modules that takes a session and an input folder."""
-    batch = pkgutil.iter_modules(plans.__path__, prefix=f"{plans.__name__}.")
-    modules = [*(import_module(module.name) for module in batch), backfills]
+def jobs_in(*modules: ModuleType) -> Jobs:
+    """Every public function of ``modules`` that takes a session and an input folder."""
     return {
         name: function
         for module in modules
@@ -30,6 +31,12 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def all_jobs() -> Jobs:
+    """The batch jobs and the backfills of the streams."""
+    batch = pkgutil.iter_modules(plans.__path__, prefix=f"{plans.__name__}.")
+    return jobs_in(*(import_module(module.name) for module in batch), backfills)
+
+
 def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     parse = _PARSERS[(get_args(parameter.annotation) or [parameter.annotation])[0]]
     if parameter.default is parameter.empty:
@@ -39,11 +46,11 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
         command.add_argument(option, type=parse, default=parameter.default, help="(%(default)s)")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="hammerlot", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in sorted(all_jobs().items()):
+    for name, job in sorted(jobs.items()):
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
@@ -53,9 +60,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
     """Run one job, and save its result or print the first rows."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(jobs or all_jobs()).parse_args(argv))
     job, destination = arguments.pop("job"), arguments.pop("save")
     result = job(build_session(f"hammerlot {job.__name__}"), **arguments)
     if destination:
