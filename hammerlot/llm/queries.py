@@ -63,7 +63,7 @@ def document_languages(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Group the documents that share at least 80% of their five-word shingles."""
+    """Group the documents that share at least four fifths of their five-word shingles."""
     return jaccard_components(read_corpus_table(spark, input_dir, "documents"))
 
 
