@@ -224,11 +224,13 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
         return pa.array(cleaned, cleaned_type)
 
     affected = F.when(F.col("removed").isNotNull(), F.col("text").cast("binary"))
+    # Spark would otherwise copy the function into a filter on its result, and run it twice.
+    cleaned = cut_out.asNondeterministic()(affected, "removed")
     docs = docs.drop("removed")
     return (
         docs.join(matches, docs["doc_id"] == matches["doc_id"], "left")
         .drop(matches["doc_id"])
-        .withColumn("removed", cut_out(affected, "removed"))
+        .withColumn("removed", cleaned)
         .withColumns(
             {"text": F.coalesce("removed.text", "text"), "removed": F.col("removed.removed")}
         )

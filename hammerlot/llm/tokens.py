@@ -12,8 +12,8 @@ from hammerlot.llm.arrays import offsets_of, raw_bytes
 
 ID_TYPE = np.dtype("<u4")
 
-_MAX_CACHE_BYTES = 192 << 20
-_ENTRY_OVERHEAD = 120
+_MAX_CACHE_BYTES = 48 << 20
+_CACHE = pa.schema({"word": pa.binary(), "ids": pa.binary()})
 _WORDS_PER_CALL = 256
 _DIVIDER = "~"
 _PROBE = " It's 12  o'clock,\tÉmile!\r\n(end) "
@@ -23,7 +23,8 @@ class Encoder:
     """Gives the ids that the tokenizer would, without adding special tokens.
 
     If the tokenizer drops white space, the ids of a text are those of its words in turn. Most words
-    have been seen before, so they are then looked up in a cache of bounded size.
+    have been seen before, so they are then looked up in a cache of bounded size. It is an Arrow
+    table, which takes a quarter of the memory of a dictionary.
     """
 
     def __init__(self, definition: str):
@@ -33,8 +34,7 @@ class Encoder:
         self._divider = self._ids(_DIVIDER)
         word_by_word = np.concatenate([self._ids(word) for word in _PROBE.split()])
         self._drops_spaces = np.array_equal(self._ids(_PROBE), word_by_word)
-        self._cache: dict[bytes, bytes] = {}
-        self._cache_bytes = 0
+        self._cache = _CACHE.empty_table()
 
     def _ids(self, text: str) -> np.ndarray:
         (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
@@ -49,16 +49,23 @@ class Encoder:
         packed, size = ids.tobytes(), ID_TYPE.itemsize
         return [packed[size * (a + 1) : size * b] for a, b in pairwise([-1, *dividers, len(ids)])]
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        if self._cache_bytes > _MAX_CACHE_BYTES:
-            self._cache, self._cache_bytes = {}, 0
-        found = list(map(self._cache.get, words))
-        for places in batched([i for i, ids in enumerate(found) if ids is None], _WORDS_PER_CALL):
-            unseen = tuple(words[place] for place in places)
-            for place, word, ids in zip(places, unseen, self._encode_words(unseen), strict=True):
-                found[place] = self._cache[word] = ids
-                self._cache_bytes += len(word) + len(ids) + _ENTRY_OVERHEAD
-        return found
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The packed ids of each of these distinct ``words``."""
+        if self._cache.nbytes > _MAX_CACHE_BYTES:
+            # The commonest words came first.
+            self._cache = pa.Table.from_batches(self._cache.to_batches()[:1])
+        places = pc.index_in(self._cache["word"], words)
+        cached, places = self._cache["ids"].filter(places.is_valid()), places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(words)), places)
+
+        unseen = words.take(missing)
+        calls = batched(unseen.to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
+        new = pa.array([ids for call in calls for ids in self._encode_words(call)], pa.binary())
+        if len(new):
+            self._cache = pa.concat_tables([self._cache, pa.table([unseen, new], schema=_CACHE)])
+        order = np.empty(len(words), np.int64)
+        order[np.concatenate([places, missing])] = np.arange(len(words))
+        return pa.concat_arrays([*cached.chunks, new]).take(order)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` and each text's offsets among them. A null text is empty."""
@@ -67,9 +74,8 @@ class Encoder:
             ids = [self._ids(text) for text in texts.to_pylist()]
             return np.concatenate(ids), offsets_of([*map(len, ids)])
         by_text = pc.ascii_split_whitespace(texts)
-        words = by_text.flatten().cast(pa.large_binary()).dictionary_encode()
-        known = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        data, offsets = raw_bytes(pa.array(known, pa.large_binary()).take(words.indices))
+        words = by_text.flatten().cast(pa.binary()).dictionary_encode()
+        data, offsets = raw_bytes(self._look_up(words.dictionary).take(words.indices))
         first_words = offsets_of(by_text.value_lengths().to_numpy())
         return data.view(ID_TYPE), offsets[first_words] // ID_TYPE.itemsize
 
