@@ -44,6 +44,7 @@ from hammerlot.session import discard, materialize, shuffle_partitions
 # How much likelier a longer context makes a token, rounded to these values.
 _GAINS = np.concatenate([[0], 2 ** np.arange(-16, 47.5, 0.5)])
 _TRUST_CHOICES = np.linspace(0, 0.99, 100)
+_LARGE = 255
 
 _BLOCKS = (
     "doc_ids array<long>, learns array<boolean>, lengths array<long>, "
@@ -93,7 +94,8 @@ def _decoded(batches: Batches) -> Iterator[tuple[dict[str, pa.Scalar], Block]]:
 def _count_ngrams(blocks: DataFrame, n: int, n_shards: int) -> DataFrame:
     """Per ``block`` and ``shard``, the corpus ``counts`` of its n-grams in the order of their keys.
 
-    ``n_types`` adds up to the number of distinct n-grams in training.
+    A count takes one byte; those that do not fit follow in ``large``. ``n_types`` adds up to the
+    number of distinct n-grams in training.
     """
 
     def ask(batches: Batches) -> Batches:
@@ -123,14 +125,20 @@ def _count_ngrams(blocks: DataFrame, n: int, n_shards: int) -> DataFrame:
         totals = np.bincount(place, counts.view(np.int32)).astype(np.int64)
         n_types = np.zeros(requests.num_rows, np.int64)
         n_types[0] = np.count_nonzero(totals)
-        answers = {"counts": as_binaries(totals[place], offsets // 8), "n_types": n_types}
+        small = np.minimum(totals, _LARGE).astype(np.uint8)[place]
+        large = np.flatnonzero(small == _LARGE)
+        answers = {
+            "counts": as_binaries(small, offsets // 8),
+            "large": as_binaries(totals[place[large]], large.searchsorted(offsets // 8)),
+            "n_types": n_types,
+        }
         return pa.table({name: requests[name] for name in ("block", "shard")} | answers)
 
     return (
         blocks.mapInArrow(ask, "block long, shard int, keys binary, counts binary")
         .repartitionById(n_shards, "shard")
         .groupBy("shard")
-        .applyInArrow(answer, "block long, shard int, counts binary, n_types long")
+        .applyInArrow(answer, "block long, shard int, counts binary, large binary, n_types long")
         .withColumn("n", F.lit(n))
     )
 
@@ -142,16 +150,18 @@ def _with_counts(blocks: DataFrame, counts: list[DataFrame]) -> DataFrame:
         stack(counts)
         .repartition(n_tasks, "block")
         .groupBy("block")
-        .agg(*named(answers="sort_array(collect_list(struct(n, shard, counts)))"))
+        .agg(*named(answers="sort_array(collect_list(struct(n, shard, counts, large)))"))
     )
     return blocks.repartition(n_tasks, "block").join(answers.hint("merge"), "block")
 
 
 def _levels(row: dict[str, pa.Scalar], block: Block, order: int) -> list[Ngrams]:
     answers = row["answers"].values
-    data, offsets = raw_bytes(answers.field("counts"))
+    small, offsets = raw_bytes(answers.field("counts"))
+    counts = small.astype(np.int64)
+    counts[small == _LARGE] = raw_bytes(answers.field("large"))[0].view(np.int64)
     cuts = offsets[answers.field("n").to_numpy().searchsorted(np.arange(2, order + 1))]
-    return link_ngrams(block, np.split(data.view(np.int64), cuts // 8))
+    return link_ngrams(block, np.split(counts, cuts))
 
 
 def _fit_trust(counted: DataFrame, corpus: CorpusSize, order: int) -> np.ndarray:
