@@ -106,13 +106,18 @@ def runs_of(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.flatnonzero(inside > joined[:-1]), np.flatnonzero(inside > joined[1:]) + 1
 
 
+def in_word(data: np.ndarray) -> np.ndarray:
+    """For each byte, whether it is anything but ASCII white space."""
+    return (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+
+
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of each text's words and their offsets.
 
     Words are what ASCII white space separates, with A-Z in lower case.
     """
     data, offsets = raw_bytes(pc.ascii_lower(texts))
-    starts, ends = runs_of((data != 0x20) & ((data < 0x09) | (data > 0x0D)), offsets)
+    starts, ends = runs_of(in_word(data), offsets)
     return span_hashes(data, starts, ends), np.searchsorted(starts, offsets)
 
 

@@ -1,21 +1,20 @@
 """Removal of passages that repeat across documents, found by content-defined chunking.
 
-A gear hash rolls over the bytes of each text, and a chunk ends wherever the hash is the smallest
-in its neighbourhood. Cuts thus depend on nearby content alone, and a passage falls into the same
-chunks wherever it stands and whatever is inserted before it. Chunks are grouped by digest, and the
-first document with a chunk owns it.
-
-Runs of chunks that other documents own are then checked against the owner's bytes and grown to
-their true ends. So a passage goes whole, not just its inner chunks, and a collision of digests can
-never remove text.
+1. A gear hash rolls over the bytes of each text, and a chunk ends wherever the hash is the smallest
+   in its neighbourhood. Cuts thus depend on nearby content alone, and a passage falls into the same
+   chunks wherever it stands and whatever is inserted before it.
+2. Chunks are grouped by digest. A passage can be a repeat only if every chunk inside it occurs in
+   another document too, which clears most of a corpus.
+3. The rest is checked word by word, since a passage seldom ends where a chunk does, and its chunks
+   may come from different documents. Chunks that begin the same passages are merged first, so a
+   large group of copies is checked once.
+
+Chunks and passages are told apart by 64-bit digests. Nothing else is approximate.
 """
 
-from collections import defaultdict
-from collections.abc import Iterable
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.functions import arrow_udf
 from pyspark.sql.pandas.types import to_arrow_type
@@ -24,15 +23,20 @@ from pyspark.sql.types import DataType
 from hammerlot.functions.rules import named
 from hammerlot.llm.arrays import (
     GOLDEN,
+    as_lists,
+    in_word,
     mix,
     offsets_of,
     place_in_row,
     raw_bytes,
     row_of,
+    runs_of,
     slices,
     span_hashes,
+    starts_run,
 )
-from hammerlot.llm.steps import Batches, stored_steps
+from hammerlot.llm.steps import Batches, by_shuffle, stored_steps
+from hammerlot.operators.joins import lookup
 from hammerlot.session import discard, materialize
 
 MIN_WORDS = 50
@@ -40,14 +44,13 @@ MIN_WORDS = 50
 _GEAR = mix(np.arange(1, 257, dtype=np.uint64) * GOLDEN).astype(np.uint16)
 # A cut is the smallest hash within so many bytes on either side; chunks average twice as many.
 _RADIUS = 16
-# A word repeated on end has no smallest hash, and is cut at this length instead.
+# How many bytes before a cut have a say in it, as a hash remembers 15 besides its own.
+_LOOK_BACK = _RADIUS + 15
+# A word repeated on end has no smallest hash, and is cut at this length instead. No more than 64
+# words begin in a chunk, so one number has a bit for each.
 _MAX_CHUNK_BYTES = 127
-# Shorter runs of known chunks arise by chance, and are not worth fetching from their owner.
-_MIN_RUN_BYTES = 64
-# How far beyond a run the owner's bytes are fetched, to find the true ends of the passage.
-_MARGIN = 256
-_ONLY_BLANKS = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 
+_SUSPECTS = "doc_id long, version long, word int, passages array<long>"
 _CLEANED = "text string, removed array<struct<start: long, length: long, source_id: long>>"
 
 
@@ -70,21 +73,31 @@ def chunk_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     cuts = np.flatnonzero(is_cut) + _RADIUS
     # Near the ends of a text, the hashes have seen its neighbours in the batch.
     text = np.searchsorted(offsets, cuts, side="right") - 1
-    is_clear = (cuts - offsets[text] >= _RADIUS + 15) & (offsets[text + 1] - cuts > _RADIUS)
+    is_clear = (cuts - offsets[text] >= _LOOK_BACK) & (offsets[text + 1] - cuts > _RADIUS)
     bounds = np.sort(np.concatenate([cuts[is_clear], offsets]))
     parts = offsets_of(-(-np.diff(bounds) // _MAX_CHUNK_BYTES))
     return np.append(bounds[row_of(parts)] + _MAX_CHUNK_BYTES * place_in_row(parts), len(data))
 
 
+def _squeezed(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of the texts and their offsets, with each run of white space as one blank."""
+    data, offsets = raw_bytes(texts)
+    is_blank = ~in_word(data)
+    surplus = np.setdiff1d(np.flatnonzero(is_blank[1:] & is_blank[:-1]) + 1, offsets)
+    data = np.where(is_blank, np.uint8(ord(" ")), data)
+    return np.delete(data, surplus), offsets - surplus.searchsorted(offsets)
+
+
 def chunks(docs: DataFrame, with_repeats: bool = True) -> DataFrame:
-    """The ``start``, ``length`` (in UTF-8 bytes) and ``digest`` of every chunk of every text.
+    """The ``start``, ``length`` and ``digest`` of every chunk of every text.
 
-    Without repeats, a chunk is given only where it first occurs in its text.
+    Texts are measured in UTF-8 bytes, with each run of white space as one blank. Without repeats,
+    a chunk is given only where it first occurs in its text.
     """
 
     def cut(batches: Batches) -> Batches:
         for batch in slices(batches):
-            data, offsets = raw_bytes(batch["text"])
+            data, offsets = _squeezed(batch["text"])
             bounds = chunk_bounds(data, offsets)
             text = np.searchsorted(offsets, bounds[:-1], side="right") - 1
             digests = span_hashes(data, bounds[:-1], bounds[1:]).view(np.int64)
@@ -102,90 +115,131 @@ def chunks(docs: DataFrame, with_repeats: bool = True) -> DataFrame:
     return rows.mapInArrow(cut, "doc_id long, start int, length int, digest long")
 
 
-def _owners(docs: DataFrame) -> DataFrame:
-    """For each ``digest`` that several documents hold, the first of them and the place in it."""
-    return (
-        chunks(docs, with_repeats=False)
-        .groupBy("digest")
-        .agg(*named(source_id="min(doc_id)", source_start="min_by(start, doc_id)", n="count(*)"))
-        .where("n > 1")
-        .drop("n")
+def _duplicate_chunks(docs: DataFrame) -> DataFrame:
+    """Per document, the ``starts`` of its chunks that occur in another row as well."""
+    counted = chunks(docs, with_repeats=False).groupBy("digest").count()
+    repeated = materialize(counted.where("count > 1").select("digest"))
+    duplicates = materialize(
+        chunks(docs)
+        .join(by_shuffle(repeated), "digest", "left_semi")
+        .groupBy("doc_id")
+        .agg(*named(starts="collect_set(start)"))
     )
+    discard(repeated)
+    return duplicates
 
 
-def _seeds(docs: DataFrame, owners: DataFrame) -> DataFrame:
-    """The stretches of a document's chunks that follow each other in one earlier document too."""
-    in_order = Window.partitionBy("doc_id").orderBy("start")
-    copied = chunks(docs).join(owners, "digest").where("doc_id > source_id")
-    # Within a run of adjacent chunks, the number of uncopied bytes so far stays the same.
-    uncopied = F.col("start") + F.col("length") - F.sum("length").over(in_order)
-    return (
-        copied.distinct()
-        .withColumn("run", uncopied)
-        .withColumn("run_bytes", F.sum("length").over(Window.partitionBy("doc_id", "run")))
-        .where(F.col("run_bytes") >= _MIN_RUN_BYTES)
-        .groupBy("doc_id", "run", "source_id", *named(shift="source_start - start"))
-        .agg(*named(start="min(start)", end="max(start + length)"))
-    )
+def _passage_digests(words: np.ndarray, n_words: int) -> np.ndarray:
+    """A digest of every ``n_words`` consecutive word hashes."""
+    width = 1
+    while step := min(width, n_words - width):
+        words, width = mix(words[:-step] * GOLDEN + words[step:]), width + step
+    return words
 
 
-def _matches(docs: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Per document, its seeds, each with an ``excerpt`` of the owner and the place to lay it."""
-    sources = docs.selectExpr("doc_id AS source_id", "CAST(' ' || text || ' ' AS binary) AS source")
-    excerpt = f"substr(source, skipped + shift + 2, end + {_MARGIN} - skipped)"
-    excerpts = (
-        sources.join(seeds, "source_id")
-        .withColumn("skipped", F.expr(f"greatest(start - {_MARGIN}, -1, -1 - shift)"))
-        .withColumn("excerpt", F.expr(excerpt))
-    )
-    return excerpts.groupBy("doc_id").agg(
-        *named(removed="collect_set(struct(start, end, source_id, shift, skipped, excerpt))")
-    )
+def _is_unique(bounds: np.ndarray, offsets: np.ndarray, duplicates: pa.Array) -> np.ndarray:
+    """For each chunk, whether it shows that no other document has the text around it."""
+    text = row_of(offsets_of(duplicates.value_lengths().fill_null(0).to_numpy()))
+    starts = offsets[text] + duplicates.flatten().to_numpy()
+    is_unique = np.isin(bounds[:-1], starts, invert=True)
+    # After a cut that was made by length, other documents may have cut the same text elsewhere.
+    is_unique[1:] &= np.diff(bounds)[:-1] < _MAX_CHUNK_BYTES
+    return is_unique
+
+
+def _suspects(docs: DataFrame, duplicates: DataFrame, n_words: int) -> DataFrame:
+    """The passages of ``n_words`` with no unique chunk inside, by the chunk in which they begin.
+
+    A row holds the digests of the ``passages`` that begin at its ``word`` and at the next ones.
+    The ``version`` tells apart different texts under one id.
+    """
+
+    def suspects(batches: Batches) -> Batches:
+        for batch in slices(batches):
+            data, offsets = _squeezed(batch["text"])
+            starts, ends = runs_of(in_word(data), offsets)
+            first_words = starts.searchsorted(offsets)
+            text = row_of(first_words)
+            digests = _passage_digests(span_hashes(data, starts, ends), n_words).view(np.int64)
+            word = np.flatnonzero(text[: len(digests)] == text[n_words - 1 :])
+
+            # A chunk is inside a passage only if all the bytes that decide its cuts are.
+            bounds = chunk_bounds(data, offsets)
+            is_unique = _is_unique(bounds, offsets, batch["starts"])
+            following = bounds[:-1][is_unique].searchsorted(starts[word] + _LOOK_BACK)
+            reach = np.append(bounds[1:][is_unique], len(data))[following] + _RADIUS
+            word = word[reach >= ends[word + n_words - 1]]
+
+            chunk = bounds.searchsorted(starts[word], side="right")
+            heads = np.flatnonzero(starts_run(chunk) | starts_run(word - np.arange(len(word))))
+            rows = text[word[heads]]
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"].take(rows),
+                    "version": batch["version"].take(rows),
+                    "word": (word[heads] - first_words[rows]).astype(np.int32),
+                    "passages": as_lists(digests[word], np.append(heads, len(word))),
+                }
+            )
+
+    marked = docs.join(by_shuffle(duplicates), "doc_id", "left")
+    found = marked.withColumn("version", F.xxhash64("text")).mapInArrow(suspects, _SUSPECTS)
+    return found.withColumn("digest", F.xxhash64("passages"))
 
 
-def _grown(framed: bytes, match: dict) -> tuple[int, int]:
-    """The whole words around a seed that equal the owner's; empty if the seed itself differs.
+def _sources(suspects: DataFrame) -> DataFrame:
+    """Per ``digest`` and ``source_id``, the ``places`` (bits) of the passages it is first to hold.
 
-    Both texts are framed by a blank on either side, so that every word lies between two.
+    Passages that only one document holds are left out.
     """
-    first, excerpt = match["skipped"] + 1, match["excerpt"].translate(_ONLY_BLANKS)
-    own = np.frombuffer(framed[first : first + len(excerpt)], np.uint8)
-    differences = first + np.flatnonzero(own != np.frombuffer(excerpt, np.uint8, len(own)))
-    after = differences.searchsorted(match["start"] + 1)
-    start = int(differences[after - 1]) + 1 if after else first
-    end = int(differences[after]) if after < len(differences) else first + len(own)
-    blank_before, blank_after = framed.find(b" ", start, end), framed.rfind(b" ", start, end)
-    if end <= match["end"] or blank_before == blank_after:
-        return 0, 0
-    return blank_before, blank_after - 1
-
-
-def _merged(spans: Iterable[tuple[int, int, int]]) -> list[list[int]]:
-    """Spans of a start, an end and a source, with those that overlap made one."""
-    merged = []
-    for start, end, source in sorted(spans):
-        if merged and start < merged[-1][1]:
-            merged[-1][1] = max(merged[-1][1], end)
-        else:
-            merged.append([start, end, source])
-    return merged
-
-
-def _cut_out(text: bytes, matches: list[dict], min_words: int) -> dict:
-    """``text`` without its long matches, and the spans that went, in code points."""
-    framed, by_origin = b" " + text.translate(_ONLY_BLANKS) + b" ", defaultdict(list)
-    for match in matches:
-        source = match["source_id"]
-        by_origin[source, match["shift"]].append((*_grown(framed, match), source))
-    passages = (
-        (start, end, source)
-        for spans in by_origin.values()
-        for start, end, source in _merged(spans)
-        if len(text[start:end].split(maxsplit=min_words)) >= min_words
+    distinct = materialize(
+        suspects.groupBy("digest").agg(
+            *named(earliest="min(doc_id)", latest="max(doc_id)", passages="any_value(passages)")
+        )
+    )
+    passages = distinct.selectExpr("*", "posexplode(passages) AS (place, passage)")
+    repeated = (
+        passages.groupBy("passage")
+        .agg(*named(source_id="min(earliest)", last_id="max(latest)"))
+        .where("source_id < last_id")
     )
+    sources = materialize(
+        lookup(passages, by_shuffle(repeated), "passage")
+        .groupBy("digest", "source_id")
+        .agg(*named(places="bit_or(shiftleft(1L, place))"))
+    )
+    discard(distinct)
+    return sources
+
+
+def _repeats(suspects: DataFrame, sources: DataFrame) -> DataFrame:
+    """Per text, the passages that an earlier document holds; there are no more than its words."""
+    return (
+        suspects.join(by_shuffle(sources), "digest")
+        .where("source_id < doc_id")
+        .groupBy("doc_id", "version")
+        .agg(*named(removed="collect_set(struct(word, places, source_id))"))
+    )
+
+
+def _spans(text: bytes, repeats: pa.StructArray, n_words: int) -> np.ndarray:
+    """The start and end in bytes, and the first source, of each run of touching passages."""
+    first_word, places, source = (field.to_numpy() for field in repeats.flatten())
+    bits = np.unpackbits(places.view(np.uint8), bitorder="little")
+    entry, place = np.divmod(np.flatnonzero(bits), 64)
+    word, order = np.unique(first_word[entry] + place, return_index=True)
+    heads = np.flatnonzero(np.diff(word, prepend=-n_words - 1) > n_words)
+    last_words = word[np.roll(heads, -1) - 1] + n_words - 1
+
+    starts, ends = runs_of(in_word(np.frombuffer(text, np.uint8)), np.array([0, len(text)]))
+    starts[0], ends[-1] = 0, len(text)
+    return np.column_stack([starts[word[heads]], ends[last_words], source[entry[order[heads]]]])
+
 
+def _cut_out(text: bytes, repeats: pa.StructArray, n_words: int) -> dict:
+    """``text`` without its ``repeats``, and the spans that went, in code points."""
     kept, removed, n_bytes, n_chars = [], [], 0, 0
-    for start, end, source in _merged(passages):
+    for start, end, source in _spans(text, repeats, n_words).tolist():
         kept.append(text[n_bytes:start].decode(errors="replace"))
         length = len(text[start:end].decode(errors="replace"))
         n_bytes, n_chars = end, n_chars + len(kept[-1]) + length
@@ -194,31 +248,32 @@ def _cut_out(text: bytes, matches: list[dict], min_words: int) -> dict:
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Cut from each ``text`` the passages of ``min_words`` or more that earlier documents hold.
+    """Cut from each ``text`` all passages of ``min_words`` or more that an earlier document holds.
 
     Earlier means a smaller ``doc_id``, so the first copy of everything survives. Cuts fall between
-    words. A passage of under about 200 bytes may hold too few whole chunks to be noticed.
+    words. Case counts, the kind and amount of white space do not.
 
     Every row comes back with all its columns and with ``removed``, which replaces a column of that
     name: the ``start`` and ``length`` in code points of each span that went, and the ``source_id``
-    of a document that holds its beginning. A full copy becomes empty. Null texts, rows without an
-    id and texts that repeat only themselves are unchanged. Rows that share an id count as one
-    document, so they never cut each other.
+    of the first document that holds its beginning. A full copy becomes empty. Null texts, rows
+    without an id and texts that repeat only themselves are unchanged. Rows that share an id count
+    as one document, so they never cut each other.
     """
     if min_words < 1:
         raise ValueError("min_words must be positive.")
-    known = docs.where("doc_id IS NOT NULL")
+    known = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
     with stored_steps(docs.sparkSession):
-        owners = materialize(_owners(known))
-        seeds = materialize(_seeds(known, owners))
-        discard(owners)
-        matches = materialize(_matches(known, seeds))
-        discard(seeds)
+        duplicates = _duplicate_chunks(known)
+        suspects = materialize(_suspects(known, duplicates, min_words))
+        discard(duplicates)
+        sources = _sources(suspects)
+        repeats = materialize(_repeats(suspects, sources))
+        discard(suspects, sources)
     cleaned_type = to_arrow_type(DataType.fromDDL(_CLEANED))
 
     @arrow_udf(_CLEANED)
     def cut_out(texts: pa.Array, found: pa.Array) -> pa.Array:
-        rows = zip(texts.to_pylist(), found.to_pylist(), strict=True)
+        rows = zip(texts.to_pylist(), (own.values for own in found), strict=True)
         untouched = {"text": None, "removed": []}
         cleaned = [_cut_out(text, own, min_words) if text else untouched for text, own in rows]
         return pa.array(cleaned, cleaned_type)
@@ -227,9 +282,10 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
     # Spark would otherwise copy the function into a filter on its result, and run it twice.
     cleaned = cut_out.asNondeterministic()(affected, "removed")
     docs = docs.drop("removed")
+    is_same = [docs["doc_id"] == repeats["doc_id"], F.xxhash64(docs["text"]) == repeats["version"]]
     return (
-        docs.join(matches, docs["doc_id"] == matches["doc_id"], "left")
-        .drop(matches["doc_id"])
+        docs.join(by_shuffle(repeats), is_same, "left")
+        .drop(repeats["doc_id"], repeats["version"])
         .withColumn("removed", cleaned)
         .withColumns(
             {"text": F.coalesce("removed.text", "text"), "removed": F.col("removed.removed")}

@@ -2,10 +2,11 @@ import random
 from itertools import accumulate
 
 import numpy as np
+import pytest
 
 from hammerlot.llm import queries, substrings
 from hammerlot.llm.substrings import chunks, gear_hashes, remove_repeated_passages
-from tests.llm.support import ODD_TEXTS, by_id, corpus, prose, table
+from tests.llm.support import ODD_TEXTS, by_id, corpus, edited, prose, table
 from tests.support import rows_of
 
 
@@ -71,6 +72,31 @@ def test_a_word_repeated_without_end_is_a_passage_too(spark):
     assert (found[0].text, found[1].text.split()) == (texts[0], ["three", "four"])
 
 
+@pytest.mark.parametrize("min_words", [1, 7, 50])
+def test_tangled_copies_lose_exactly_what_brute_force_finds(spark, min_words):
+    rng = random.Random(4)
+    original, line = prose(rng, 600), prose(rng, 12)
+    letters = " ".join(rng.choices("abcdefgh", k=70))
+    # The chunks of the original occur first in edited copies, which hold little of it in a row.
+    texts = [*(edited(rng, original, n) for n in (25, 25, 25, 10, 3)), original, original]
+    texts += [f"{prose(rng, 9)} " + f"{line}\n" * n for n in (30, 20, 40)]
+    texts += [f"{prose(rng, n)} {'a ' * (45 + n)}{prose(rng, 3)}" for n in range(0, 90, 5)]
+    texts += [f"{prose(rng, n)} {letters} {prose(rng, n)}" for n in (0, 5, 20)]
+    texts += ["".join(word + rng.choice([" ", "\r\n", " \t "]) for word in original.split())]
+
+    found = by_id(remove_repeated_passages(corpus(spark, texts), min_words))
+    kept = words_in_no_earlier_passage(dict(enumerate(texts)), min_words)
+    assert {doc: row.text.split() for doc, row in found.items()} == kept
+    assert found[len(texts) - 1].text == ""
+
+
+def test_columns_named_like_those_of_inner_steps_are_passed_on(spark):
+    names = ["version", "starts", "digest", "word", "passages", "places", "source_id"]
+    docs = corpus(spark, [prose(random.Random(5), 60)] * 2)
+    cleaned = remove_repeated_passages(docs.selectExpr("*", *(f"7 AS {name}" for name in names)))
+    assert rows_of(cleaned.where("text = ''").drop("removed")) == [(1, "", *[7] * len(names))]
+
+
 def test_odd_rows_stay_as_they_are_and_a_full_copy_becomes_empty(spark):
     text, other = (prose(random.Random(seed), 80) for seed in (2, 3))
     unchanged = [*enumerate(ODD_TEXTS), (20, text), (20, text), (21, other * 3), (None, text)]
