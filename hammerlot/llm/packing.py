@@ -5,7 +5,7 @@ from the longest down, and the gaps in long windows are filled from the shorter
 of a tier are then grouped by their attention cost, so that the devices which share a training step
 finish together (Yao et al., "Hierarchical balance packing", 2025).
 
-Pieces are dealt at random into shards of bounded size, each of which a task packs alone. A shard
+Pieces are dealt at random into shards of bounded size, which a task packs one at a time. A shard
 holds enough pieces of every length to fill nearly all windows exactly.
 """
 
@@ -23,7 +23,7 @@ from hammerlot.functions.rules import named
 from hammerlot.llm.arrays import as_binaries, offsets_of, place_in_row, row_of, slices
 from hammerlot.llm.steps import Batches, stored_steps
 from hammerlot.llm.tokens import shared_encoder
-from hammerlot.session import apply_runtime_defaults, materialize_counted
+from hammerlot.session import apply_runtime_defaults, materialize_counted, shuffle_partitions
 
 TIERS = (512, 1024, 2048)
 END_OF_TEXT = 1
@@ -178,7 +178,7 @@ def pack_pieces(
     columns = [*stored.schema["piece"].dataType, *(StructField(n, LongType()) for n in _PLACEMENT)]
     return (
         stored.withColumn("shard", F.pmod("draw", F.lit(n_shards)).cast("int"))
-        .repartitionById(n_shards, "shard")
+        .repartitionById(min(n_shards, shuffle_partitions(pieces.sparkSession)), "shard")
         .groupBy("shard")
         .applyInArrow(pack, StructType(columns))
     )

@@ -127,3 +127,17 @@ def test_repeated_rows_null_ids_and_clashing_columns_are_all_packed(spark):
 def test_a_piece_longer_than_every_context_is_an_error(spark):
     with pytest.raises(PythonException, match="from 1 to 2048"):
         pack_pieces(table(spark, "length long", [(2049,)])).collect()
+
+
+def test_many_shards_share_the_tasks_and_are_packed_as_if_alone(spark):
+    def packed(n_tasks):
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", n_tasks)
+        pieces = session.range(0, 600, 1, 2).selectExpr("id", "1 + id * 37 % 2048 AS length")
+        placed = pack_pieces(pieces, shard_pieces=50)
+        rows = placed.selectExpr("*", "spark_partition_id()").collect()
+        return sorted(row[:-1] for row in rows), len({row[-1] for row in rows})
+
+    (together, n_few), (alone, n_many) = packed(2), packed(50)
+    assert (n_few, n_many) == (2, 12)
+    assert together == alone and len(alone) == 600
