@@ -3,49 +3,79 @@
 Every bid that is not late counts, valid or not.
 """
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from hammerlot.functions.rules import named
-from hammerlot.functions.times import instant, micros, micros_between, period_number
+from hammerlot.functions.times import EPOCH, instant, micros, micros_between, period_number
 from hammerlot.operators.joins import lookup
 from hammerlot.session import materialize
 from hammerlot.sources.store import Draft, Store
-from hammerlot.streaming.feeds import EVENT_TIME, on_time_once, window_start
-from hammerlot.streaming.sinks import MicroBatch, publish_batches, publish_steps
+from hammerlot.streaming.sinks import MicroBatch, publish_steps
 
-TREND_WINDOW = "1 hour"
-TREND_SLIDE = "15 minutes"
+TREND_WINDOW = timedelta(hours=1)
+TREND_SLIDE = timedelta(minutes=15)
 MIN_TRENDING_BIDS = 5
+_WINDOWS_PER_BID = TREND_WINDOW // TREND_SLIDE
+_WINDOWS_PER_DAY = timedelta(days=1) // TREND_SLIDE
 
 SESSION_GAP = timedelta(minutes=30)
 
 
+def _first_open_window(horizon: datetime) -> int:
+    """The first window that ends after ``horizon``, as a number of slides since the epoch."""
+    return (horizon - TREND_WINDOW - EPOCH) // TREND_SLIDE + 1
+
+
+def _window_totals(bids: DataFrame, windows: range) -> DataFrame:
+    """Add up each item's bids in each of the numbered ``windows``, counting copies once.
+
+    Bids are dealt out by bidder and day, which spreads a hot item. They multiply into their windows
+    only after that shuffle, and one bidder's are added up before the next.
+    """
+    own, group = period_number("placed_at", TREND_SLIDE), ["item_id", "bidder_id", "day"]
+    first = F.greatest(own - (_WINDOWS_PER_BID - 1), F.lit(windows.start))
+    last = F.least(own, F.lit(windows.stop - 1))
+    days = F.sequence(F.floor(first / _WINDOWS_PER_DAY), F.floor(last / _WINDOWS_PER_DAY))
+    midnight = F.col("day") * _WINDOWS_PER_DAY
+    of_day = F.sequence(F.greatest(first, midnight), F.least(last, midnight + _WINDOWS_PER_DAY - 1))
+    window_start = F.timestamp_micros(F.col("window") * micros(TREND_SLIDE))
+    return (
+        bids.where(first <= last)
+        .select("bid_id", "item_id", "bidder_id", "amount", "placed_at")
+        .withColumn("day", F.explode(days))
+        .repartition(*group)
+        .distinct()
+        .withColumn("window", F.explode(of_day))
+        .groupBy(*group, "window")
+        .agg(*named(n="count(*)", best="max(amount)"))
+        .groupBy("item_id", *named(window_start=window_start))
+        .agg(*named(n_bids="sum(n)", n_bidders="count(bidder_id)", max_amount="max(best)"))
+    )
+
+
 def trending_items_writer(
     bids: DataFrame, store: Store, min_bids: int = MIN_TRENDING_BIDS
 ) -> DataStreamWriter:
     """Append to ``trending_items`` each item and sliding hour with at least ``min_bids`` bids.
 
-    State is kept per bidder, which spreads a hot item and makes the number of bidders exact. All
-    rows of a window leave it in the same batch, where they are added up.
+    A window is added up once, by the batch that closes it. Only the bids of windows that are still
+    open are carried on, so a backlog passes through without being kept as state.
     """
-    per_bidder = (
-        on_time_once(bids, "bids")
-        .where("item_id IS NOT NULL")
-        .groupBy(F.window(EVENT_TIME, TREND_WINDOW, TREND_SLIDE), "item_id", "bidder_id")
-        .agg(*named(n="count(*)", best="max(amount)"))
-    )
 
-    def write(closed: DataFrame, draft: Draft) -> None:
-        windows = closed.groupBy("item_id", window_start()).agg(
-            *named(n_bids="sum(n)", n_bidders="count(bidder_id)", max_amount="max(best)")
+    def step(batch: MicroBatch, draft: Draft) -> None:
+        pending = batch.pending("bids", batch.carried("waiting_bids")).where("item_id IS NOT NULL")
+        closing = range(_first_open_window(batch.horizon_before), _first_open_window(batch.horizon))
+        open_since = instant(EPOCH + closing.stop * TREND_SLIDE)
+        draft.write_all(
+            trending_items=_window_totals(pending, closing).where(f"n_bids >= {min_bids}"),
+            waiting_bids=pending.where(F.col("placed_at") >= open_since),
         )
-        draft.write("trending_items", windows.where(f"n_bids >= {min_bids}"))
 
-    return publish_batches(per_bidder, store, write)
+    return publish_steps({"bids": bids}, store, step)
 
 
 def _join_into_sessions(pieces: DataFrame, gap: timedelta) -> DataFrame:
