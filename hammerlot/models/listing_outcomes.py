@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from hammerlot.functions.rules import named
 from hammerlot.functions.text import words
 from hammerlot.functions.times import instant
+from hammerlot.models.hashed_features import UsedSlots
 from hammerlot.models.training import with_probability
 from hammerlot.operators.auctions import SALE_PRICE, SOLD
 
@@ -60,8 +61,7 @@ def _pipeline(learner: Estimator, n_items: int) -> Pipeline:
         for terms in TERMS
     ]
     columns = [*(hasher.getOutputCol() for hasher in hashers), *NUMERIC_FEATURES]
-    features = VectorAssembler(inputCols=columns, outputCol="features")
-    return Pipeline(stages=[*hashers, features, learner])
+    return Pipeline(stages=[*hashers, UsedSlots(columns), learner])
 
 
 def _examples(items: DataFrame, label: str) -> DataFrame:
