@@ -5,7 +5,9 @@ from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
 
 from hammerlot.models import listing_outcomes
-from tests.support import rows_of
+from hammerlot.models.training import trained_model
+from hammerlot.sources.store import Store
+from tests.support import day, rows_of
 
 
 def ended_items(spark, word="lamp"):
@@ -38,3 +40,15 @@ def test_features_equal_the_full_vectors_without_their_unused_slots(spark):
     used = sum(row.full.toArray() != 0 for row in model.transform(known).collect()) > 0
     for row in model.transform(known.union(new)).collect():
         assert list(row.features.toArray()) == list(row.full.toArray()[used])
+
+
+def test_the_saved_sale_model_stays_small_with_the_largest_tables(spark, tmp_path):
+    examples = listing_outcomes.sale_examples(ended_items(spark))
+    pipeline = listing_outcomes.sale_pipeline(2_000_000)
+    model = trained_model(Store(spark, tmp_path, "model"), "1", pipeline, examples)
+    assert [hasher.getNumFeatures() for hasher in model.stages[:2]] == [2**20] * 2
+    assert model.stages[-1].numFeatures < 100
+    assert len(model.transform(examples).schema.json()) < 10_000
+
+    unseen = listing_outcomes.predict_sales(model, ended_items(spark, "kite"), day(1))
+    assert [0 < chance < 1 for (chance,) in rows_of(unseen, "p_sale")] == [True] * 60
