@@ -11,8 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from hammerlot.functions.times import is_late, utc_date
 from hammerlot.operators.bidding import screen_bids
 from hammerlot.operators.intake import registrations
-from hammerlot.operators.joins import for_keys
-from hammerlot.session import materialize
+from hammerlot.operators.joins import narrow_to_keys
 from hammerlot.sources.store import Draft, Store
 from hammerlot.streaming.carried import SeenRows, first_arrivals
 from hammerlot.streaming.feeds import FEEDS, without_heartbeats
@@ -20,26 +19,33 @@ from hammerlot.streaming.sinks import publish_batches
 
 
 def _archive(
-    stream: DataFrame, table: str, store: Store, keep: Callable[[DataFrame, Draft], object]
+    stream: DataFrame,
+    table: str,
+    store: Store,
+    keep: Callable[[DataFrame, DataFrame, Draft], DataFrame],
 ) -> DataStreamWriter:
-    """Have ``keep`` store the rows of each batch that have never arrived before."""
+    """Have ``keep`` store the rows of each batch that have never arrived before.
+
+    It gets those rows and the whole batch, and returns the key and time of what it stored. The
+    batch is read from its feed's files, so nothing is written but what is kept.
+    """
     feed = FEEDS[table]
 
     def write(rows: DataFrame, draft: Draft) -> None:
-        seen, rows = SeenRows(store, draft, "seen_ids"), materialize(rows)
-        new = materialize(first_arrivals(rows, seen.on_days_of(rows), "id"))
-        keep(new, draft)
-        seen.write(new)
+        seen = SeenRows(store, draft, "seen_ids")
+        earlier = seen.on_days_of(rows.withColumn("day", utc_date(feed.happened_at)))
+        new = first_arrivals(rows, earlier.withColumnRenamed("id", feed.key), feed.key)
+        kept = keep(new, rows, draft).toDF("id", "happened_at")
+        seen.write(kept.select("id", utc_date("happened_at").alias("day")))
 
-    arrivals = without_heartbeats(stream, table).selectExpr("*", f"{feed.key} AS id")
-    return publish_batches(arrivals.withColumn("day", utc_date(feed.happened_at)), store, write)
+    return publish_batches(without_heartbeats(stream, table), store, write)
 
 
 def registrations_writer(users: DataFrame, store: Store) -> DataStreamWriter:
     """Append one row to ``registration_info`` for each account that has none yet."""
 
-    def keep(new: DataFrame, draft: Draft) -> None:
-        draft.write("registration_info", registrations(new))
+    def keep(new: DataFrame, _batch: DataFrame, draft: Draft) -> DataFrame:
+        return draft.write("registration_info", registrations(new))
 
     return _archive(users, "users", store, keep)
 
@@ -49,10 +55,12 @@ def bid_log_writer(
 ) -> DataStreamWriter:
     """Append every bid to ``screened_bid_log``, marked with what can be judged on its arrival."""
 
-    def keep(new: DataFrame, draft: Draft) -> None:
-        marked = new.withColumns({"is_late": is_late("placed_at"), "placed_date": new["day"]})
-        bid_on = for_keys(listings, "item_id", new.select("item_id"))
-        bidders = for_keys(users, "user_id", new.select("bidder_id"))
-        draft.write("screened_bid_log", screen_bids(marked, bid_on, bidders))
+    def keep(new: DataFrame, batch: DataFrame, draft: Draft) -> DataFrame:
+        bid_on = narrow_to_keys(listings, "item_id", batch.select("item_id"))
+        bidders = narrow_to_keys(users, "user_id", batch.select("bidder_id"))
+        marked = screen_bids(new, bid_on, bidders).withColumns(
+            {"is_late": is_late("placed_at"), "placed_date": utc_date("placed_at")}
+        )
+        return draft.write("screened_bid_log", marked).select("bid_id", "placed_at")
 
     return _archive(bids, "bids", store, keep)

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from hammerlot.functions.rules import named
 from hammerlot.functions.times import instant
 from hammerlot.operators import auctions, bidding
-from hammerlot.operators.joins import for_keys
+from hammerlot.operators.joins import narrow_to_keys
 from hammerlot.operators.ordered import Slicing, counted
 from hammerlot.session import materialize, run_concurrently
 from hammerlot.sources.schemas import SCHEMAS
@@ -87,7 +87,7 @@ def auctions_writer(
         store_touched = partial(materialize, touched.fillna({"n_leads": 0}))
         slice_due = partial(bidding.slice_bids, due, now)
         running, sliced = run_concurrently(store.spark, [store_touched, slice_due])
-        bidders = for_keys(users, "user_id", due.select("bidder_id"))
+        bidders = narrow_to_keys(users, "user_id", due.select("bidder_id"))
         leads = materialize(_new_leads(running, sliced, bidders))
         items = state.write(_advance(running, leads, now), is_over="availability = 0")
         draft.write_all(

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hammerlot.functions.rules import constant
-from hammerlot.operators.joins import for_keys, stack
+from hammerlot.operators.joins import for_keys, narrow_to_keys, stack
 from hammerlot.sources.schemas import SCHEMAS
 from hammerlot.sources.store import Draft, Store, number_label
 from hammerlot.sources.tables import empty_table
@@ -120,7 +120,7 @@ class SeenRows:
 def first_arrivals(rows: DataFrame, seen: DataFrame, key: str) -> DataFrame:
     """One of ``rows`` for each ``key`` that is not in ``seen``.
 
-    ``seen`` is narrowed to the batch's keys first, so a small batch does not make it shuffle.
+    ``seen`` is narrowed to the batch's keys first, so that no batch shuffles all of it.
     """
-    repeats = for_keys(seen.select(key), key, rows.select(key))
+    repeats = narrow_to_keys(seen.select(key), key, rows.select(key))
     return rows.dropDuplicates([key]).join(repeats, key, "left_anti")
