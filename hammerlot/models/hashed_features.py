@@ -5,11 +5,15 @@ the cost: `VectorAssembler` describes every slot in the schema, and a learner se
 every slot to each task in each iteration and keeps some twenty such vectors in one place.
 """
 
+import zlib
+from base64 import b64decode, b64encode
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import Estimator, Model
 from pyspark.ml.linalg import VectorUDT
-from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.param import Param, Params
 from pyspark.ml.param.shared import HasFeaturesCol, HasInputCols
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
@@ -36,15 +40,29 @@ def _entries(rows: DataFrame, columns: list[str]) -> tuple[Column, Column]:
     return F.concat(*slots), F.concat(*values)
 
 
+def _packed(slots: Sequence[int] | str) -> str:
+    """``slots`` as a compressed bitmap in text form, unless they are that already."""
+    if isinstance(slots, str):
+        return slots
+    flags = np.zeros(np.max(slots, initial=0) + 1, bool)
+    flags[slots] = True
+    return b64encode(zlib.compress(np.packbits(flags))).decode()
+
+
+def _unpacked(slots: str) -> np.ndarray:
+    bitmap = np.frombuffer(zlib.decompress(b64decode(slots)), np.uint8)
+    return np.flatnonzero(np.unpackbits(bitmap)).astype(np.int32)
+
+
 class UsedSlotsModel(
     Model, HasInputCols, HasFeaturesCol, DefaultParamsReadable, DefaultParamsWritable
 ):
     """Adds a vector with one position for each of its ``slots``; other slots are left out."""
 
-    slots = Param(Params._dummy(), "slots", "the slots in use, ascending", TypeConverters.toListInt)
+    slots = Param(Params._dummy(), "slots", "the slots in use", _packed)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        used = np.array(self.getOrDefault(self.slots), np.int32)
+        used = _unpacked(self.getOrDefault(self.slots))
 
         @F.arrow_udf(VectorUDT())
         def assemble(slots: pa.Array, values: pa.Array) -> pa.Array:
@@ -61,7 +79,8 @@ class UsedSlotsModel(
             return pa.StructArray.from_arrays(list(sparse.values()), list(sparse))
 
         features = assemble(*_entries(dataset, self.getInputCols()))
-        return dataset.withColumn(self.getFeaturesCol(), features)
+        name, width = self.getFeaturesCol(), {"ml_attr": {"num_attrs": len(used)}}
+        return dataset.withColumn(name, features).withMetadata(name, width)
 
 
 class UsedSlots(Estimator, HasInputCols):
@@ -76,5 +95,5 @@ class UsedSlots(Estimator, HasInputCols):
         used = dataset.select(F.explode_outer(slots)).distinct().toArrow().column(0).drop_null()
         model = UsedSlotsModel()
         model.set(model.inputCols, self.getInputCols())
-        model.set(model.slots, sorted(used.to_pylist()))
+        model.set(model.slots, used.to_numpy())
         return model

@@ -14,6 +14,7 @@ from hammerlot.functions.text import words
 from hammerlot.functions.times import instant
 from hammerlot.models.hashed_features import UsedSlots
 from hammerlot.models.training import with_probability
+from hammerlot.models.wide_regression import WideRegression
 from hammerlot.operators.auctions import SALE_PRICE, SOLD
 
 # Every term is hashed to a weight. Categories and ways of pricing have a table of their own, so
@@ -61,7 +62,7 @@ def _pipeline(learner: Estimator, n_items: int) -> Pipeline:
         for terms in TERMS
     ]
     columns = [*(hasher.getOutputCol() for hasher in hashers), *NUMERIC_FEATURES]
-    return Pipeline(stages=[*hashers, UsedSlots(columns), learner])
+    return Pipeline(stages=[*hashers, UsedSlots(columns), WideRegression(learner)])
 
 
 def _examples(items: DataFrame, label: str) -> DataFrame:
